@@ -73,7 +73,7 @@ def start_failure_log(events: DataFrame, path: str, checkpoint: str, trigger: st
 def replicate(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
               trigger: str = "availableNow", fmt: str = "parquet", file_glob: str | None = None,
               max_files_per_trigger: int | None = None,
-              failure_format: str = "json") -> tuple[StreamingQuery, StreamingQuery]:
+              failure_format: str = "parquet") -> tuple[StreamingQuery, StreamingQuery]:
     """Run insert replication: the replica under ``out_dir/replica`` and the failure log
     beside it under ``out_dir/failures``, each a query with its own checkpoint.
 
