@@ -87,5 +87,6 @@ def datetime_to_text(value: Column | str, zone: str = "Europe/London") -> Column
     weekday = F.element_at(F.array(*map(F.lit, WEEKDAY_ABBREVIATIONS)), F.dayofweek(local))
     month = F.element_at(F.array(*map(F.lit, MONTH_ABBREVIATIONS)), F.month(local))
     clock = F.substring(local.cast("string"), 12, 8)
-    return F.concat_ws(" ", weekday, month, F.lpad(F.dayofmonth(local).cast("string"), 2, "0"),
+    text = F.concat_ws(" ", weekday, month, F.lpad(F.dayofmonth(local).cast("string"), 2, "0"),
                        clock, label, F.lpad(F.year(local).cast("string"), 4, "0"))
+    return F.when(utc.isNotNull() & label.isNotNull(), text)

@@ -139,3 +139,15 @@ def query_json_dir_snapshot(spark: SparkSession, data_dir: str, files: int = 4)
     path = f"{new_run_dir(spark, 'json_dir')}/users"
     write_json_documents(user_snapshot(spark, data_dir).repartition(files), path)
     return query_json_dir(spark, path, columns=LAKE_COLUMNS)
+
+
+_LAKE = ", ".join(f'"{c}"' for c in LAKE_COLUMNS)
+INGEST_STAGING_SQL = f"SELECT {_LAKE} FROM staged_users"
+APPEND_STAGING_RERUN_SQL = f"{INGEST_STAGING_SQL} UNION ALL {INGEST_STAGING_SQL}"
+COMPACT_LAKE_TABLE_SQL = f"SELECT DISTINCT {_LAKE} FROM staged_users"
+SNAPSHOT_SQL = f"SELECT {_LAKE} FROM user_snapshot"
+PARTITIONED_SNAPSHOT_SQL = "SELECT " + ", ".join(
+    "nullif(country, '') AS country" if c == "country" else f'"{c}"' for c in LAKE_COLUMNS
+) + " FROM user_snapshot"
+SCAN_USERS_TABLE_SQL = "SELECT id, country, gender, nat FROM user_snapshot"
+EXTERNAL_NAT_TABLE_SQL = "SELECT nat, country FROM nat_codes"

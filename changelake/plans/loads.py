@@ -146,3 +146,95 @@ def insert_columns_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     table = _users_table(spark, root)
     insert_columns(flatten_user_docs(spark, data_dir), table, USER_COLUMNS)
     return spark.table(table).select(*LAKE_COLUMNS)
+
+
+def _doc_struct_sql(alias: str = "d") -> str:
+    from changelake.schemas import STREET_NAME_PATH, STREET_NUMBER_PATH, USER_DOC_PATHS
+
+    def ref(path: str) -> str:
+        return f"{alias}." + ".".join(f'"{p}"' for p in path.split("."))
+    cols = []
+    for c in USER_COLUMNS:
+        if c == "street":
+            cols.append(f"{ref(STREET_NUMBER_PATH)} || ' ' || {ref(STREET_NAME_PATH)} AS street")
+        else:
+            cols.append(f'CAST({ref(USER_DOC_PATHS[c])} AS VARCHAR) AS "{c}"')
+    return ", ".join(cols)
+
+
+def _doc_json_sql(doc: str = "doc") -> str:
+    from changelake.schemas import STREET_NAME_PATH, STREET_NUMBER_PATH, USER_DOC_PATHS
+    cols = []
+    for c in USER_COLUMNS:
+        if c == "street":
+            cols.append(f"json_extract_string({doc}, '$.{STREET_NUMBER_PATH}') || ' ' || "
+                        f"json_extract_string({doc}, '$.{STREET_NAME_PATH}') AS street")
+        else:
+            cols.append(f"json_extract_string({doc}, '$.{USER_DOC_PATHS[c]}') AS \"{c}\"")
+    return ", ".join(cols)
+
+
+FLATTEN_USER_DOCS_SQL = f"SELECT doc_id, {_doc_struct_sql()} FROM user_docs d"
+STREET_ADDRESS_SQL = f"SELECT doc_id, street FROM ({FLATTEN_USER_DOCS_SQL})"
+INSERT_COLUMNS_SQL = f"SELECT NULL::BIGINT AS id, * EXCLUDE (doc_id) FROM ({FLATTEN_USER_DOCS_SQL})"
+ROWS_WRITTEN_SQL = "SELECT count(*) AS rows_written FROM user_docs"
+ASSIGN_USER_IDS_SQL = """
+SELECT doc_id, (SELECT max(id) FROM user_snapshot) + row_number() OVER (ORDER BY doc_id) AS id FROM user_docs
+"""
+KEY_VIOLATIONS_SQL = """
+SELECT NULL::BIGINT AS id, 'null' AS reason, count(*) AS n_rows FROM staged_users WHERE id IS NULL HAVING count(*) > 0
+UNION ALL
+SELECT id, 'repeated', count(*) FROM staged_users WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1
+UNION ALL
+SELECT id, 'exists', count(*) FROM staged_users WHERE id IN (SELECT id FROM user_snapshot) GROUP BY id
+"""
+LOAD_USERS_FROM_DOCS_SQL = f"""
+SELECT (SELECT max(id) FROM user_snapshot) + row_number() OVER (ORDER BY doc_id) AS id, *
+FROM ({FLATTEN_USER_DOCS_SQL} WHERE name IS NOT NULL AND location IS NOT NULL AND location.street IS NOT NULL
+      AND login IS NOT NULL AND dob IS NOT NULL AND registered IS NOT NULL AND picture IS NOT NULL)
+"""
+
+# Kind of each body, and its documents as (response_id, position, doc).
+_BODY_KIND_SQL = """
+CASE WHEN body IS NULL THEN 'null' WHEN NOT json_valid(body) THEN 'malformed'
+     WHEN json_type(body) = 'ARRAY' THEN 'array'
+     WHEN json_type(body) = 'OBJECT' AND json_type(body, '$.results') = 'ARRAY' THEN 'envelope'
+     ELSE 'other' END
+"""
+_DOCS_SQL = f"""
+SELECT response_id, http_status, kind, CAST(i AS INT) AS position,
+       CASE kind WHEN 'array' THEN json_extract(body, '$[' || i || ']')
+                 ELSE json_extract(body, '$.results[' || i || ']') END AS doc
+FROM (SELECT *, unnest(range(0, CAST(CASE kind WHEN 'array' THEN json_array_length(body)
+                                          ELSE json_array_length(body, '$.results') END AS BIGINT))) AS i
+      FROM (SELECT *, {_BODY_KIND_SQL} AS kind FROM api_responses) WHERE kind IN ('array', 'envelope'))
+"""
+READ_ENVELOPES_SQL = f"SELECT response_id, position, {_doc_json_sql()} FROM ({_DOCS_SQL}) WHERE kind = 'envelope'"
+READ_JSON_ARRAY_SQL = f"SELECT response_id, position, {_doc_json_sql()} FROM ({_DOCS_SQL}) WHERE kind = 'array'"
+CONFORM_POSTCODES_SQL = f"""
+SELECT response_id, position, json_extract_string(doc, '$.location.postcode') AS postcode,
+       json_extract_string(doc, '$.location.street.number') AS street_number
+FROM ({_DOCS_SQL}) WHERE kind = 'envelope'
+"""
+API_FETCH_QUALITY_SQL = f"""
+SELECT kind, count(*) AS n_responses, CAST(sum(n) AS BIGINT) AS n_documents FROM (
+  SELECT kind, CASE kind WHEN 'array' THEN json_array_length(body)
+                         WHEN 'envelope' THEN json_array_length(body, '$.results') ELSE 0 END AS n
+  FROM (SELECT *, {_BODY_KIND_SQL} AS kind FROM api_responses)) GROUP BY kind
+"""
+
+
+def _required_paths_sql(doc: str = "doc") -> str:
+    from changelake.schemas import REQUIRED_DOC_PATHS
+    return " AND ".join(f"json_exists({doc}, '$.{p}')" for p in REQUIRED_DOC_PATHS)
+
+
+LOAD_USERS_FROM_API_SQL = f"""
+WITH ok AS (SELECT * FROM api_responses WHERE http_status = 200),
+docs AS (SELECT * FROM ({_DOCS_SQL}) WHERE http_status = 200),
+refused AS (SELECT response_id FROM ok WHERE body IS NULL OR NOT json_valid(body)
+            UNION SELECT response_id FROM docs WHERE NOT ({_required_paths_sql()}))
+SELECT (SELECT max(id) FROM user_snapshot) + row_number() OVER (ORDER BY response_id, position) AS id,
+       response_id, position, {_doc_json_sql()}
+FROM docs WHERE response_id NOT IN (SELECT response_id FROM refused)
+"""

@@ -180,3 +180,68 @@ def approx_distinct_emails_per_country(spark: SparkSession, data_dir: str) -> Da
     d = user_docs(spark, data_dir)
     return d.groupBy(F.col("location.country").alias("country")).agg(
         F.approx_count_distinct(F.lower(F.trim("email")), 0.01).cast("double").alias("n_emails_est"))
+
+
+def _normal_form_sql(col: str) -> str:
+    v = f"trim({col})"
+    iso = r"'^(\d{4})-(\d{2})-(\d{2})T(\d{2}):(\d{2}):(\d{2})(\.\d+)?Z$'"
+    sql_form = r"'^(\d{4})-(\d{2})-(\d{2}) (\d{2}):(\d{2}):(\d{2})$'"
+    named = r"'^([a-z]{3}) ([a-z]{3}) (\d{1,2}) (\d{2}):(\d{2}):(\d{2}) (gmt|bst) (\d{4})$'"
+    months = "['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec']"
+
+    def ts(src: str, pat: str, idx: list[int], month: str | None = None) -> str:
+        parts = [f"CAST(regexp_extract({src}, {pat}, {i}) AS INT)" for i in idx]
+        if month is not None:
+            parts[1] = month
+        y, mo, d, h, mi, s = parts
+        return (f"try_strptime(printf('%04d-%02d-%02d %02d:%02d:%02d', {y}, {mo}, {d}, {h}, {mi}, {s}),"
+                f" '%Y-%m-%d %H:%M:%S')")
+    low = f"lower({v})"
+    month = f"list_position({months}, regexp_extract({low}, {named}, 2))"
+    named_ts = (f"{ts(low, named, [8, 2, 3, 4, 5, 6], month)} - CASE regexp_extract({low}, {named}, 7) "
+                f"WHEN 'bst' THEN INTERVAL 1 HOUR ELSE INTERVAL 0 HOUR END")
+    return (f"strftime(CASE WHEN regexp_matches({v}, {iso}) THEN {ts(v, iso, [1, 2, 3, 4, 5, 6])} "
+            f"WHEN regexp_matches({v}, {sql_form}) THEN {ts(v, sql_form, [1, 2, 3, 4, 5, 6])} "
+            f"WHEN regexp_matches({low}, {named}) AND {month} > 0 THEN {named_ts} END, '%Y-%m-%d %H:%M:%S')")
+
+
+NORMALIZE_TIMESTAMPS_SQL = (f"SELECT id, {_normal_form_sql('dob')} AS dob, "
+                            f"{_normal_form_sql('registered')} AS registered FROM user_snapshot")
+REGISTRATION_COHORTS_SQL = (f"SELECT CAST(substr({_normal_form_sql('registered')}, 1, 4) AS INT) AS reg_year, "
+                            "nat, count(*) AS n_users FROM user_snapshot GROUP BY ALL")
+
+
+def _uk_text_sql(col: str) -> str:
+    utc = f"CAST({_normal_form_sql(col)} AS TIMESTAMP)"
+    local = f"timezone('Europe/London', timezone('UTC', {utc}))"
+    hours = f"CAST(date_diff('minute', {utc}, {local}) / 60 AS INT)"
+    label = f"CASE {hours} WHEN 0 THEN 'GMT' WHEN 1 THEN 'BST' WHEN 2 THEN 'BDST' END"
+    return (f"strftime({local}, '%a %b %d %H:%M:%S') || ' ' || {label} || ' ' || strftime({local}, '%Y')")
+
+
+DATETIME_TO_TEXT_SQL = (f"SELECT id, {_uk_text_sql('dob')} AS dob_text, "
+                        f"{_uk_text_sql('registered')} AS registered_text FROM user_snapshot")
+
+MASK_PERSONAL_FIELDS_SQL = "SELECT " + ", ".join(
+    "sha256(lower(trim(email))) AS email" if c == "email" else
+    f'NULL::VARCHAR AS "{c}"' if c in ("password", "phone", "cell") else f'"{c}"'
+    for c in LAKE_COLUMNS) + " FROM user_snapshot"
+
+DUPLICATE_PEOPLE_SQL = """
+SELECT lower(trim(login.uuid)) AS uuid, count(*) AS n_docs, list_sort(list(doc_id)) AS doc_ids
+FROM user_docs WHERE login.uuid IS NOT NULL GROUP BY 1 HAVING count(*) >= 2
+"""
+
+VALIDATE_USER_ROWS_SQL = f"""
+SELECT id, failed FROM (
+  SELECT id, list_filter([
+      CASE WHEN country IS NULL OR trim(country) = '' THEN 'country' END,
+      CASE WHEN {_normal_form_sql('dob')} IS NULL THEN 'dob' END,
+      CASE WHEN NOT coalesce(len(string_split(trim(email), '@')) = 2
+                         AND length(split_part(trim(email), '@', 1)) > 0
+                         AND regexp_matches(split_part(trim(email), '@', 2), '^.+[.].+$'), false) THEN 'email' END,
+      CASE WHEN NOT coalesce(gender IN ('female', 'male'), false) THEN 'gender' END,
+      CASE WHEN nat IS NULL OR nat NOT IN (SELECT nat FROM nat_codes) THEN 'nat' END,
+      CASE WHEN {_normal_form_sql('registered')} IS NULL THEN 'registered' END], lambda x: x IS NOT NULL) AS failed
+  FROM user_snapshot) WHERE len(failed) > 0
+"""
