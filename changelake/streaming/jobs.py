@@ -17,6 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from changelake.functions.columns import utc_day
@@ -28,12 +29,26 @@ from changelake.operators.changes import (
     scope_changes,
 )
 from changelake.operators.state import STATE_COLUMNS, apply_changes, snapshot_state
-from changelake.schemas import USERS_DB, USERS_TABLE
+from changelake.schemas import LAKE_SCHEMA, USERS_DB, USERS_TABLE
 from changelake.sinks.tables import ensure_table
 from changelake.sources.changes import read_changes
 from changelake.streaming.versioned import VersionedTable
 
 
+# Layouts of the results the aggregating streams publish.
+STATE_SCHEMA = T.StructType([*LAKE_SCHEMA.fields, T.StructField("last_seq", T.LongType()),
+                             T.StructField("deleted", T.BooleanType())])
+WINDOW_COUNTS_SCHEMA = T.StructType([
+    T.StructField("window_start", T.TimestampType()), T.StructField("window_end", T.TimestampType()),
+    T.StructField("db", T.StringType()), T.StructField("tbl", T.StringType()),
+    T.StructField("n_events", T.LongType())])
+COUNTRY_COUNTS_SCHEMA = T.StructType([T.StructField("country", T.StringType()),
+                                      T.StructField("n_users", T.LongType())])
+DAILY_COUNTS_SCHEMA = T.StructType([T.StructField("day", T.DateType()),
+                                    T.StructField("country", T.StringType()),
+                                    T.StructField("n_inserts", T.LongType())])
+
+
 def _triggered(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
     if trigger == "availableNow":
         return writer.trigger(availableNow=True)
