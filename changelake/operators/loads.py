@@ -44,5 +44,6 @@ def load_users(spark: SparkSession, rows: DataFrame, refused: DataFrame, table:
     violations = key_violations(keyed, spark.table(table), key)
     if has_violations(violations):
         raise KeyViolationError(violations)
-    n = rows_written(keyed.select(*LAKE_COLUMNS), lambda df: append_table(df, table))
+    columns = [c for c in LAKE_COLUMNS if c in keyed.columns]
+    n = rows_written(keyed.select(*columns), lambda df: append_table(df, table))
     return LoadResult(loaded=keyed, refused=refused, rows_written=n)
