@@ -40,10 +40,14 @@ def inserts_only(changes: DataFrame) -> DataFrame:
 def distinct_events(changes: DataFrame) -> DataFrame:
     """One row per log position: redelivered copies share a ``seq`` and are dropped.
 
-    The shuffle is on ``seq`` (near-unique), so no key is hot, and copies
-    collapse in the map-side partial aggregation before anything moves.
+    A redelivered copy is identical to the first delivery, so a batch drops
+    identical rows with a hash aggregation (copies collapse map-side, no key is
+    hot, and no sort is needed). A stream de-duplicates on ``seq`` alone, which
+    keeps its state to one small key per event.
     """
-    return changes.dropDuplicates(["seq"])
+    if changes.isStreaming:
+        return changes.dropDuplicates(["seq"])
+    return changes.distinct()
 
 
 def with_decoded(changes: DataFrame, schema: T.StructType = PAYLOAD_SCHEMA) -> DataFrame:
@@ -102,6 +106,25 @@ def failure_log(changes: DataFrame) -> DataFrame:
     ).select(*FAILURE_COLUMNS)
 
 
+def keyed_changes(changes: DataFrame) -> DataFrame:
+    """Decodable insert, update and delete events: ``id``, ``seq``, ``op`` and the raw ``payload``.
+
+    Only the payload's ``id`` is parsed here; the rest of the payload stays text
+    until it is needed (for the surviving image of each id, say). Copies of an
+    event may remain: consumers that keep the latest event per id do not care.
+    """
+    ops = changes.withColumn("op", op_name("op")).where(F.col("op").isin(*APPLIED_OPS))
+    key = F.from_json(F.col("payload"), "id BIGINT").getField("id")
+    return ops.select(key.alias("id"), "seq", "op", "payload").where(F.col("id").isNotNull())
+
+
+def parse_user_columns(payload: Column | str) -> list[Column]:
+    """The 21 user columns of a JSON payload, in table order."""
+    p = F.col(payload) if isinstance(payload, str) else payload
+    row = F.from_json(p, PAYLOAD_SCHEMA)
+    return [row.getField(c).alias(c) for c in USER_COLUMNS]
+
+
 def change_images(changes: DataFrame) -> DataFrame:
     """Decodable insert, update and delete events: ``id``, ``seq``, ``op`` and the row image.
 

@@ -22,8 +22,8 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from changelake.functions.columns import utc_day
 from changelake.operators.changes import (
-    change_images,
     distinct_events,
+    keyed_changes,
     failure_log,
     replica_rows,
     scope_changes,
@@ -209,8 +209,7 @@ def maintain_current_state(spark: SparkSession, events: DataFrame, snapshot: Dat
         latest = state.latest()
         if latest is not None and latest >= batch_id:
             return
-        images = change_images(distinct_events(batch))
-        state.write(apply_changes(state.read(), images).select(*STATE_COLUMNS), batch_id)
+        state.write(apply_changes(state.read(), keyed_changes(batch)).select(*STATE_COLUMNS), batch_id)
 
     writer = (scope_changes(events).writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(apply_batch))
