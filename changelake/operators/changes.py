@@ -118,13 +118,6 @@ def keyed_changes(changes: DataFrame) -> DataFrame:
     return ops.select(key.alias("id"), "seq", "op", "payload").where(F.col("id").isNotNull())
 
 
-def parse_user_columns(payload: Column | str) -> list[Column]:
-    """The 21 user columns of a JSON payload, in table order."""
-    p = F.col(payload) if isinstance(payload, str) else payload
-    row = F.from_json(p, PAYLOAD_SCHEMA)
-    return [row.getField(c).alias(c) for c in USER_COLUMNS]
-
-
 def change_images(changes: DataFrame) -> DataFrame:
     """Decodable insert, update and delete events: ``id``, ``seq``, ``op`` and the row image.
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from changelake.operators.flatten import absent_structs, flatten_records
 from changelake.operators.keys import assign_ids, highest_id, key_violations
 from changelake.operators.loads import LoadResult, load_users
+from changelake.operators.partitioning import spread_if_narrow
 from changelake.plans.data import api_responses, staged_users_path, user_docs, user_snapshot
 from changelake.schemas import LAKE_COLUMNS, LAKE_SCHEMA, USER_COLUMNS
 from changelake.sinks.tables import append_table, ensure_database, ensure_table, insert_columns, rows_written
@@ -87,21 +88,26 @@ def load_from_api(spark: SparkSession, responses: DataFrame, table: str, work_di
     with the reason. Accepted documents get ids in (response_id, position)
     order and are appended after the key check.
     """
-    ok = responses.where(F.col("http_status") == 200)
+    ok = spread_if_narrow(responses.where(F.col("http_status") == 200))
     v = docs.parse_body("body")
-    arr = F.coalesce(docs.top_level_array(v), docs.results_array(v), F.array().cast("array<variant>"))
-    parsed = ok.select("response_id", F.col("body").isNull().alias("_null"), v.isNull().alias("_bad"),
-                       arr.alias("_docs"))
-    exploded = parsed.select("response_id", F.posexplode("_docs").alias("position", "doc"))
-    gaps = (exploded.select("response_id", F.explode(docs.missing_paths(F.col("doc"))).alias("path"))
-            .groupBy("response_id").agg(F.array_sort(F.collect_set("path")).alias("_missing")))
-    refused = (parsed.join(gaps, "response_id", "left").select(
-        "response_id",
-        F.when(F.col("_null"), F.lit("null body")).when(F.col("_bad"), F.lit("malformed json"))
-        .when(F.col("_missing").isNotNull(),
-              F.concat(F.lit("missing "), F.array_join("_missing", ", "))).alias("reason"))
+    arr = F.coalesce(docs.top_level_array(v), docs.results_array(v))
+    # Each body is parsed once: its documents are written out with the flags
+    # the refusal needs, and every later step reads that copy.
+    (ok.select("response_id", F.col("body").isNull().alias("_null"), v.isNull().alias("_bad"),
+               F.posexplode_outer(arr).alias("position", "doc"))
+     .write.mode("errorifexists").parquet(f"{work_dir}/documents"))
+    exploded = spark.read.parquet(f"{work_dir}/documents")
+    missing = F.when(F.col("doc").isNotNull(), docs.missing_paths(F.col("doc")))
+    refused = (exploded.groupBy("response_id").agg(
+        F.max("_null").alias("_null"), F.max("_bad").alias("_bad"),
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list(missing)))).alias("_missing"))
+        .select("response_id",
+                F.when(F.col("_null"), F.lit("null body")).when(F.col("_bad"), F.lit("malformed json"))
+                .when(F.size("_missing") > 0, F.concat(F.lit("missing "), F.array_join("_missing", ", ")))
+                .alias("reason"))
         .where(F.col("reason").isNotNull()))
-    accepted = exploded.join(refused.select("response_id"), "response_id", "left_anti")
+    accepted = (exploded.where(F.col("doc").isNotNull())
+                .join(refused.select("response_id"), "response_id", "left_anti"))
     rows = docs.flatten_variant_documents(accepted, keep=["response_id", "position"])
     return load_users(spark, rows, refused, table, ["response_id", "position"], work_dir)
 
