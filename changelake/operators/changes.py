@@ -37,14 +37,18 @@ def inserts_only(changes: DataFrame) -> DataFrame:
     return changes.where(op_name("op") == F.lit("insert"))
 
 
-def distinct_events(changes: DataFrame) -> DataFrame:
+def distinct_events(changes: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """One row per log position: redelivered copies share a ``seq`` and are dropped.
 
     A redelivered copy is identical to the first delivery, so a batch drops
     identical rows with a hash aggregation (copies collapse map-side, no key is
-    hot, and no sort is needed). A stream de-duplicates on ``seq`` alone, which
-    keeps its state to one small key per event.
+    hot, and no sort is needed). Pass ``columns`` (including ``seq``) to keep
+    only those: they are projected before the shuffle, so wide columns such as
+    the payload are neither hashed nor moved. A stream de-duplicates on ``seq``
+    alone, which keeps its state to one small key per event.
     """
+    if columns is not None:
+        changes = changes.select(*columns)
     if changes.isStreaming:
         return changes.dropDuplicates(["seq"])
     return changes.distinct()

@@ -13,9 +13,7 @@ from changelake.operators.changes import (
     failure_log,
     inserts_only,
     scope_changes,
-    with_decoded,
-    decodable,
-    ROW,
+    keyed_changes,
 )
 from changelake.operators.ordered import with_running_max_before
 from changelake.plans.data import change_events
@@ -61,7 +59,8 @@ INSERTS_ONLY_SQL = ("SELECT * FROM change_events WHERE db = 'people' AND tbl = '
 
 def decode_insert_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """In-scope insert events decoded into typed users rows; undecodable ones dropped."""
-    return decode_rows(inserts_only(distinct_events(scope_changes(change_events(spark, data_dir)))))
+    inserts = inserts_only(scope_changes(change_events(spark, data_dir)))
+    return decode_rows(distinct_events(inserts, ["seq", "op", "payload"]))
 
 
 def _payload_columns_sql() -> str:
@@ -94,7 +93,7 @@ REDELIVERED_EVENTS_SQL = "SELECT seq, count(*) AS copies FROM change_events GROU
 
 def change_counts_by_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct events per database, table and normalised operation."""
-    ev = distinct_events(change_events(spark, data_dir))
+    ev = distinct_events(change_events(spark, data_dir), ["seq", "db", "tbl", "op"])
     return (ev.groupBy("db", "tbl", op_name("op").alias("op"))
             .agg(F.count(F.lit(1)).alias("n_events")))
 
@@ -130,7 +129,8 @@ FROM change_events GROUP BY ALL
 
 
 def _row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = distinct_events(change_events(spark, data_dir).where(F.col("row_id").isNotNull()))
+    ev = distinct_events(change_events(spark, data_dir).where(F.col("row_id").isNotNull()),
+                         ["seq", "db", "tbl", "row_id"])
     return ev.groupBy("db", "tbl", "row_id").agg(F.count(F.lit(1)).alias("n_events"))
 
 
@@ -169,7 +169,7 @@ def approx_heavy_rows(spark: SparkSession, data_dir: str, share: float = 0.01) -
 
 def late_events(spark: SparkSession, data_dir: str, lag_seconds: int = 300) -> DataFrame:
     """Events whose ts lags more than ``lag_seconds`` behind the latest ts logged before them."""
-    ev = distinct_events(change_events(spark, data_dir)).select("seq", "ts")
+    ev = distinct_events(change_events(spark, data_dir), ["seq", "ts"])
     scanned = with_running_max_before(ev, "seq", "ts", "max_prior_ts")
     lag = F.unix_micros("max_prior_ts") - F.unix_micros("ts")
     return (scanned.where(lag > F.lit(lag_seconds * 1_000_000))
@@ -184,14 +184,14 @@ WHERE epoch_us(max_prior_ts) - epoch_us(ts) > 300000000
 """
 
 
-def _scoped_applied(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = distinct_events(scope_changes(change_events(spark, data_dir)))
-    return ev.withColumn("op", op_name("op")).where(F.col("op").isin(*APPLIED_OPS))
+def _scoped_applied(spark: SparkSession, data_dir: str, columns: list[str]) -> DataFrame:
+    ev = scope_changes(change_events(spark, data_dir)).withColumn("op", op_name("op"))
+    return distinct_events(ev.where(F.col("op").isin(*APPLIED_OPS)), columns)
 
 
 def user_change_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per row id: inserts, updates and deletes (distinct events), first and last seq."""
-    ev = _scoped_applied(spark, data_dir).where(F.col("row_id").isNotNull())
+    ev = _scoped_applied(spark, data_dir, ["seq", "row_id", "op"]).where(F.col("row_id").isNotNull())
 
     def n(op: str):
         return F.count(F.when(F.col("op") == op, F.lit(1))).alias(f"n_{op}s")
@@ -212,8 +212,9 @@ GROUP BY row_id
 
 def deleted_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ids deleted at least once: deletes, last delete, and whether a later insert revived them."""
-    ev = with_decoded(_scoped_applied(spark, data_dir)).where(decodable())
-    agg = ev.groupBy(F.col(f"{ROW}.id").alias("id")).agg(
+    ev = distinct_events(keyed_changes(scope_changes(change_events(spark, data_dir))),
+                         ["id", "seq", "op"])
+    agg = ev.groupBy("id").agg(
         F.count(F.when(F.col("op") == "delete", F.lit(1))).alias("n_deletes"),
         F.max(F.when(F.col("op") == "delete", F.col("seq"))).alias("last_delete_seq"),
         F.max(F.when(F.col("op") == "insert", F.col("seq"))).alias("_last_insert"))
@@ -245,7 +246,7 @@ def approx_changed_users_per_day(spark: SparkSession, data_dir: str) -> DataFram
 
 def approx_events_per_user_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 0.5, 0.9 and 0.99 quantiles of distinct in-scope events per row id."""
-    ev = _scoped_applied(spark, data_dir).where(F.col("row_id").isNotNull())
+    ev = _scoped_applied(spark, data_dir, ["seq", "row_id"]).where(F.col("row_id").isNotNull())
     per_row = ev.groupBy("row_id").agg(F.count(F.lit(1)).alias("n"))
     qs = [0.5, 0.9, 0.99]
     est = per_row.agg(F.percentile_approx("n", qs, 10000).alias("v"))
@@ -256,7 +257,8 @@ def approx_events_per_user_quantiles(spark: SparkSession, data_dir: str) -> Data
 
 def capture_failure_log_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The failure log computed as a batch (the streaming job writes the same rows)."""
-    return failure_log(distinct_events(scope_changes(change_events(spark, data_dir))))
+    ev = scope_changes(change_events(spark, data_dir))
+    return failure_log(distinct_events(ev, ["seq", "ts", "db", "tbl", "op", "payload"]))
 
 
 FAILURE_LOG_SQL = f"""

@@ -23,6 +23,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from changelake.functions.columns import utc_day
 from changelake.operators.changes import (
     distinct_events,
+    inserts_only,
     keyed_changes,
     failure_log,
     replica_rows,
@@ -70,7 +71,8 @@ def scoped_events(events: DataFrame, db: str = USERS_DB, table: str = USERS_TABL
 def start_replica(events: DataFrame, path: str, checkpoint: str, trigger: str = "availableNow",
                   fmt: str = "json") -> StreamingQuery:
     """Write decodable inserts as users rows (JSON documents keep NULL fields), exactly once."""
-    writer = (replica_rows(scoped_events(events)).writeStream.format(fmt)
+    inserts = inserts_only(scope_changes(events)).select("seq", "op", "payload")
+    writer = (replica_rows(distinct_events(inserts)).writeStream.format(fmt)
               .option("path", path).option("checkpointLocation", checkpoint)
               .option("ignoreNullFields", "false").outputMode("append"))
     return _triggered(writer, trigger).start()
@@ -136,7 +138,8 @@ def replicate_to_table(spark: SparkSession, source: str, table: str, location: s
     if not _checkpoint_started(spark, checkpoint) and not spark.table(table).isEmpty():
         raise ValueError(f"table {table} is not empty; a new replication stream needs an empty table")
     events = change_stream(spark, source, fmt, file_glob)
-    writer = (replica_rows(scoped_events(events)).writeStream
+    inserts = inserts_only(scope_changes(events)).select("seq", "op", "payload")
+    writer = (replica_rows(distinct_events(inserts)).writeStream
               .option("checkpointLocation", checkpoint).outputMode("append"))
     return _triggered(writer, trigger).toTable(table)
 
@@ -172,20 +175,22 @@ def running_aggregate(result: DataFrame, table: VersionedTable, checkpoint: str,
 def windowed_event_counts(events: DataFrame, duration: str = "5 minutes") -> DataFrame:
     """Distinct events per event-time window (aligned to UTC) and table."""
     w = F.window("ts", duration)
-    return (distinct_events(events).groupBy(w.alias("w"), "db", "tbl").count()
+    return (distinct_events(events, ["seq", "ts", "db", "tbl"]).groupBy(w.alias("w"), "db", "tbl").count()
             .select(F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
                     "db", "tbl", F.col("count").alias("n_events")))
 
 
 def country_counts(events: DataFrame) -> DataFrame:
     """Running count of replicated users per decoded country."""
-    return (replica_rows(scoped_events(events)).groupBy("country").count()
+    inserts = inserts_only(scope_changes(events)).select("seq", "op", "payload")
+    return (replica_rows(distinct_events(inserts)).groupBy("country").count()
             .withColumnRenamed("count", "n_users"))
 
 
 def daily_new_users_by_country(events: DataFrame) -> DataFrame:
     """Replicated inserts per one-day event-time window (UTC) and decoded country."""
-    rows = replica_rows(scoped_events(events), keep=("ts",))
+    inserts = inserts_only(scope_changes(events)).select("seq", "ts", "op", "payload")
+    rows = replica_rows(distinct_events(inserts), keep=("ts",))
     return (rows.groupBy(F.window("ts", "1 day").alias("w"), "country").count()
             .select(utc_day(F.col("w.start")).alias("day"), "country",
                     F.col("count").alias("n_inserts")))
