@@ -128,7 +128,7 @@ def change_images(changes: DataFrame) -> DataFrame:
     ``op`` is normalised to lower case. The input should already be scoped and
     de-duplicated; the id comes from the payload.
     """
-    decoded = with_decoded(changes.withColumn("op", op_name("op")))
-    return decoded.where(F.col("op").isin(*APPLIED_OPS) & decodable()).select(
+    ops = changes.withColumn("op", op_name("op")).where(F.col("op").isin(*APPLIED_OPS))
+    return with_decoded(ops).where(decodable()).select(
         F.col(f"{ROW}.id").alias("id"), "seq", "op",
         *(F.col(f"{ROW}.{c}").alias(c) for c in USER_COLUMNS))

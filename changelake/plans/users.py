@@ -6,10 +6,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.functions.columns import digits_only, mask_email
+from changelake.functions.columns import digits_only
 from changelake.functions.dates import datetime_to_text as render_uk_text
 from changelake.functions.dates import normalize_timestamp
 from changelake.operators.graph import connected_components
+from changelake.operators.transforms import chart_counts, transform_fields
 from changelake.plans.data import nat_codes, user_docs, user_snapshot
 from changelake.schemas import LAKE_COLUMNS
 from changelake.sinks.tables import append_table, ensure_database, ensure_table
@@ -27,8 +28,7 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
 
 def user_counts_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per (country, gender, nat) exactly as stored, for dashboard charts."""
-    return (user_snapshot(spark, data_dir).groupBy("country", "gender", "nat")
-            .agg(F.count(F.lit(1)).alias("n_users")))
+    return chart_counts(user_snapshot(spark, data_dir), ["country", "gender", "nat"])
 
 
 USER_COUNTS_CHART_SQL = "SELECT country, gender, nat, count(*) AS n_users FROM user_snapshot GROUP BY ALL"
@@ -55,13 +55,8 @@ def datetime_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mask_personal_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """Password, phone and cell removed; email replaced by a SHA-256 that still matches equals."""
-    df = user_snapshot(spark, data_dir)
-    return df.withColumns({
-        "email": mask_email("email"),
-        "password": F.lit(None).cast("string"),
-        "phone": F.lit(None).cast("string"),
-        "cell": F.lit(None).cast("string"),
-    }).select(*LAKE_COLUMNS)
+    rules = {"email": "email_sha256", "password": "drop", "phone": "drop", "cell": "drop"}
+    return transform_fields(user_snapshot(spark, data_dir), rules).select(*LAKE_COLUMNS)
 
 
 def nat_country_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -88,3 +88,14 @@ def test_scope_filter_reaches_the_scan(spark, sf001):
     plan = scope_users_changes(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "EqualTo(db,people)" in plan and "EqualTo(tbl,users)" in plan
     assert F is not None
+
+
+def test_transform_fields(spark):
+    from changelake.operators.transforms import transform_fields
+    # made-up personal data
+    df = spark.createDataFrame([(" A@B.com ", "pw", "07-123")], "email STRING, password STRING, phone STRING")
+    r = transform_fields(df, {"email": "email_sha256", "password": "drop",
+                              "phone": "digits_hidden"}).first()
+    import hashlib
+    assert r.email == hashlib.sha256(b"a@b.com").hexdigest()
+    assert r.password is None and r.phone == "**-***"
