@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changelake.operators.ordered import range_pieces
+
 DEFAULT_BUCKET_ROWS = 1_000_000
 
 
@@ -22,18 +24,13 @@ def assign_ids(df: DataFrame, order_by: Sequence[str], start_after: int = 0, key
 
     Ids are consecutive with no gaps and do not depend on partitioning or row
     order. No single-partition sort: rows are cut into value ranges of the
-    first (numeric) order column, a table with one row per range (bounded by
-    ``rows / bucket_rows``) turns range sizes into starting offsets, and a
-    ``row_number`` inside each range finishes the job.
+    first (numeric) order column at its approximate quantiles, a table with one
+    row per range (bounded by ``rows / bucket_rows``) turns range sizes into
+    starting offsets, and a ``row_number`` inside each range finishes the job.
+    Rows with equal first-column values always share a range, so the ranking
+    is exact.
     """
-    first = order_by[0]
-    stats = df.agg(F.min(first), F.max(first), F.count(F.lit(1))).first()
-    lo, hi, n = stats[0], stats[1], stats[2]
-    if not n:
-        return df.withColumn(key, F.lit(None).cast("long"))
-    buckets = max(1, -(-n // bucket_rows))
-    width = (int(hi) - int(lo)) // buckets + 1
-    bucketed = df.withColumn("_bucket", F.expr(f"(`{first}` - {int(lo)}L) div {width}L"))
+    bucketed = range_pieces(df, order_by[0], bucket_rows, "_bucket")
     before = Window.orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (bucketed.groupBy("_bucket").agg(F.count(F.lit(1)).alias("_n"))
                .select("_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")))

@@ -5,7 +5,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from changelake.operators.keys import assign_ids, has_violations, highest_id, key_violations
 from changelake.schemas import LAKE_COLUMNS

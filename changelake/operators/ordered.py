@@ -16,6 +16,30 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_PIECE_ROWS = 2_000_000
+_QUANTILE_ACCURACY = 10_000
+
+
+def range_pieces(df: DataFrame, column: str, rows_per_piece: int, out: str = "_piece") -> DataFrame:
+    """Add ``out``: a piece number that grows with ``column``, about ``rows_per_piece`` rows each.
+
+    Piece boundaries are approximate quantiles of ``column`` (one aggregation
+    whose result, one value per piece, is all that reaches the driver), so the
+    pieces stay balanced however the values cluster. Each row is placed by a
+    binary search over the boundaries.
+    """
+    from pyspark.ml.feature import Bucketizer
+
+    n = df.count()
+    pieces = max(1, -(-n // rows_per_piece))
+    if pieces == 1:
+        return df.withColumn(out, F.lit(0).cast("long"))
+    qs = [i / pieces for i in range(1, pieces)]
+    bounds = df.select(F.percentile_approx(F.col(column).cast("double"), qs,
+                                           _QUANTILE_ACCURACY)).first()[0]
+    splits = [float("-inf"), *sorted({float(b) for b in bounds}), float("inf")]
+    staged = df.withColumn("_rp_value", F.col(column).cast("double"))
+    bucketed = Bucketizer(splits=splits, inputCol="_rp_value", outputCol="_rp_piece").transform(staged)
+    return bucketed.withColumn(out, F.col("_rp_piece").cast("long")).drop("_rp_value", "_rp_piece")
 
 
 def _pieces(df: DataFrame, key: str, order: str, piece_rows: int) -> tuple[DataFrame, DataFrame | None]:
@@ -63,16 +87,11 @@ def with_running_max_before(df: DataFrame, order: str, value: str, out: str,
     """Add ``out``: the greatest ``value`` over all rows with a smaller ``order``.
 
     A distributed prefix scan: rows are cut into ranges of ``order`` of about
-    ``piece_rows`` rows, each range computes its own running maximum, and a
-    table with one row per range carries the maximum of all earlier ranges.
+    ``piece_rows`` rows (quantile boundaries, so clustered values still split
+    evenly), each range computes its own running maximum, and a table with one
+    row per range carries the maximum of all earlier ranges.
     """
-    stats = df.agg(F.min(order), F.max(order), F.count(F.lit(1))).first()
-    lo, hi, n = stats[0], stats[1], stats[2]
-    if not n:
-        return df.withColumn(out, F.lit(None).cast(df.schema[value].dataType))
-    pieces = max(1, -(-n // piece_rows))
-    width = (hi - lo) // pieces + 1
-    df = df.withColumn("_piece", F.expr(f"(`{order}` - {lo}L) div {width}L"))
+    df = range_pieces(df, order, piece_rows)
     inside = Window.partitionBy("_piece").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     df = df.withColumn("_inside", F.max(value).over(inside))
     before = Window.orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)

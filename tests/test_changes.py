@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import json
 
-from pyspark.sql import functions as F
 
 from changelake.operators.changes import (
     decode_rows,
@@ -87,7 +86,6 @@ def test_scope_filter_reaches_the_scan(spark, sf001):
     from changelake.plans.changelog import scope_users_changes
     plan = scope_users_changes(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "EqualTo(db,people)" in plan and "EqualTo(tbl,users)" in plan
-    assert F is not None
 
 
 def test_transform_fields(spark):

@@ -74,3 +74,19 @@ def test_running_max_matches_brute_force(spark):
     for piece_rows in (7, 500, 10**6):
         got = {r.seq: r.m for r in with_running_max_before(df, "seq", "v", "m", piece_rows).collect()}
         assert got == expected
+
+
+def test_assign_ids_with_clustered_values(spark):
+    # most keys packed into a narrow range, a few far away
+    keys = list(range(1000, 3000)) + [10**12, 10**12 + 5, 7 * 10**15]
+    df = spark.createDataFrame([(k,) for k in keys], "doc_id BIGINT").repartition(4)
+    got = {r.doc_id: r.id for r in assign_ids(df, ["doc_id"], 0, bucket_rows=100).collect()}
+    assert got == {k: i + 1 for i, k in enumerate(sorted(keys))}
+
+
+def test_range_pieces_balance_clustered_values(spark):
+    from changelake.operators.ordered import range_pieces
+    keys = list(range(5000)) + [10**15 + i for i in range(50)]
+    df = spark.createDataFrame([(k,) for k in keys], "v BIGINT")
+    sizes = [r["count"] for r in range_pieces(df, "v", 500).groupBy("_piece").count().collect()]
+    assert max(sizes) <= 700 and sum(sizes) == len(keys)
