@@ -37,7 +37,8 @@ def inserts_only(changes: DataFrame) -> DataFrame:
     return changes.where(op_name("op") == F.lit("insert"))
 
 
-def distinct_events(changes: DataFrame, columns: list[str] | None = None) -> DataFrame:
+def distinct_events(changes: DataFrame, columns: list[str] | None = None,
+                    redelivery_horizon: str | None = None) -> DataFrame:
     """One row per log position: redelivered copies share a ``seq`` and are dropped.
 
     A redelivered copy is identical to the first delivery, so a batch drops
@@ -45,11 +46,16 @@ def distinct_events(changes: DataFrame, columns: list[str] | None = None) -> Dat
     hot, and no sort is needed). Pass ``columns`` (including ``seq``) to keep
     only those: they are projected before the shuffle, so wide columns such as
     the payload are neither hashed nor moved. A stream de-duplicates on ``seq``
-    alone, which keeps its state to one small key per event.
+    alone, which keeps its state to one small key per event; that state is
+    kept forever unless ``redelivery_horizon`` (such as ``"2 days"``) bounds
+    how much later, in event time, a copy can arrive than the first delivery.
     """
     if columns is not None:
         changes = changes.select(*columns)
     if changes.isStreaming:
+        if redelivery_horizon:
+            return (changes.withWatermark("ts", redelivery_horizon)
+                    .dropDuplicatesWithinWatermark(["seq"]))
         return changes.dropDuplicates(["seq"])
     return changes.distinct()
 

@@ -63,25 +63,28 @@ def change_stream(spark: SparkSession, source: str, fmt: str = "parquet", file_g
                         max_files_per_trigger=max_files_per_trigger)
 
 
-def scoped_events(events: DataFrame, db: str = USERS_DB, table: str = USERS_TABLE) -> DataFrame:
+def scoped_events(events: DataFrame, db: str = USERS_DB, table: str = USERS_TABLE,
+                  redelivery_horizon: str | None = None) -> DataFrame:
     """In-scope events with redelivered copies removed."""
-    return distinct_events(scope_changes(events, db, table))
+    return distinct_events(scope_changes(events, db, table), redelivery_horizon=redelivery_horizon)
 
 
 def start_replica(events: DataFrame, path: str, checkpoint: str, trigger: str = "availableNow",
-                  fmt: str = "json") -> StreamingQuery:
+                  fmt: str = "json", redelivery_horizon: str | None = None) -> StreamingQuery:
     """Write decodable inserts as users rows (JSON documents keep NULL fields), exactly once."""
-    inserts = inserts_only(scope_changes(events)).select("seq", "op", "payload")
-    writer = (replica_rows(distinct_events(inserts)).writeStream.format(fmt)
+    inserts = inserts_only(scope_changes(events)).select("seq", "ts", "op", "payload")
+    unique = distinct_events(inserts, redelivery_horizon=redelivery_horizon)
+    writer = (replica_rows(unique).writeStream.format(fmt)
               .option("path", path).option("checkpointLocation", checkpoint)
               .option("ignoreNullFields", "false").outputMode("append"))
     return _triggered(writer, trigger).start()
 
 
 def start_failure_log(events: DataFrame, path: str, checkpoint: str, trigger: str = "availableNow",
-                      fmt: str = "json") -> StreamingQuery:
+                      fmt: str = "json", redelivery_horizon: str | None = None) -> StreamingQuery:
     """Write every in-scope event that is not replicated, with code and reason, exactly once."""
-    writer = (failure_log(scoped_events(events)).writeStream.format(fmt)
+    unique = scoped_events(events, redelivery_horizon=redelivery_horizon)
+    writer = (failure_log(unique).writeStream.format(fmt)
               .option("path", path).option("checkpointLocation", checkpoint)
               .option("ignoreNullFields", "false").outputMode("append"))
     return _triggered(writer, trigger).start()
@@ -89,20 +92,22 @@ def start_failure_log(events: DataFrame, path: str, checkpoint: str, trigger: st
 
 def replicate(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
               trigger: str = "availableNow", fmt: str = "parquet", file_glob: str | None = None,
-              max_files_per_trigger: int | None = None,
-              failure_format: str = "parquet") -> tuple[StreamingQuery, StreamingQuery]:
+              max_files_per_trigger: int | None = None, failure_format: str = "parquet",
+              redelivery_horizon: str | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Run insert replication: the replica under ``out_dir/replica`` and the failure log
     beside it under ``out_dir/failures``, each a query with its own checkpoint.
 
     With the default ``availableNow`` trigger both queries process what is
     there and stop; with a processing-time trigger such as ``"10 seconds"``
-    they keep running until stopped.
+    they keep running until stopped. ``redelivery_horizon`` bounds the
+    de-duplication state (see ``distinct_events``); by default it is exact.
     """
     def events() -> DataFrame:
         return change_stream(spark, source, fmt, file_glob, max_files_per_trigger)
-    replica = start_replica(events(), f"{out_dir}/replica", f"{checkpoint_dir}/replica", trigger)
+    replica = start_replica(events(), f"{out_dir}/replica", f"{checkpoint_dir}/replica", trigger,
+                            redelivery_horizon=redelivery_horizon)
     failures = start_failure_log(events(), f"{out_dir}/failures", f"{checkpoint_dir}/failures",
-                                 trigger, failure_format)
+                                 trigger, failure_format, redelivery_horizon)
     return replica, failures
 
 

@@ -97,3 +97,16 @@ def test_window_counts_count_late_events(spark, sf0001, scratch):
                                f"{scratch}/ck").awaitTermination()
     total = table.read().agg(F.sum("n_events")).first()[0]
     assert total == events.select("seq").distinct().count()
+
+
+def test_bounded_redelivery_state(spark, sf0001, scratch):
+    from changelake.operators.changes import distinct_events as dedupe
+    events = change_events(spark, sf0001)
+    _land(spark, events, f"{scratch}/landing", 3, 9)
+    stream = jobs.change_stream(spark, f"{scratch}/landing")
+    q = (dedupe(stream, redelivery_horizon="30 days").writeStream.format("parquet")
+         .option("path", f"{scratch}/out").option("checkpointLocation", f"{scratch}/ck")
+         .trigger(availableNow=True).start())
+    q.awaitTermination()
+    got = spark.read.parquet(f"{scratch}/out")
+    assert got.count() == got.select("seq").distinct().count() == events.select("seq").distinct().count()
