@@ -15,9 +15,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changelake.operators.ordered import DEFAULT_PIECE_ROWS, join_unique
+
 
 def connected_components(edges: DataFrame, node: str = "doc_id", key: str = "key",
-                         checkpoint_every: int = 1) -> DataFrame:
+                         checkpoint_every: int = 1, hot_rows: int = DEFAULT_PIECE_ROWS) -> DataFrame:
     """``node`` and ``component`` (smallest node id of its component) for every node in ``edges``.
 
     ``edges`` holds (node, key) pairs; two nodes are linked when they share a key.
@@ -30,12 +32,13 @@ def connected_components(edges: DataFrame, node: str = "doc_id", key: str = "key
     while True:
         rounds += 1
         key_min = e.join(labels, "n").groupBy("k").agg(F.min("c").alias("kc"))
-        spread = (e.join(key_min, "k").groupBy("n").agg(F.min("kc").alias("c2")))
+        spread = join_unique(e, key_min, "k", hot_rows=hot_rows).groupBy("n").agg(
+            F.min("kc").alias("c2"))
         stepped = (labels.join(spread, "n", "left")
                    .select("n", F.least("c", F.coalesce("c2", "c")).alias("c")))
-        jumped = (stepped.alias("a").join(stepped.alias("b"), F.col("a.c") == F.col("b.n"), "left")
-                  .select(F.col("a.n").alias("n"),
-                          F.least(F.col("a.c"), F.coalesce(F.col("b.c"), F.col("a.c"))).alias("c")))
+        parents = stepped.select(F.col("n").alias("c"), F.col("c").alias("cc"))
+        jumped = (join_unique(stepped, parents, "c", "left", hot_rows=hot_rows)
+                  .select("n", F.least("c", F.coalesce("cc", "c")).alias("c")))
         if rounds % checkpoint_every == 0:
             jumped = jumped.checkpoint()
         changed = (jumped.alias("x").join(labels.alias("y"), "n")

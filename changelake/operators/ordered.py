@@ -100,3 +100,32 @@ def with_running_max_before(df: DataFrame, order: str, value: str, out: str,
     return (df.join(F.broadcast(carry), "_piece", "left")
             .withColumn(out, F.greatest("_inside", "_carry"))
             .drop("_piece", "_inside", "_carry"))
+
+
+def hot_keys(df: DataFrame, key: str, hot_rows: int) -> DataFrame | None:
+    """Keys holding more than ``hot_rows`` rows, or None when there are none.
+
+    The counts are combined map-side; at most ``rows / hot_rows`` keys qualify,
+    so the result is small enough to broadcast at any scale.
+    """
+    hot = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+           .where(F.col("_n") > F.lit(hot_rows)).select(key))
+    return None if hot.isEmpty() else hot
+
+
+def join_unique(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
+                hot_rows: int = DEFAULT_PIECE_ROWS) -> DataFrame:
+    """Join ``big`` to ``small`` (one row per ``key``) without sending a hot key to one task.
+
+    Rows of ``big`` whose key holds more than ``hot_rows`` rows are joined
+    map-side against the matching rows of ``small`` (one per hot key, a bounded
+    broadcast); every other row takes the ordinary shuffle join.
+    """
+    hot = hot_keys(big, key, hot_rows)
+    if hot is None:
+        return big.join(small, key, how)
+    hot = F.broadcast(hot)
+    hot_small = F.broadcast(small.join(hot, key, "left_semi"))
+    split = big.join(hot, key, "left_semi").join(hot_small, key, how)
+    rest = big.join(hot, key, "left_anti").join(small, key, how)
+    return split.unionByName(rest)

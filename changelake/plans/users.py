@@ -10,6 +10,7 @@ from changelake.functions.columns import digits_only
 from changelake.functions.dates import datetime_to_text as render_uk_text
 from changelake.functions.dates import normalize_timestamp
 from changelake.operators.graph import connected_components
+from changelake.operators.ordered import join_unique
 from changelake.operators.transforms import chart_counts, transform_fields
 from changelake.plans.data import nat_codes, user_docs, user_snapshot
 from changelake.schemas import LAKE_COLUMNS
@@ -142,7 +143,7 @@ def duplicate_people(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     d = user_docs(spark, data_dir).select(_uuid_key().alias("uuid"), "doc_id").where(F.col("uuid").isNotNull())
     repeated = d.groupBy("uuid").agg(F.count(F.lit(1)).alias("n_docs")).where(F.col("n_docs") >= 2)
-    lists = (d.join(repeated.select("uuid"), "uuid", "left_semi").groupBy("uuid")
+    lists = (join_unique(d, repeated.select("uuid"), "uuid", "left_semi").groupBy("uuid")
              .agg(F.array_sort(F.collect_list("doc_id")).alias("doc_ids")))
     return repeated.join(lists, "uuid").select("uuid", "n_docs", "doc_ids")
 
@@ -165,7 +166,7 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     edges = identity_edges(user_docs(spark, data_dir))
     shared = edges.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= 2)
-    linking = edges.join(shared.select("key"), "key", "left_semi")
+    linking = join_unique(edges, shared.select("key"), "key", "left_semi")
     comp = connected_components(linking)
     return comp.select("doc_id", F.col("component").alias("cluster_id"))
 

@@ -102,8 +102,10 @@ def test_components_match_union_find(spark):
     pairs += [(n, f"chain{n // 2}") for n in range(400, 460)]  # a long chain
     pairs += [(n + 1, f"chain{n // 2}") for n in range(400, 460, 2)]
     df = spark.createDataFrame(pairs, "doc_id BIGINT, key STRING")
-    got = {r.doc_id: r.component for r in connected_components(df).collect()}
-    assert got == _union_find(pairs)
+    want = _union_find(pairs)
+    for hot_rows in (10**6, 20):
+        got = {r.doc_id: r.component for r in connected_components(df, hot_rows=hot_rows).collect()}
+        assert got == want
 
 
 def test_identity_clusters_are_components(spark, odd):
