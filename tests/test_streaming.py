@@ -110,3 +110,13 @@ def test_bounded_redelivery_state(spark, sf0001, scratch):
     q.awaitTermination()
     got = spark.read.parquet(f"{scratch}/out")
     assert got.count() == got.select("seq").distinct().count() == events.select("seq").distinct().count()
+
+
+def test_change_log_read_as_stream_equals_batch(spark, sf0001, scratch):
+    from changelake.sources.changes import read_changes
+    stream = read_changes(spark, sf0001, streaming=True, file_glob="change_events.parquet")
+    (stream.writeStream.format("parquet").option("path", f"{scratch}/out")
+     .option("checkpointLocation", f"{scratch}/ck").trigger(availableNow=True).start()
+     .awaitTermination())
+    got = spark.read.schema(stream.schema).parquet(f"{scratch}/out")
+    assert spark_rows(got) == spark_rows(read_changes(spark, os.path.join(sf0001, "change_events.parquet")))
