@@ -53,7 +53,7 @@ def test_quantiles_within_rank_error(spark, sf001):
         assert lo - 0.01 * m <= target <= hi + 0.01 * m
 
 
-def test_heavy_rows_contract(spark, sf001):
+def test_heavy_rows_bounds(spark, sf001):
     rows = _duck(sf001, """SELECT db, tbl, row_id, count(DISTINCT seq) FROM change_events
                            WHERE row_id IS NOT NULL GROUP BY ALL""")
     total = sum(r[3] for r in rows)
