@@ -89,12 +89,13 @@ def failure_reason() -> Column:
 
 
 def decode_rows(changes: DataFrame, columns: list[str] = USER_COLUMNS,
-                keep: tuple[str, ...] = ()) -> DataFrame:
-    """Decodable events as typed users rows: ``seq``, ``id``, the user columns, then ``keep``.
+                keep: tuple[str, ...] = (), schema: T.StructType = PAYLOAD_SCHEMA) -> DataFrame:
+    """Decodable events as typed rows: ``seq``, ``id``, ``columns``, then ``keep``.
 
-    Undecodable events give no row (never an all-NULL row).
+    ``schema`` describes the payload (an integer ``id`` plus the columns);
+    undecodable events give no row (never an all-NULL row).
     """
-    decoded = with_decoded(changes)
+    decoded = with_decoded(changes, schema)
     return decoded.where(decodable()).select(
         "seq", F.col(f"{ROW}.id").alias("id"), *(F.col(f"{ROW}.{c}").alias(c) for c in columns),
         *keep)

@@ -120,3 +120,13 @@ def test_change_log_read_as_stream_equals_batch(spark, sf0001, scratch):
      .awaitTermination())
     got = spark.read.schema(stream.schema).parquet(f"{scratch}/out")
     assert spark_rows(got) == spark_rows(read_changes(spark, os.path.join(sf0001, "change_events.parquet")))
+
+
+def test_json_documents_from_a_stream(spark, sf0001, scratch):
+    from changelake.sinks.files import write_json_documents
+    stream = jobs.change_stream(spark, sf0001, file_glob="change_events.parquet")
+    rows = replica_rows(jobs.scoped_events(stream))
+    write_json_documents(rows, f"{scratch}/docs", checkpoint=f"{scratch}/ck").awaitTermination()
+    got = spark.read.schema(REPLICA_SCHEMA).json(f"{scratch}/docs")
+    want = replica_rows(distinct_events(scope_changes(change_events(spark, sf0001))))
+    assert spark_rows(got) == spark_rows(want)
