@@ -116,14 +116,20 @@ SELECT DISTINCT ON (seq) seq, ts, db, tbl, stmt FROM change_events WHERE lower(t
 
 
 def hourly_throughput(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stored rows and distinct events per UTC hour and database."""
-    ev = change_events(spark, data_dir)
-    return (ev.groupBy(utc_hour("ts").alias("hour"), "db")
-            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("seq").alias("n_events")))
+    """Stored rows and distinct events per UTC hour and database.
+
+    Two combined aggregations (per event, then per hour) instead of a distinct
+    count, so copies collapse map-side and no row is duplicated for the count.
+    """
+    per_event = (change_events(spark, data_dir)
+                 .groupBy(utc_hour("ts").alias("hour"), "db", "seq").agg(F.count(F.lit(1)).alias("_copies")))
+    return per_event.groupBy("hour", "db").agg(F.sum("_copies").alias("n_rows"),
+                                               F.count(F.lit(1)).alias("n_events"))
 
 
 HOURLY_THROUGHPUT_SQL = """
-SELECT date_trunc('hour', ts) AS hour, db, count(*) AS n_rows, count(DISTINCT seq) AS n_events
+SELECT to_timestamp((epoch_us(ts) // 3600000000) * 3600) AS hour, db, count(*) AS n_rows,
+       count(DISTINCT seq) AS n_events
 FROM change_events GROUP BY ALL
 """
 
