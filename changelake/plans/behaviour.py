@@ -9,7 +9,7 @@ from changelake.functions.columns import op_name, utc_day
 from changelake.operators.changes import APPLIED_OPS, distinct_events, scope_changes
 from changelake.operators.ordered import with_neighbour
 from changelake.plans.data import change_events, user_snapshot
-from changelake.schemas import USER_COLUMNS
+from changelake.schemas import USER_COLUMNS, USERS_DB, USERS_TABLE
 
 
 
@@ -24,15 +24,16 @@ def _applied_events(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def change_rate_anomalies(spark: SparkSession, data_dir: str, z_threshold: float = 4.0,
-                          min_changes: int = 5) -> DataFrame:
+                          population_factor: float = 3.0, min_changes: int = 5) -> DataFrame:
     """Account-days whose change count departs from the account's own normal rate or the population's.
 
-    Per account, the daily count is compared with its mean and standard
-    deviation over every day of the log (days without changes count as 0);
-    per day, it is compared with the population's median daily count and
-    median absolute deviation (robust to the scripted accounts themselves).
-    A row is reported when either z-score passes ``z_threshold`` and the
-    account changed at least ``min_changes`` times that day.
+    Own rate: the day's count against the account's mean and standard
+    deviation over every day of the log (days without changes count as 0;
+    the deviation is floored at 1), flagged at ``z_threshold``. Population
+    rate: the day's count against the 99th percentile of all account-day
+    counts, flagged at ``population_factor`` times it, which catches accounts
+    that are scripted every day and so look normal against themselves.
+    Only days with at least ``min_changes`` changes are reported.
     """
     ev = _applied_events(spark, data_dir)
     daily = ev.groupBy(F.col("row_id").alias("id"), utc_day("ts").alias("day")).agg(
@@ -44,15 +45,14 @@ def change_rate_anomalies(spark: SparkSession, data_dir: str, z_threshold: float
     base = base.select("id", (F.col("_s") / n_days).alias("own_mean"),
                        F.sqrt(F.greatest(F.col("_ss") / n_days - F.pow(F.col("_s") / n_days, 2),
                                          F.lit(0.0))).alias("own_std"))
-    median = daily.select(F.percentile_approx("n_changes", 0.5, 10000)).scalar()
-    mad = daily.select(F.percentile_approx(F.abs(F.col("n_changes") - median), 0.5, 10000)).scalar()
-    j = daily.join(base, "id")
+    p99 = daily.select(F.percentile_approx("n_changes", 0.99, 10000).cast("double")).scalar()
     z_own = (F.col("n_changes") - F.col("own_mean")) / F.greatest(F.col("own_std"), F.lit(1.0))
-    z_pop = (F.col("n_changes") - median) / F.greatest(mad * F.lit(1.4826), F.lit(1.0))
-    out = j.select("id", "day", "n_changes", "own_mean", "own_std", z_own.alias("z_own"),
-                   median.cast("double").alias("population_median"), z_pop.alias("z_population"))
+    ratio = F.col("n_changes") / F.greatest(p99, F.lit(1.0))
+    out = daily.join(base, "id").select(
+        "id", "day", "n_changes", "own_mean", "own_std", z_own.alias("z_own"),
+        p99.alias("population_p99"), ratio.alias("population_ratio"))
     reason = F.concat_ws(",", F.when(F.col("z_own") >= z_threshold, F.lit("own_rate")),
-                         F.when(F.col("z_population") >= z_threshold, F.lit("population_rate")))
+                         F.when(F.col("population_ratio") >= population_factor, F.lit("population_rate")))
     return (out.withColumn("reason", reason)
             .where((F.col("reason") != "") & (F.col("n_changes") >= min_changes)))
 
@@ -110,10 +110,12 @@ def schema_drift_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     Sources of evidence: ``ALTER TABLE ... ADD/DROP COLUMN`` statements in ddl
     events, and the keys of JSON-object payloads of insert and update events.
     One row per (db, tbl, column): when it was first and last seen, in how many
-    payloads, the ddl that added or dropped it, and ``status``:
-    ``known`` (in the users schema and seen), ``unused`` (in the schema, never
-    seen), ``added`` (new, seen in payloads or added by ddl) or ``dropped``.
-    ``in_replica`` says whether the replica should carry the column.
+    payloads, the ddl that added or dropped it, and ``status``. For the
+    replicated table (people.users): ``known`` (in its schema and seen),
+    ``unused`` (in the schema, never seen), ``added`` (new, seen in payloads or
+    added by ddl) or ``dropped``; other tables' columns are ``observed`` (or
+    ``dropped``). ``in_replica`` says whether the replica should carry the
+    column; ``adapt_replica_columns`` applies that to a replica table.
     """
     ev = distinct_events(change_events(spark, data_dir)).withColumn("op", op_name("op"))
     ddl = ev.where(F.col("op") == "ddl")
@@ -140,7 +142,9 @@ def schema_drift_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     in_schema = F.coalesce(F.col("in_schema"), F.lit(False))
     dropped = F.col("dropped_seq").isNotNull() & (
         F.col("added_seq").isNull() | (F.col("dropped_seq") > F.col("added_seq")))
+    tracked = (F.col("db") == USERS_DB) & (F.col("tbl") == USERS_TABLE)
     status = (F.when(dropped, F.lit("dropped"))
+              .when(~tracked, F.lit("observed"))
               .when(in_schema & F.col("n_payloads").isNotNull(), F.lit("known"))
               .when(in_schema, F.lit("unused"))
               .otherwise(F.lit("added")))
@@ -148,4 +152,20 @@ def schema_drift_watch(spark: SparkSession, data_dir: str) -> DataFrame:
         "db", "tbl", "column", status.alias("status"),
         F.coalesce("n_payloads", F.lit(0)).cast("long").alias("n_payloads"), "first_seq", "last_seq",
         "added_seq", "dropped_seq", "ddl_type",
-        ((status == "known") | (status == "added")).alias("in_replica"))
+        (tracked & status.isin("known", "added")).alias("in_replica"))
+
+
+def adapt_replica_columns(spark: SparkSession, table: str, drift: DataFrame) -> list[str]:
+    """Add to ``table`` every column the drift report says the replica should carry.
+
+    New columns are nullable text (payload values decode as text); existing
+    columns are left alone. Returns the names added. Only the report's rows
+    for columns to carry reach the driver: one per column of the table.
+    """
+    have = {c.lower() for c in spark.table(table).columns}
+    wanted = [r["column"] for r in drift.where(F.col("in_replica")).select("column").collect()]
+    new = sorted({c for c in wanted if c.lower() not in have})
+    if new:
+        cols = ", ".join(f"`{c}` STRING" for c in new)
+        spark.sql(f"ALTER TABLE {table} ADD COLUMNS ({cols})")
+    return new

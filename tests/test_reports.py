@@ -128,4 +128,18 @@ def test_behaviour_reports_run(spark, sf001):
     assert anomalies.where(F.col("id") == 7).count() > 0
     drift = behaviour.schema_drift_watch(spark, sf001)
     statuses = {r.status for r in drift.collect()}
-    assert "known" in statuses and "added" in statuses
+    assert {"known", "added", "observed"} <= statuses
+
+
+def test_replica_adapts_to_drift(spark, sf001):
+    import tempfile
+    from changelake.schemas import REPLICA_SCHEMA
+    from changelake.sinks.tables import ensure_table
+    drift = behaviour.schema_drift_watch(spark, sf001)
+    table = "drift_replica"
+    ensure_table(spark, table, REPLICA_SCHEMA, tempfile.mkdtemp(prefix="drift-"))
+    added = behaviour.adapt_replica_columns(spark, table, drift)
+    carried = {r.column for r in drift.where("in_replica").collect()}
+    assert added and set(added) <= carried
+    assert carried <= set(spark.table(table).columns)
+    assert behaviour.adapt_replica_columns(spark, table, drift) == []
