@@ -18,9 +18,9 @@ def _utc_hour_of_day(ts: str) -> F.Column:
 
 
 def _applied_events(spark: SparkSession, data_dir: str) -> DataFrame:
-    ev = distinct_events(scope_changes(change_events(spark, data_dir)))
-    return (ev.withColumn("op", op_name("op"))
-            .where(F.col("op").isin(*APPLIED_OPS) & F.col("row_id").isNotNull()))
+    ev = scope_changes(change_events(spark, data_dir)).withColumn("op", op_name("op"))
+    ev = ev.where(F.col("op").isin(*APPLIED_OPS) & F.col("row_id").isNotNull())
+    return distinct_events(ev, ["seq", "ts", "row_id", "op"])
 
 
 def change_rate_anomalies(spark: SparkSession, data_dir: str, z_threshold: float = 4.0,
@@ -117,7 +117,8 @@ def schema_drift_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     ``dropped``). ``in_replica`` says whether the replica should carry the
     column; ``adapt_replica_columns`` applies that to a replica table.
     """
-    ev = distinct_events(change_events(spark, data_dir)).withColumn("op", op_name("op"))
+    ev = distinct_events(change_events(spark, data_dir), ["seq", "db", "tbl", "op", "payload", "stmt"])
+    ev = ev.withColumn("op", op_name("op"))
     ddl = ev.where(F.col("op") == "ddl")
     adds = ddl.where(F.col("stmt").rlike(_ADD_COLUMN)).select(
         "db", F.regexp_extract("stmt", _ADD_COLUMN, 1).alias("tbl"),
