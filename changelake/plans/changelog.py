@@ -107,7 +107,7 @@ FROM change_events GROUP BY ALL
 def ddl_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema statements seen in the log, from every database, one per event."""
     ev = change_events(spark, data_dir).where(op_name("op") == F.lit("ddl"))
-    return distinct_events(ev).select("seq", "ts", "db", "tbl", "stmt")
+    return distinct_events(ev, ["seq", "ts", "db", "tbl", "stmt"])
 
 
 DDL_CHANGE_LOG_SQL = """

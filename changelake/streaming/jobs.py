@@ -83,7 +83,8 @@ def start_replica(events: DataFrame, path: str, checkpoint: str, trigger: str =
 def start_failure_log(events: DataFrame, path: str, checkpoint: str, trigger: str = "availableNow",
                       fmt: str = "json", redelivery_horizon: str | None = None) -> StreamingQuery:
     """Write every in-scope event that is not replicated, with code and reason, exactly once."""
-    unique = scoped_events(events, redelivery_horizon=redelivery_horizon)
+    scoped = scope_changes(events).select("seq", "ts", "db", "tbl", "op", "payload")
+    unique = distinct_events(scoped, redelivery_horizon=redelivery_horizon)
     writer = (failure_log(unique).writeStream.format(fmt)
               .option("path", path).option("checkpointLocation", checkpoint)
               .option("ignoreNullFields", "false").outputMode("append"))
