@@ -284,3 +284,57 @@ def failure_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Failure-log rows per reason and normalised operation."""
     log = capture_failure_log_batch(spark, data_dir)
     return log.groupBy("reason", op_name("op").alias("op")).agg(F.count(F.lit(1)).alias("n_events"))
+
+
+def server_failover_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which source server wrote which stretch of the log, to locate failovers.
+
+    One row per (db, server_id): distinct events, first and last seq and ts,
+    and ``overlapping_events``: events this server wrote at a seq beyond the
+    first seq of a server that took over later (a sign of split-brain writes
+    or late flushes after a failover).
+    """
+    ev = distinct_events(change_events(spark, data_dir), ["seq", "ts", "db", "server_id"])
+    spans = ev.groupBy("db", "server_id").agg(
+        F.count(F.lit(1)).alias("n_events"), F.min("seq").alias("first_seq"),
+        F.max("seq").alias("last_seq"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
+    # the first seq of the next server to start writing in the same database
+    nxt = Window.partitionBy("db").orderBy("first_seq")
+    spans = spans.withColumn("_takeover_seq", F.lead("first_seq").over(nxt))
+    late = (ev.join(spans.select("db", "server_id", "_takeover_seq"), ["db", "server_id"])
+            .where(F.col("seq") > F.col("_takeover_seq"))
+            .groupBy("db", "server_id").agg(F.count(F.lit(1)).alias("overlapping_events")))
+    return (spans.join(late, ["db", "server_id"], "left")
+            .select("db", "server_id", "n_events", "first_seq", "last_seq", "first_ts", "last_ts",
+                    F.coalesce("overlapping_events", F.lit(0)).alias("overlapping_events")))
+
+
+SERVER_FAILOVER_TIMELINE_SQL = """
+WITH ev AS (SELECT DISTINCT seq, ts, db, server_id FROM change_events),
+spans AS (SELECT db, server_id, count(*) AS n_events, min(seq) AS first_seq, max(seq) AS last_seq,
+                 min(ts) AS first_ts, max(ts) AS last_ts FROM ev GROUP BY ALL),
+nxt AS (SELECT *, lead(first_seq) OVER (PARTITION BY db ORDER BY first_seq) AS takeover FROM spans)
+SELECT n.db, n.server_id, n_events, first_seq, last_seq, first_ts, last_ts,
+       (SELECT count(*) FROM ev WHERE ev.db = n.db AND ev.server_id = n.server_id AND ev.seq > n.takeover)
+         AS overlapping_events
+FROM nxt n
+"""
+
+
+def row_id_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """In-scope decodable events whose stored ``row_id`` disagrees with the payload's id.
+
+    Replication keys rows by the payload id; a different ``row_id`` points at a
+    producer bug, and these events are listed with both values.
+    """
+    ev = scope_changes(change_events(spark, data_dir)).withColumn("op", op_name("op"))
+    payload_id = F.from_json(F.col("payload"), "id BIGINT").getField("id")
+    keyed = ev.where(F.col("op").isin(*APPLIED_OPS)).select("seq", "op", "row_id", payload_id.alias("payload_id"))
+    mism = keyed.where(F.col("payload_id").isNotNull() & ~F.col("row_id").eqNullSafe(F.col("payload_id")))
+    return distinct_events(mism)
+
+
+ROW_ID_MISMATCHES_SQL = f"""
+SELECT DISTINCT seq, op_n AS op, row_id, pid AS payload_id FROM ({SCOPED_EVENTS_SQL})
+WHERE op_n IN ('insert', 'update', 'delete') AND pid IS NOT NULL AND row_id IS DISTINCT FROM pid
+"""
