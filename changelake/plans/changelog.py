@@ -16,6 +16,7 @@ from changelake.operators.changes import (
     keyed_changes,
 )
 from changelake.operators.ordered import with_running_max_before
+from changelake.operators.partitioning import broadcast_if_small
 from changelake.plans.data import change_events
 from changelake.schemas import EVENT_COLUMNS
 
@@ -301,7 +302,9 @@ def server_failover_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     # the first seq of the next server to start writing in the same database
     nxt = Window.partitionBy("db").orderBy("first_seq")
     spans = spans.withColumn("_takeover_seq", F.lead("first_seq").over(nxt))
-    late = (ev.join(spans.select("db", "server_id", "_takeover_seq"), ["db", "server_id"])
+    # few servers write a log, so the span table is tiny; every event joins it map-side
+    takeover = broadcast_if_small(spans.select("db", "server_id", "_takeover_seq"))
+    late = (ev.join(takeover, ["db", "server_id"])
             .where(F.col("seq") > F.col("_takeover_seq"))
             .groupBy("db", "server_id").agg(F.count(F.lit(1)).alias("overlapping_events")))
     return (spans.join(late, ["db", "server_id"], "left")

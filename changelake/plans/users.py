@@ -11,22 +11,13 @@ from changelake.functions.dates import datetime_to_text as render_uk_text
 from changelake.functions.dates import normalize_timestamp
 from changelake.operators.graph import connected_components
 from changelake.operators.ordered import join_unique
+from changelake.operators.partitioning import broadcast_if_small
 from changelake.operators.transforms import chart_counts, transform_fields
 from changelake.plans.data import nat_codes, user_docs, user_snapshot
 from changelake.schemas import LAKE_COLUMNS
 from changelake.sinks.tables import append_table, ensure_database, ensure_table
 from changelake.workspace import new_run_dir, unique_name
 
-# Largest lookup table joined by broadcast; bigger ones take a shuffle join.
-MAX_BROADCAST_ROWS = 100_000
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only after checking it has at most ``max_rows`` rows."""
-    n = df.limit(max_rows + 1).count()
-    return F.broadcast(df) if n <= max_rows else df
-
-
 def user_counts_chart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Users per (country, gender, nat) exactly as stored, for dashboard charts."""
     return chart_counts(user_snapshot(spark, data_dir), ["country", "gender", "nat"])
