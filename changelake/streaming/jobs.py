@@ -13,9 +13,9 @@ store provider for large logs.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -30,6 +30,7 @@ from changelake.operators.changes import (
     scope_changes,
 )
 from changelake.operators.state import STATE_COLUMNS, apply_changes, snapshot_state
+from changelake.operators.transforms import transform_fields
 from changelake.schemas import LAKE_SCHEMA, USERS_DB, USERS_TABLE
 from changelake.sinks.tables import ensure_table
 from changelake.sources.changes import read_changes
@@ -70,11 +71,19 @@ def scoped_events(events: DataFrame, db: str = USERS_DB, table: str = USERS_TABL
 
 
 def start_replica(events: DataFrame, path: str, checkpoint: str, trigger: str = "availableNow",
-                  fmt: str = "json", redelivery_horizon: str | None = None) -> StreamingQuery:
-    """Write decodable inserts as users rows (JSON documents keep NULL fields), exactly once."""
+                  fmt: str = "json", redelivery_horizon: str | None = None,
+                  field_rules: Mapping[str, str | Column] | None = None) -> StreamingQuery:
+    """Write decodable inserts as users rows (JSON documents keep NULL fields), exactly once.
+
+    ``field_rules`` (see ``transform_fields``) change or hide fields in flight,
+    before anything leaves the capture path.
+    """
     inserts = inserts_only(scope_changes(events)).select("seq", "ts", "op", "payload")
     unique = distinct_events(inserts, redelivery_horizon=redelivery_horizon)
-    writer = (replica_rows(unique).writeStream.format(fmt)
+    rows = replica_rows(unique)
+    if field_rules:
+        rows = transform_fields(rows, field_rules)
+    writer = (rows.writeStream.format(fmt)
               .option("path", path).option("checkpointLocation", checkpoint)
               .option("ignoreNullFields", "false").outputMode("append"))
     return _triggered(writer, trigger).start()
@@ -94,7 +103,8 @@ def start_failure_log(events: DataFrame, path: str, checkpoint: str, trigger: st
 def replicate(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
               trigger: str = "availableNow", fmt: str = "parquet", file_glob: str | None = None,
               max_files_per_trigger: int | None = None, failure_format: str = "parquet",
-              redelivery_horizon: str | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+              redelivery_horizon: str | None = None,
+              field_rules: Mapping[str, str | Column] | None = None) -> tuple[StreamingQuery, StreamingQuery]:
     """Run insert replication: the replica under ``out_dir/replica`` and the failure log
     beside it under ``out_dir/failures``, each a query with its own checkpoint.
 
@@ -102,11 +112,13 @@ def replicate(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: st
     there and stop; with a processing-time trigger such as ``"10 seconds"``
     they keep running until stopped. ``redelivery_horizon`` bounds the
     de-duplication state (see ``distinct_events``); by default it is exact.
+    ``field_rules`` mask or change replica fields in flight (the failure log
+    keeps events as stored, for diagnosis).
     """
     def events() -> DataFrame:
         return change_stream(spark, source, fmt, file_glob, max_files_per_trigger)
     replica = start_replica(events(), f"{out_dir}/replica", f"{checkpoint_dir}/replica", trigger,
-                            redelivery_horizon=redelivery_horizon)
+                            redelivery_horizon=redelivery_horizon, field_rules=field_rules)
     failures = start_failure_log(events(), f"{out_dir}/failures", f"{checkpoint_dir}/failures",
                                  trigger, failure_format, redelivery_horizon)
     return replica, failures

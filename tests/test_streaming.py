@@ -130,3 +130,14 @@ def test_json_documents_from_a_stream(spark, sf0001, scratch):
     got = spark.read.schema(REPLICA_SCHEMA).json(f"{scratch}/docs")
     want = replica_rows(distinct_events(scope_changes(change_events(spark, sf0001))))
     assert spark_rows(got) == spark_rows(want)
+
+
+def test_replica_masks_fields_in_flight(spark, sf0001, scratch):
+    rules = {"password": "drop", "email": "email_sha256"}
+    for q in jobs.replicate(spark, sf0001, f"{scratch}/out", f"{scratch}/ck",
+                            file_glob="change_events.parquet", field_rules=rules):
+        q.awaitTermination()
+    got = spark.read.schema(REPLICA_SCHEMA).json(f"{scratch}/out/replica")
+    assert got.where(F.col("password").isNotNull()).count() == 0
+    assert got.where(F.col("email").isNotNull() & ~F.col("email").rlike("^[0-9a-f]{64}$")).count() == 0
+    assert got.count() == replica_rows(distinct_events(scope_changes(change_events(spark, sf0001)))).count()
