@@ -31,7 +31,7 @@ from changelake.operators.changes import (
 )
 from changelake.operators.state import STATE_COLUMNS, apply_changes, snapshot_state
 from changelake.operators.transforms import transform_fields
-from changelake.schemas import LAKE_SCHEMA, USERS_DB, USERS_TABLE
+from changelake.schemas import LAKE_SCHEMA, REPLICA_SCHEMA, USERS_DB, USERS_TABLE
 from changelake.sinks.tables import ensure_table
 from changelake.sources.changes import read_changes
 from changelake.streaming.versioned import VersionedTable
@@ -151,7 +151,6 @@ def replicate_to_table(spark: SparkSession, source: str, table: str, location: s
     because rows written by other means would be hidden by the stream's
     commit log. Earlier rows are never rewritten.
     """
-    from changelake.schemas import REPLICA_SCHEMA
     ensure_table(spark, table, REPLICA_SCHEMA, location)
     if not _checkpoint_started(spark, checkpoint) and not spark.table(table).isEmpty():
         raise ValueError(f"table {table} is not empty; a new replication stream needs an empty table")
