@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from changelake.operators.ordered import DEFAULT_PIECE_ROWS, join_unique
+from changelake.workspace import work_root
 
 
 def connected_components(edges: DataFrame, node: str = "doc_id", key: str = "key",
@@ -26,6 +27,7 @@ def connected_components(edges: DataFrame, node: str = "doc_id", key: str = "key
     Iterates to convergence: there is no round limit, and every round strictly
     lowers at least one label until none changes.
     """
+    work_root(edges.sparkSession)  # checkpoints go to the session's shared folder
     e = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct().checkpoint()
     labels = e.select("n").distinct().withColumn("c", F.col("n"))
     rounds = 0
