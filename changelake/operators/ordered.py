@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from changelake.workspace import work_root
+
 DEFAULT_PIECE_ROWS = 2_000_000
 _QUANTILE_ACCURACY = 10_000
 
@@ -43,11 +45,16 @@ def range_pieces(df: DataFrame, column: str, rows_per_piece: int, out: str = "_p
 
 
 def _pieces(df: DataFrame, key: str, order: str, piece_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    work_root(df.sparkSession)
+    # the hot-key table is small (bounded above) and read several times: store it once
     hot = (df.groupBy(key)
            .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
-           .where(F.col("_n") > F.lit(piece_rows)))
+           .where(F.col("_n") > F.lit(piece_rows))).checkpoint()
     if hot.isEmpty():
         return df.withColumn("_piece", F.lit(0).cast("long")), None
+    # Split keys make the input be read several times below; keep one copy in
+    # the shared checkpoint folder instead of recomputing it each time.
+    df = df.checkpoint()
     hot = hot.select(key, "_lo", (F.floor((F.col("_hi") - F.col("_lo"))
                                           / F.ceil(F.col("_n") / F.lit(piece_rows))) + 1).alias("_w"))
     tagged = df.join(F.broadcast(hot), key, "left").withColumn(
