@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from changelake.operators.partitioning import spread_if_narrow
 from changelake.schemas import EVENT_SCHEMA, LAKE_SCHEMA
 from changelake.sources.files import read_table, table_path
 
@@ -31,7 +32,8 @@ def user_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, API_RESPONSES)
+    """Saved API responses, spread over the cores when the scan is narrow (bodies are parsed)."""
+    return spread_if_narrow(read_table(spark, data_dir, API_RESPONSES))
 
 
 def user_docs(spark: SparkSession, data_dir: str) -> DataFrame:
