@@ -221,8 +221,9 @@ def maintain_current_state(spark: SparkSession, events: DataFrame, snapshot: Dat
     The state starts as the snapshot (version -1). Each batch upserts and
     deletes by id against the latest version and writes the result as the
     next version; delete markers and ``last_seq`` stay in the state so late,
-    older events lose. A batch replayed after a failure finds its version
-    already committed and is skipped.
+    older events lose. A batch with no applicable change writes nothing, and a
+    batch replayed after a failure finds its version already committed and is
+    skipped (replaying an uncommitted one is harmless: applying is idempotent).
     """
     if state.latest() is None:
         state.write(snapshot_state(snapshot), -1)
@@ -231,7 +232,10 @@ def maintain_current_state(spark: SparkSession, events: DataFrame, snapshot: Dat
         latest = state.latest()
         if latest is not None and latest >= batch_id:
             return
-        state.write(apply_changes(state.read(), keyed_changes(batch)).select(*STATE_COLUMNS), batch_id)
+        changes = keyed_changes(batch)
+        if changes.isEmpty():  # nothing to apply: keep the current version
+            return
+        state.write(apply_changes(state.read(), changes).select(*STATE_COLUMNS), batch_id)
 
     writer = (scope_changes(events).writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(apply_batch))
