@@ -8,10 +8,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.llm import bpe, sharding
+from changelake.llm import bpe, html_text, mixing, sharding
 
 # Training reads this many shards in parallel.
 SHARDS = [f"shard-{i:04d}" for i in range(256)]
+# Sources take these weights in turn.
+MIX_WEIGHTS = (1, 2, 3)
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -34,3 +36,18 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Slot and shard of every document, by its id."""
     docs = table(spark, data_dir, "documents").select("doc_id", "source")
     return sharding.place(docs, "doc_id", SHARDS)
+
+
+def mixed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a mixture of all sources, weighted 1, 2 and 3 in turn, takes of each document."""
+    docs = table(spark, data_dir, "documents")
+    due = mixing.copies(docs, MIX_WEIGHTS, mixing.n_words("text"))
+    return due.select("doc_id", "size", "source_size", "target",
+                      (F.col("copies") * F.col("size")).alias("taken"), "copies")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Main text of every page and its length."""
+    pages = table(spark, data_dir, "pages")
+    texts = html_text.extract_text(pages, weights=html_text.fit_weights(pages))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
