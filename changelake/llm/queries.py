@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.llm import bpe, html_text, mixing, sharding
+from changelake.llm import bpe, html_text, mixing, nearest, sharding, topk
 
 # Training reads this many shards in parallel.
 SHARDS = [f"shard-{i:04d}" for i in range(256)]
@@ -51,3 +51,13 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     pages = table(spark, data_dir, "pages")
     texts = html_text.extract_text(pages, weights=html_text.fit_weights(pages))
     return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 5 nearest other embeddings, by cosine, of every fiftieth."""
+    return nearest.nearest(table(spark, data_dir, "embeddings"), F.col("vec_id") % 50 == 0, 5)
+
+
+def top_vector_products(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 10 largest inner products, in whole numbers, of every hundredth embedding."""
+    return topk.top_products(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, 10)
