@@ -8,12 +8,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.llm import bpe, html_text, mixing, nearest, sharding, topk
+from changelake.llm import bpe, html_text, mixing, nearest, quality, sharding, topk
+from changelake.operators.partitioning import broadcast_if_small
 
 # Training reads this many shards in parallel.
 SHARDS = [f"shard-{i:04d}" for i in range(256)]
 # Sources take these weights in turn.
 MIX_WEIGHTS = (1, 2, 3)
+# Ids of trusted documents are broadcast up to this number (8 MB), else joined by a shuffle.
+MAX_BROADCAST_IDS = 1_000_000
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -61,3 +64,16 @@ def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_vector_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 10 largest inner products, in whole numbers, of every hundredth embedding."""
     return topk.top_products(table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0, 10)
+
+
+def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
+    """The model of all documents that are labelled as good and not toxic."""
+    labels = table(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id")
+    docs = table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    return quality.fit(docs.join(broadcast_if_small(labels, MAX_BROADCAST_IDS), "doc_id", "left_semi"))
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Perplexity of every document, the threshold of its language and whether it is kept."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "lang", "text")
+    return quality.classify(docs, quality_model(spark, data_dir)).drop("text")
