@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.llm import bpe, html_text, mixing, nearest, quality, sharding, topk
+from changelake.llm import bpe, html_text, mixing, near_dups, nearest, quality, sharding, topk
 from changelake.operators.partitioning import broadcast_if_small
 
 # Training reads this many shards in parallel.
@@ -77,3 +77,8 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every document, the threshold of its language and whether it is kept."""
     docs = table(spark, data_dir, "documents").select("doc_id", "lang", "text")
     return quality.classify(docs, quality_model(spark, data_dir)).drop("text")
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group of near-duplicates of every document, and whether it is the one to keep."""
+    return near_dups.near_duplicates(table(spark, data_dir, "documents"))
