@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.llm import bpe, html_text, mixing, near_dups, nearest, quality, sharding, topk
+from changelake.llm import bpe, html_text, mixing, near_dups, nearest, quality, repeats, sharding, topk
 from changelake.operators.partitioning import broadcast_if_small
 
 # Training reads this many shards in parallel.
@@ -82,3 +82,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group of near-duplicates of every document, and whether it is the one to keep."""
     return near_dups.near_duplicates(table(spark, data_dir, "documents"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Size of every document, how much of it occurs earlier, and a digest of the rest."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    removed = F.aggregate("spans", F.lit(0).cast("long"), lambda n, s: n + s.end - s.start)
+    return repeats.remove_repeats(docs).select(
+        "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), removed.alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
