@@ -7,8 +7,8 @@ only files it has not processed and finishes any batch it had begun.
 Redelivered events (rows sharing a ``seq``) are dropped with streaming
 de-duplication on ``seq``; its state lives in the checkpoint, so a copy that
 arrives days later, or after a restart, is still recognised. That state grows
-with the number of distinct events in scope: configure the RocksDB state
-store provider for large logs.
+with the number of distinct events in scope, so streams that keep it start with
+the RocksDB state store, which holds it on disk.
 """
 
 from __future__ import annotations
@@ -51,12 +51,47 @@ DAILY_COUNTS_SCHEMA = T.StructType([T.StructField("day", T.DateType()),
                                     T.StructField("n_inserts", T.LongType())])
 
 
+_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
+_DISK_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
+
 def _triggered(writer: DataStreamWriter, trigger: str) -> DataStreamWriter:
     if trigger == "availableNow":
         return writer.trigger(availableNow=True)
     return writer.trigger(processingTime=trigger)
 
 
+def _started(start: Callable[[], StreamingQuery]) -> StreamingQuery:
+    """Start a stream with its state on disk; the session's own setting is put back.
+
+    A stream takes the setting when it starts. One that is started again keeps the store that
+    its checkpoint names.
+    """
+    conf = active_session().conf
+    before = conf.get(_STORE_SETTING, None)
+    conf.set(_STORE_SETTING, _DISK_STORE)
+    try:
+        return start()
+    finally:
+        if before is None:
+            conf.unset(_STORE_SETTING)
+        else:
+            conf.set(_STORE_SETTING, before)
+
+
+def active_session() -> SparkSession:
+    """The session that the calling code works with."""
+    session = SparkSession.getActiveSession()
+    if session is None:
+        raise RuntimeError("no Spark session is active")
+    return session
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The id that a stream keeps for as long as its checkpoint lasts."""
+    return spark.read.schema("id STRING").json(f"{checkpoint}/metadata").first()[0]
+
+
 def change_stream(spark: SparkSession, source: str, fmt: str = "parquet", file_glob: str | None = None,
                   max_files_per_trigger: int | None = None) -> DataFrame:
     """The change-event files under ``source`` as a stream."""
@@ -86,7 +121,7 @@ def start_replica(events: DataFrame, path: str, checkpoint: str, trigger: str =
     writer = (rows.writeStream.format(fmt)
               .option("path", path).option("checkpointLocation", checkpoint)
               .option("ignoreNullFields", "false").outputMode("append"))
-    return _triggered(writer, trigger).start()
+    return _started(_triggered(writer, trigger).start)
 
 
 def start_failure_log(events: DataFrame, path: str, checkpoint: str, trigger: str = "availableNow",
@@ -97,7 +132,7 @@ def start_failure_log(events: DataFrame, path: str, checkpoint: str, trigger: st
     writer = (failure_log(unique).writeStream.format(fmt)
               .option("path", path).option("checkpointLocation", checkpoint)
               .option("ignoreNullFields", "false").outputMode("append"))
-    return _triggered(writer, trigger).start()
+    return _started(_triggered(writer, trigger).start)
 
 
 def replicate(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: str,
@@ -158,7 +193,7 @@ def replicate_to_table(spark: SparkSession, source: str, table: str, location: s
     inserts = inserts_only(scope_changes(events)).select("seq", "op", "payload")
     writer = (replica_rows(distinct_events(inserts)).writeStream
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _triggered(writer, trigger).toTable(table)
+    return _started(lambda: _triggered(writer, trigger).toTable(table))
 
 
 def dedupe_events(spark: SparkSession, source: str, path: str, checkpoint: str,
@@ -168,25 +203,23 @@ def dedupe_events(spark: SparkSession, source: str, path: str, checkpoint: str,
     events = change_stream(spark, source, fmt, file_glob)
     writer = (distinct_events(events).writeStream.format("parquet").option("path", path)
               .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _triggered(writer, trigger).start()
-
-
-def _versioned_sink(table: VersionedTable) -> Callable[[DataFrame, int], None]:
-    def write(batch: DataFrame, batch_id: int) -> None:
-        table.write(batch, batch_id)
-    return write
+    return _started(_triggered(writer, trigger).start)
 
 
 def running_aggregate(result: DataFrame, table: VersionedTable, checkpoint: str,
                       trigger: str = "availableNow") -> StreamingQuery:
-    """Run a streaming aggregation and publish its full result as a new version per batch.
+    """Run a streaming aggregation and publish it as a new version per batch.
 
-    No watermark: every event counts however late it arrives, and the state
-    holds one row per group (windows times keys), which stays small.
+    Each batch hands on only the groups that it changed, which replace the older
+    ones in ``table``. No watermark: every event counts however late it arrives,
+    and the state holds one row per group (windows times keys).
     """
-    writer = (result.writeStream.outputMode("complete").option("checkpointLocation", checkpoint)
-              .foreachBatch(_versioned_sink(table)))
-    return _triggered(writer, trigger).start()
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        table.upsert(batch, stream_id(batch.sparkSession, checkpoint), batch_id)
+
+    writer = (result.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
+              .foreachBatch(publish))
+    return _started(_triggered(writer, trigger).start)
 
 
 def windowed_event_counts(events: DataFrame, duration: str = "5 minutes") -> DataFrame:
@@ -218,24 +251,18 @@ def maintain_current_state(spark: SparkSession, events: DataFrame, snapshot: Dat
                            trigger: str = "availableNow") -> StreamingQuery:
     """Keep a current-state users table up to date, one new version per micro-batch.
 
-    The state starts as the snapshot (version -1). Each batch upserts and
-    deletes by id against the latest version and writes the result as the
-    next version; delete markers and ``last_seq`` stay in the state so late,
-    older events lose. A batch with no applicable change writes nothing, and a
-    batch replayed after a failure finds its version already committed and is
-    skipped (replaying an uncommitted one is harmless: applying is idempotent).
+    A new state starts as the snapshot. Each batch upserts and deletes by id in
+    the parts of the newest version that its ids lie in; delete markers and
+    ``last_seq`` stay in the state so late, older events lose. A batch with no
+    applicable change writes nothing, and one that this stream has committed
+    before is skipped. A stream with a new checkpoint goes on from the state
+    that is there.
     """
     if state.latest() is None:
-        state.write(snapshot_state(snapshot), -1)
+        state.change(snapshot_state(snapshot), lambda old, new: new, "snapshot", 0)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
-        latest = state.latest()
-        if latest is not None and latest >= batch_id:
-            return
-        changes = keyed_changes(batch)
-        if changes.isEmpty():  # nothing to apply: keep the current version
-            return
-        state.write(apply_changes(state.read(), changes).select(*STATE_COLUMNS), batch_id)
+        state.change(keyed_changes(batch), apply_changes, stream_id(spark, checkpoint), batch_id)
 
     writer = (scope_changes(events).writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(apply_batch))

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changelake.operators.changes import distinct_events, failure_log, replica_rows, scope_changes
-from changelake.operators.state import current_users
+from changelake.operators.state import current_users, live_rows
 from changelake.plans.data import change_events, user_snapshot
 from changelake.schemas import FAILURE_SCHEMA, REPLICA_SCHEMA, USER_COLUMNS
 from changelake.streaming import jobs
@@ -76,21 +76,59 @@ def test_current_state_stream_matches_batch(spark, sf0001, scratch):
     events = change_events(spark, sf0001)
     landing = f"{scratch}/landing"
     _land(spark, events, landing, 5, 3)
-    state = VersionedTable(spark, f"{scratch}/state", jobs.STATE_SCHEMA)
+    state = VersionedTable(spark, f"{scratch}/state", jobs.STATE_SCHEMA, ["id"])
     stream = jobs.change_stream(spark, landing, max_files_per_trigger=1)
     jobs.maintain_current_state(spark, stream, user_snapshot(spark, sf0001), state,
                                 f"{scratch}/ck").awaitTermination()
-    assert state.latest() is not None and state.latest() <= 4
-    from changelake.operators.state import live_rows
+    assert 1 <= state.latest() <= 5  # the snapshot, then at most one version for each file
     got = live_rows(state.read())
     assert spark_rows(got) == spark_rows(current_users(user_snapshot(spark, sf0001), events))
 
 
+def test_new_checkpoint_goes_on_from_the_state(spark, sf0001, scratch):
+    events, snapshot = change_events(spark, sf0001), user_snapshot(spark, sf0001)
+    middle = events.approxQuantile("seq", [0.5], 0.01)[0]
+    state = VersionedTable(spark, f"{scratch}/state", jobs.STATE_SCHEMA, ["id"], parts=4)
+    parts = [events.where(F.col("seq") <= middle), events.where(F.col("seq") > middle)]
+    versions = []
+    for number, part in enumerate(parts):
+        _land(spark, part, f"{scratch}/landing{number}", 2, 5)
+        stream = jobs.change_stream(spark, f"{scratch}/landing{number}", max_files_per_trigger=1)
+        jobs.maintain_current_state(spark, stream, snapshot, state, f"{scratch}/ck{number}").awaitTermination()
+        versions.append(state.latest())
+    assert versions == [2, 4]
+    assert spark_rows(live_rows(state.read())) == spark_rows(current_users(snapshot, events))
+
+
+def test_repeated_batch_leaves_versions_alone(spark, scratch):
+    table = VersionedTable(spark, f"{scratch}/t", jobs.COUNTRY_COUNTS_SCHEMA, ["country"], parts=3)
+
+    def rows(*pairs):
+        return spark.createDataFrame(pairs, jobs.COUNTRY_COUNTS_SCHEMA)
+
+    table.upsert(rows(("a", 1), ("b", 1), (None, 1)), "one", 0)
+    table.upsert(rows(("a", 2)), "one", 1)
+    table.upsert(rows(("a", 9)), "one", 1)  # the same batch again
+    table.upsert(rows(("a", 9)), "one", 0)
+    assert table.latest() == 1 and {tuple(r) for r in table.read().collect()} == {("a", 2), ("b", 1), (None, 1)}
+    table.upsert(rows((None, 5)), "two", 0)
+    table.upsert(rows(), "two", 1)
+    assert table.latest() == 2 and {tuple(r) for r in table.read().collect()} == {("a", 2), ("b", 1), (None, 5)}
+
+
+def test_streams_keep_their_state_on_disk(spark, sf0001, scratch):
+    jobs.dedupe_events(spark, sf0001, f"{scratch}/out", f"{scratch}/ck",
+                       file_glob="change_events.parquet").awaitTermination()
+    offsets = spark.read.text(f"{scratch}/ck/offsets/*").where(F.col("value").contains("RocksDBStateStoreProvider"))
+    assert offsets.count() > 0
+    assert "RocksDB" not in (spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or "")
+
+
 def test_window_counts_count_late_events(spark, sf0001, scratch):
     events = change_events(spark, sf0001)
     landing = f"{scratch}/landing"
     late, early = events.where(F.col("seq") % 3 == 0), events.where(F.col("seq") % 3 != 0)
-    table = VersionedTable(spark, f"{scratch}/w", jobs.WINDOW_COUNTS_SCHEMA)
+    table = VersionedTable(spark, f"{scratch}/w", jobs.WINDOW_COUNTS_SCHEMA, ["window_start", "db", "tbl"])
     for part in (early, late):
         _land(spark, part, landing, 2, 4)
         jobs.running_aggregate(jobs.windowed_event_counts(jobs.change_stream(spark, landing)), table,
