@@ -31,7 +31,7 @@ UK_ZONE_LABELS = {0: "GMT", 1: "BST", 2: "BDST"}
 PARSE_ZONE_OFFSETS = {"GMT": 0, "BST": 1}
 
 _ISO = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2})(\.\d+)?Z?$"
-_NAMED = (r"^(?i)([a-z]{3}) ([a-z]{3}) (\d{1,2}) (\d{2}):(\d{2}):(\d{2}) "
+_NAMED = (rf"^(?i)({'|'.join(WEEKDAY_ABBREVIATIONS)}) ([a-z]{{3}}) (\d{{1,2}}) (\d{{2}}):(\d{{2}}):(\d{{2}}) "
           r"(gmt|bst) (\d{4})$")
 
 

@@ -60,13 +60,24 @@ def distinct_events(changes: DataFrame, columns: list[str] | None = None,
     return changes.distinct()
 
 
+def _only_object(payload: str, element: T.DataType) -> Column:
+    """The payload parsed as ``element`` if it is one JSON object and nothing else, else NULL.
+
+    Spark's parser stops after the first JSON value. Put in brackets, a payload with text after
+    its object is no array, and one with two objects gives two elements.
+    """
+    array = F.from_json(F.concat(F.lit("["), F.col(payload), F.lit("]")), T.ArrayType(element))
+    single = F.transform(F.array(array), lambda a: F.when(F.size(a) == 1, F.get(a, F.lit(0))))
+    return F.get(single, F.lit(0))
+
+
 def with_decoded(changes: DataFrame, schema: T.StructType = PAYLOAD_SCHEMA) -> DataFrame:
     """Add the payload parsed under ``schema`` as struct column ``_row``.
 
     ``id`` is BIGINT, so only a JSON integer fills it; the text columns keep
     JSON strings unchanged and turn numbers into their decimal text.
     """
-    return changes.withColumn(ROW, F.from_json(F.col("payload"), schema))
+    return changes.withColumn(ROW, _only_object("payload", schema))
 
 
 def decodable() -> Column:
@@ -81,7 +92,7 @@ def failure_reason() -> Column:
     the payload is NULL or not a JSON object; ``key`` when its id is missing,
     null or not an integer. The object test only runs for inserts with no id.
     """
-    is_object = F.json_object_keys(F.col("payload")).isNotNull()
+    is_object = _only_object("payload", T.MapType(T.StringType(), T.StringType())).isNotNull()
     return (F.when(op_name("op").isNull() | (op_name("op") != F.lit("insert")), F.lit("op"))
             .when(decodable(), F.lit(None).cast("string"))
             .when(F.col("payload").isNull() | ~is_object, F.lit("payload"))
@@ -125,17 +136,5 @@ def keyed_changes(changes: DataFrame) -> DataFrame:
     event may remain: consumers that keep the latest event per id do not care.
     """
     ops = changes.withColumn("op", op_name("op")).where(F.col("op").isin(*APPLIED_OPS))
-    key = F.from_json(F.col("payload"), "id BIGINT").getField("id")
+    key = _only_object("payload", T.StructType([T.StructField("id", T.LongType())])).getField("id")
     return ops.select(key.alias("id"), "seq", "op", "payload").where(F.col("id").isNotNull())
-
-
-def change_images(changes: DataFrame) -> DataFrame:
-    """Decodable insert, update and delete events: ``id``, ``seq``, ``op`` and the row image.
-
-    ``op`` is normalised to lower case. The input should already be scoped and
-    de-duplicated; the id comes from the payload.
-    """
-    ops = changes.withColumn("op", op_name("op")).where(F.col("op").isin(*APPLIED_OPS))
-    return with_decoded(ops).where(decodable()).select(
-        F.col(f"{ROW}.id").alias("id"), "seq", "op",
-        *(F.col(f"{ROW}.{c}").alias(c) for c in USER_COLUMNS))

@@ -45,21 +45,25 @@ def range_pieces(df: DataFrame, column: str, rows_per_piece: int, out: str = "_p
 
 
 def _pieces(df: DataFrame, key: str, order: str, piece_rows: int) -> tuple[DataFrame, DataFrame | None]:
+    """Add ``_piece``: ranges of ``order`` with about ``piece_rows`` rows within each hot key.
+
+    Only the two columns are read to count the keys and to find the ranges, which
+    lie between approximate quantiles of the key's own rows.
+    """
     work_root(df.sparkSession)
-    # the hot-key table is small (bounded above) and read several times: store it once
-    hot = (df.groupBy(key)
-           .agg(F.count(F.lit(1)).alias("_n"), F.min(order).alias("_lo"), F.max(order).alias("_hi"))
-           .where(F.col("_n") > F.lit(piece_rows))).checkpoint()
-    if hot.isEmpty():
-        return df.withColumn("_piece", F.lit(0).cast("long")), None
-    # Split keys make the input be read several times below; keep one copy in
-    # the shared checkpoint folder instead of recomputing it each time.
-    df = df.checkpoint()
-    hot = hot.select(key, "_lo", (F.floor((F.col("_hi") - F.col("_lo"))
-                                          / F.ceil(F.col("_n") / F.lit(piece_rows))) + 1).alias("_w"))
-    tagged = df.join(F.broadcast(hot), key, "left").withColumn(
-        "_piece", F.coalesce(F.expr(f"(`{order}` - _lo) div _w"), F.lit(0).cast("long"))
-    ).drop("_lo", "_w")
+    counts = (df.groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+              .where(F.col("_n") > F.lit(piece_rows))).checkpoint()
+    most = counts.agg(F.max("_n")).first()[0]
+    if most is None:
+        return df.withColumn("_piece", F.lit(0)), None
+    pieces = -(-most // piece_rows)
+    # at most rows / piece_rows hot keys with as many bounds as the hottest has pieces
+    hot = (df.select(key, order).join(F.broadcast(counts), key, "left_semi").groupBy(key)
+           .agg(F.percentile_approx(order, [i / pieces for i in range(1, pieces)], _QUANTILE_ACCURACY)
+                .alias("_bounds"))).checkpoint()
+    piece = F.size(F.filter("_bounds", lambda bound: bound < F.col(order)))
+    tagged = (df.join(F.broadcast(hot), key, "left")
+              .withColumn("_piece", F.when(F.col("_bounds").isNull(), 0).otherwise(piece)).drop("_bounds"))
     return tagged, hot.select(key)
 
 
@@ -67,18 +71,23 @@ def with_neighbour(df: DataFrame, key: str, order: str, value: Column | str, out
                    direction: str = "prev", piece_rows: int = DEFAULT_PIECE_ROWS) -> DataFrame:
     """Add ``out``: ``value`` of the previous (or next) row of the same key by ``order``.
 
-    ``order`` must be unique within a key. NULL for the first (last) row of a key.
+    Rows with equal ``key`` and ``order`` are copies, of which one is kept. NULL for
+    the first (last) row of a key. The rows are shuffled once, and ``value`` is worked
+    out after that, so it may parse or combine columns without being moved itself.
     """
     if direction not in ("prev", "next"):
         raise ValueError("direction must be 'prev' or 'next'")
     value_col = F.col(value) if isinstance(value, str) else value
     shift = F.lag if direction == "prev" else F.lead
-    tagged, hot_keys = _pieces(df.withColumn("_v", value_col), key, order, piece_rows)
+    tagged, hot_keys = _pieces(df, key, order, piece_rows)
     w = Window.partitionBy(key, "_piece").orderBy(order)
-    tagged = (tagged.withColumn(out, shift("_v", 1).over(w))
+    tagged = (tagged.repartition(key, "_piece")
+              .withColumn("_copy", F.coalesce(F.lag(order, 1).over(w) == F.col(order), F.lit(False)))
+              .where(~F.col("_copy")).withColumn("_v", value_col)
+              .withColumn(out, shift("_v", 1).over(w))
               .withColumn("_edge", shift(F.col(order), 1).over(w).isNull()))
     if hot_keys is None:
-        return tagged.drop("_v", "_piece", "_edge")
+        return tagged.drop("_v", "_piece", "_edge", "_copy")
     ends = (tagged.join(F.broadcast(hot_keys), key, "left_semi")
             .groupBy(key, "_piece")
             .agg((F.max_by("_v", order) if direction == "prev" else F.min_by("_v", order)).alias("_end")))
@@ -86,7 +95,7 @@ def with_neighbour(df: DataFrame, key: str, order: str, value: Column | str, out
     ends = ends.select(key, "_piece", shift("_end", 1).over(wp).alias("_carry"))
     return (tagged.join(F.broadcast(ends), [key, "_piece"], "left")
             .withColumn(out, F.when(F.col("_edge"), F.col("_carry")).otherwise(F.col(out)))
-            .drop("_v", "_piece", "_edge", "_carry"))
+            .drop("_v", "_piece", "_edge", "_copy", "_carry"))
 
 
 def with_running_max_before(df: DataFrame, order: str, value: str, out: str,

@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changelake.operators.partitioning import spread_if_narrow
 from changelake.plans.data import nat_codes_path, staged_users_path, user_snapshot
 from changelake.schemas import LAKE_COLUMNS, LAKE_SCHEMA
 from changelake.sinks.files import write_json_documents, write_staging
 from changelake.sinks.tables import (
     append_table,
     create_view,
+    describe_table,
     ensure_database,
     ensure_table,
     external_table,
@@ -110,12 +113,13 @@ def read_in_order(spark: SparkSession, name: str, columns: list[str]) -> DataFra
 def partition_users_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the snapshot partitioned by country and read it back in source column order.
 
-    The insert is by name and needs no shuffle: each task writes the
-    countries it holds. An empty country reads back as NULL.
+    Rows are brought together by country first, so that a country has a file or,
+    if it is large, as many as its size asks for, whatever the number of tasks.
+    An empty country reads back as NULL.
     """
     root, table = _lake(spark, "partitioned")
     partitioned_table(spark, table, LAKE_SCHEMA, ["country"], f"{root}/users")
-    append_table(user_snapshot(spark, data_dir), table)
+    append_table(user_snapshot(spark, data_dir).hint("rebalance", "country"), table)
     return read_in_order(spark, table, LAKE_COLUMNS)
 
 
@@ -133,13 +137,22 @@ def scan_users_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_table(spark, table, ["id", "country", "gender", "nat"])
 
 
-def query_json_dir_snapshot(spark: SparkSession, data_dir: str, files: int = 4) -> DataFrame:
-    """Write the snapshot as JSON documents in several files, then query the folder with no table."""
+def query_json_dir_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the snapshot as JSON documents, a file for each task, then query the folder with no table."""
     path = f"{new_run_dir(spark, 'json_dir')}/users"
-    write_json_documents(user_snapshot(spark, data_dir).repartition(files), path)
+    write_json_documents(spread_if_narrow(user_snapshot(spark, data_dir)), path)
     return query_json_dir(spark, path, columns=LAKE_COLUMNS)
 
 
+def describe_lake_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Columns of the lake users table after one staging append: name (as in users.id), type, comment."""
+    root, table = _lake(spark, "describe")
+    ingest_staging(spark, staged_users_path(data_dir), table, f"{root}/users")
+    return describe_table(spark, table).select(
+        F.concat(F.lit("users."), F.substring_index("column", ".", -1)).alias("name"),
+        F.col("data_type").alias("type"), "comment")
+
+
 _LAKE = ", ".join(f'"{c}"' for c in LAKE_COLUMNS)
 INGEST_STAGING_SQL = f"SELECT {_LAKE} FROM staged_users"
 APPEND_STAGING_RERUN_SQL = f"{INGEST_STAGING_SQL} UNION ALL {INGEST_STAGING_SQL}"

@@ -69,7 +69,6 @@ WHERE u.country IS NULL OR trim(u.country) = '' OR lower(trim(u.country)) <> low
 
 
 
-
 def validation_failures(df: DataFrame, known_nats: DataFrame) -> DataFrame:
     """Add ``failed``: the names of the rules a row breaks, in ascending order."""
     nats = broadcast_if_small(known_nats.select(F.col("nat").alias("_known")).distinct())
@@ -94,19 +93,19 @@ def validation_failures(df: DataFrame, known_nats: DataFrame) -> DataFrame:
 def validate_user_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine users rows that break a field rule; passing rows go on unchanged.
 
-    Both outputs are written as tables; the quarantine (id, failed rules) is returned.
+    Both outputs are written as tables, the quarantine with the whole rows and the rules
+    that they break; id and rules of these are returned.
     """
     root = new_run_dir(spark, "validate")
     db = ensure_database(spark, unique_name("checks"), f"{root}/db")
     checked = validation_failures(user_snapshot(spark, data_dir), nat_codes(spark, data_dir))
     checked.write.parquet(f"{root}/checked")
     checked = spark.read.parquet(f"{root}/checked")
-    spark.sql(f"CREATE TABLE {db}.quarantine (id BIGINT, failed ARRAY<STRING>) USING parquet "
-              f"LOCATION '{root}/quarantine'")
+    ensure_table(spark, f"{db}.quarantine", checked.schema, f"{root}/quarantine")
     ensure_table(spark, f"{db}.users", user_snapshot(spark, data_dir).schema, f"{root}/users")
-    checked.where(F.size("failed") > 0).select("id", "failed").write.insertInto(f"{db}.quarantine")
+    append_table(checked.where(F.size("failed") > 0), f"{db}.quarantine")
     append_table(checked.where(F.size("failed") == 0).select(*LAKE_COLUMNS), f"{db}.users")
-    return spark.table(f"{db}.quarantine")
+    return spark.table(f"{db}.quarantine").select("id", "failed")
 
 
 def sample_users_by_country(spark: SparkSession, data_dir: str, fraction: float = 0.1,

@@ -29,8 +29,17 @@ def _col(c: Column | str) -> Column:
 
 
 def parse_body(body: Column | str) -> Column:
-    """A body as VARIANT; NULL when it is NULL or not valid JSON."""
-    return F.try_parse_json(_col(body))
+    """A body as VARIANT; NULL when it is NULL or not one valid JSON value.
+
+    The parser stops after the first value, so the body is read as the only element of an
+    array. A repeated key is valid JSON, of which the last value counts; Spark accepts that
+    only by a setting of the session, which is made here.
+    """
+    SparkSession.active().conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    array = F.try_variant_get(
+        F.try_parse_json(F.concat(F.lit("["), _col(body), F.lit("]"))), "$", "array<variant>")
+    single = F.transform(F.array(array), lambda a: F.when(F.size(a) == 1, F.get(a, F.lit(0))))
+    return F.get(single, F.lit(0))
 
 
 def results_array(body_variant: Column, field: str = "results") -> Column:

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
@@ -30,17 +32,26 @@ def read_staging(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     return spark.read.schema(schema).parquet(path)
 
 
-def query_json_dir(spark: SparkSession, path: str, schema: T.StructType | None = None,
+def query_json_dir(spark: SparkSession, path: str, schema: T.StructType | str | None = None,
                    columns: Sequence[str] | None = None) -> DataFrame:
     """``SELECT *`` over a folder of JSON documents, with no table declared.
 
     Each call lists the folder again, so files added since the previous call
     are included. Without a schema the reader infers one (columns come back
-    sorted by name, hence the optional ``columns`` order).
+    sorted by name, hence the optional ``columns`` order); columns that no document has are NULL,
+    and a folder without documents gives no rows.
     """
     reader = spark.read if schema is None else spark.read.schema(schema)
-    df = reader.json(path)
-    return df.select(*columns) if columns else df
+    try:
+        df = reader.json(path)
+    except AnalysisException as exc:
+        if exc.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        df = spark.createDataFrame([], T.StructType([]))
+    if not columns:
+        return df
+    found = set(df.columns)
+    return df.select(*(F.col(c) if c in found else F.lit(None).cast("string").alias(c) for c in columns))
 
 
 def scan_table(spark: SparkSession, name: str, columns: Sequence[str] | None = None) -> DataFrame:

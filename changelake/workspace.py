@@ -2,8 +2,9 @@
 
 Jobs that write (sinks, streams, catalog tables) put their files under the
 session's ``spark.checkpoint.dir``, which on a cluster names a folder every
-executor can reach. Only when that setting is absent (a local session, as in
-tests) is a fresh temporary folder created and registered in its place.
+executor can reach. Where it is absent, a local session, as in tests, gets a fresh
+temporary folder in its place; on a cluster that is an error, as executors could not
+reach such a folder.
 """
 
 from __future__ import annotations
@@ -15,11 +16,14 @@ from pyspark.sql import SparkSession
 
 
 def work_root(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder, set to a new temporary folder if unset."""
+    """The session's shared checkpoint folder; a local session gets a new one if it has none."""
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
+        master = spark.conf.get("spark.master", "")
+        if master != "local" and not master.startswith("local["):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors can reach")
         root = tempfile.mkdtemp(prefix="changelake-")
         spark.sparkContext.setCheckpointDir(root)
         spark.conf.set("spark.checkpoint.dir", root)

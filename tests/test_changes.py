@@ -10,6 +10,7 @@ from changelake.operators.changes import (
     distinct_events,
     failure_log,
     inserts_only,
+    keyed_changes,
     replica_rows,
     scope_changes,
 )
@@ -43,20 +44,29 @@ def test_routing_and_reasons(spark):
         (11, "people", "users", "insert", 11, None),
         (12, "people_stage", "users", "insert", 12, _payload(12)),
         (13, "people", "sessions", "insert", 13, _payload(13)),
+        (14, "people", "users", "insert", 14, '{"id": 14} x'),  # made-up damage: text after the object
+        (15, "people", "users", "insert", 15, '{"id": 15},{"id": 16}'),
+        (16, "people", "users", "insert", 16, '{"title": "no id"} {}'),
+        (17, "people", "users", "insert", 17, '{"id": 1, "id": 17}'),  # a repeated key: the last counts
         (1, "people", "users", "insert", 1, _payload(1)),
     ]
     ev = distinct_events(scope_changes(_events(spark, rows)))
     replica = {r["seq"]: r for r in replica_rows(ev).collect()}
     failures = {r["seq"]: r["reason"] for r in failure_log(ev).collect()}
-    assert sorted(replica) == [1, 2]
+    assert sorted(replica) == [1, 2, 17] and replica[17]["id"] == 17
     assert replica[2]["postcode"] == "1670"
     assert failures == {3: "op", 4: "op", 5: "op", 6: "payload", 7: "payload", 8: "key",
-                        9: "key", 10: "key", 11: "payload"}
+                        9: "key", 10: "key", 11: "payload", 14: "payload", 15: "payload", 16: "payload"}
     # every in-scope event lands in exactly one output; out-of-scope ones in neither
-    assert set(replica) | set(failures) == set(range(1, 12))
+    assert set(replica) | set(failures) == {*range(1, 12), 14, 15, 16, 17}
     assert not set(replica) & set(failures)
 
 
+def test_damaged_payloads_change_no_state(spark):
+    rows = [(1, "people", "users", "update", 1, _payload(1)), (2, "people", "users", "delete", 1, '{"id": 1} x')]
+    assert [r.seq for r in keyed_changes(_events(spark, rows)).collect()] == [1]
+
+
 def test_inserts_only_keeps_copies_and_skips_null(spark):
     rows = [(1, "people", "users", "Insert", 1, "{}"), (1, "people", "users", "Insert", 1, "{}"),
             (2, "people", "users", None, 2, "{}")]

@@ -18,6 +18,7 @@ CASES = [
     ("1990-07-01T11:00:00", None),
     ("Sun Foo 01 12:00:00 BST 1990", None),
     ("Sun Jul 01 12:00:00 CET 1990", None),
+    ("Xyz Jul 01 12:00:00 BST 1990", None),
     ("yesterday", None),
     ("", None),
     (None, None),

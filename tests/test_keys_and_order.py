@@ -64,6 +64,23 @@ def test_neighbours_match_plain_window_when_split(spark):
         assert got == expected
 
 
+def test_hot_key_far_from_its_first_row_is_cut_evenly(spark):
+    # a first row at 0, then events from 10^12 on, as after a table dump
+    from changelake.operators.ordered import _pieces
+    df = spark.createDataFrame([(7, 0), *((7, 10**12 + i) for i in range(5000)), (8, 3)], "k BIGINT, seq BIGINT")
+    sizes = [r["count"] for r in _pieces(df, "k", "seq", 100)[0].where("k = 7").groupBy("_piece").count().collect()]
+    assert len(sizes) == 51 and max(sizes) <= 150
+    got = {r.seq: r.p for r in with_neighbour(df.union(df), "k", "seq", "seq", "p", piece_rows=100).where("k = 7").collect()}
+    seqs = sorted(got)
+    assert len(seqs) == 5001 and got == dict(zip(seqs, [None, *seqs]))
+
+
+def test_history_moves_the_payload_once(spark, sf001):
+    from changelake.plans.state import user_history
+    plan = user_history(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_running_max_matches_brute_force(spark):
     df = _random_events(spark, 2000, seed=4)
     rows = sorted((r.seq, r.v) for r in df.collect())
