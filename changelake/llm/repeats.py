@@ -149,7 +149,7 @@ def _cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The text of the blocks to compare, and the spans known to be repeated."""
     for batch in batches:
         rows, doc, start, end = [], [], [], []
-        for key, text, marks in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(2)):
+        for key, text, marks in zip(batch.column(0).to_pylist(), batch.column(1), batch.column(3)):
             if not marks.is_valid:
                 continue
             data = text.as_py().encode("utf-8", "replace")
@@ -230,11 +230,10 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from done()
 
 
-def repeated_spans(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key`` and ``spans`` (start, end), in bytes, of what occurs earlier; documents without any are left out."""
-    docs = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("t"))
+def _spans(docs: DataFrame) -> DataFrame:
+    """``id`` and ``found``, spans that occur earlier, of the documents (id, t, row) that have any."""
     place = F.struct("doc", "start")
-    filed = docs.mapInArrow(_file, "gram long, block long, doc long, start long, end long, again boolean, known boolean")
+    filed = docs.select("id", "t").mapInArrow(_file, "gram long, block long, doc long, start long, end long, again boolean, known boolean")
     of_gram = Window.partitionBy("gram")
     marked = (filed.withColumn("differ", F.min("block").over(of_gram) != F.max("block").over(of_gram))
               .withColumn("again", F.max("again").over(of_gram))
@@ -244,13 +243,14 @@ def repeated_spans(df: DataFrame, key: str = "doc_id", text: str = "text") -> Da
               .where("known or differ or again"))
     marks = marked.groupBy(F.col("doc").alias("id")).agg(F.collect_list(F.struct(
         "start", "end", F.when(F.col("known"), -1).otherwise(F.col("gram")).alias("gram"), "parts")).alias("marks"))
-    cut = docs.join(marks, "id", "left").select("id", "t", "marks").mapInArrow(
+    # All columns go along, so that Spark moves the texts once for this join and the one that cuts them.
+    cut = docs.join(marks, "id", "left").mapInArrow(
         _cut, "gram long, part long, split boolean, doc long, start long, end long, data binary")
     found = (cut.repartition("gram", "part").sortWithinPartitions("gram", "part")
              .mapInArrow(_compare, "gram long, stretch long, doc long, start long, end long, known boolean"))
     first = F.first(place).over(Window.partitionBy("gram", "stretch").orderBy("doc", "start"))
     return (found.withColumn("first", first).where(F.col("known") | (place != F.col("first")))
-            .groupBy(F.col("doc").alias(key)).agg(F.collect_list(F.struct("start", "end")).alias("spans")))
+            .groupBy(F.col("doc").alias("id")).agg(F.collect_list(F.struct("start", "end")).alias("found")))
 
 
 def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", kept: str = "kept",
@@ -278,9 +278,8 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", kept:
         return pa.array(rows, pa.struct([("kept", pa.binary()), ("spans", pa.list_(span))]))
 
     names = [c for c in df.columns if c not in (kept, spans)]
-    found = repeated_spans(df, key, text).select(F.col(key).alias("id"), F.col("spans").alias("found"))
     rows = df.select(F.col(key).cast("long").alias("id"), F.col(text).alias("t"),
                      F.struct(*(F.col(f"`{c}`") for c in names if c != text)).alias("row"))
-    done = rows.join(found, "id", "left").withColumn("cut", cut_out("t", "found"))
+    done = rows.join(_spans(rows), "id", "left").withColumn("cut", cut_out("t", "found"))
     return done.select(*((F.col("t") if c == text else F.col(f"row.`{c}`")).alias(c) for c in names),
                        F.col("cut.kept").alias(kept), F.col("cut.spans").alias(spans))
