@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.functions.columns import op_name, utc_day
@@ -100,15 +100,61 @@ def automated_account_detection(spark: SparkSession, data_dir: str,
     return allrows.withColumn("is_automated", F.col("score") >= F.lit(threshold))
 
 
-_ADD_COLUMN = r"(?i)^\s*ALTER\s+TABLE\s+`?([\w$]+)`?\s+ADD\s+(?:COLUMN\s+)?`?([\w$]+)`?\s+(\w+)"
-_DROP_COLUMN = r"(?i)^\s*ALTER\s+TABLE\s+`?([\w$]+)`?\s+DROP\s+(?:COLUMN\s+)?`?([\w$]+)`?"
+_NAME = r"`?([\w$]+)`?"
+# An ALTER TABLE statement: database if given, table, and the clauses after it.
+_ALTER = rf"(?is)^\s*ALTER\s+TABLE\s+(?:IF\s+EXISTS\s+)?(?:{_NAME}\s*\.\s*)?{_NAME}\s+(.*?);?\s*$"
+# A comma between clauses: neither within parentheses nor within quotes.
+_NEXT_CLAUSE = r",(?![^()]*\))(?=(?:[^']*'[^']*')*[^']*$)"
+# What an ADD or DROP clause names if it is not about a column.
+_NO_COLUMN = r"(?!(?:PRIMARY|UNIQUE|INDEX|KEY|FULLTEXT|SPATIAL|CONSTRAINT|FOREIGN|CHECK|PARTITION)\b)"
+_CLAUSES = {
+    "add": rf"(?i)^\s*ADD\s+(?:COLUMN\s+)?(?:IF\s+NOT\s+EXISTS\s+)?{_NO_COLUMN}{_NAME}\s+(\w+)",
+    "drop": rf"(?i)^\s*DROP\s+(?:COLUMN\s+)?(?:IF\s+EXISTS\s+)?{_NO_COLUMN}{_NAME}",
+    "modify": rf"(?i)^\s*MODIFY\s+(?:COLUMN\s+)?{_NAME}\s+(\w+)",
+    "change": rf"(?i)^\s*CHANGE\s+(?:COLUMN\s+)?{_NAME}\s+{_NAME}\s+(\w+)",
+    "rename": rf"(?i)^\s*RENAME\s+COLUMN\s+{_NAME}\s+TO\s+{_NAME}",
+}
+
+
+def ddl_columns(statements: DataFrame) -> DataFrame:
+    """Columns that ``ALTER TABLE`` statements (db, seq, stmt) add, drop or retype.
+
+    Gives db, tbl, column, seq, ``action`` (add, drop or type) and ``ddl_type``. A column under
+    a new name counts as the old one dropped and the new one added. Clauses about keys,
+    indexes and constraints name no column.
+    """
+    clause = F.col("clause")
+
+    def part(kind: str, group: int) -> Column:
+        return F.regexp_extract(clause, _CLAUSES[kind], group)
+
+    def found(action: str, column: Column, kind: Column | None = None) -> Column:
+        return F.struct(F.lit(action).alias("action"), column.alias("column"),
+                        (F.lit(None).cast("string") if kind is None else F.lower(kind)).alias("ddl_type"))
+
+    clauses = statements.where(F.col("stmt").rlike(_ALTER)).select(
+        F.coalesce(F.nullif(F.regexp_extract("stmt", _ALTER, 1), F.lit("")), "db").alias("db"),
+        F.regexp_extract("stmt", _ALTER, 2).alias("tbl"), "seq",
+        F.explode(F.split(F.regexp_extract("stmt", _ALTER, 3), _NEXT_CLAUSE)).alias("clause"))
+    renamed = part("change", 1) != part("change", 2)
+    columns = (
+        F.when(clause.rlike(_CLAUSES["add"]), F.array(found("add", part("add", 1), part("add", 2))))
+        .when(clause.rlike(_CLAUSES["drop"]), F.array(found("drop", part("drop", 1))))
+        .when(clause.rlike(_CLAUSES["modify"]), F.array(found("type", part("modify", 1), part("modify", 2))))
+        .when(clause.rlike(_CLAUSES["change"]) & renamed, F.array(
+            found("drop", part("change", 1)), found("add", part("change", 2), part("change", 3))))
+        .when(clause.rlike(_CLAUSES["change"]), F.array(found("type", part("change", 2), part("change", 3))))
+        .when(clause.rlike(_CLAUSES["rename"]), F.array(
+            found("drop", part("rename", 1)), found("add", part("rename", 2)))))
+    return clauses.select("db", "tbl", "seq", F.explode(columns).alias("c")).select("db", "tbl", "seq", "c.*")
 
 
 def schema_drift_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns of each table as the log reveals them, and how the replica should adapt.
 
-    Sources of evidence: ``ALTER TABLE ... ADD/DROP COLUMN`` statements in ddl
-    events, and the keys of JSON-object payloads of insert and update events.
+    Sources of evidence: ``ALTER TABLE`` statements in ddl events (see
+    ``ddl_columns``), and the keys of JSON-object payloads of insert and update
+    events; only the key names are shuffled, not the payloads.
     One row per (db, tbl, column): when it was first and last seen, in how many
     payloads, the ddl that added or dropped it, and ``status``. For the
     replicated table (people.users): ``known`` (in its schema and seen),
@@ -117,22 +163,16 @@ def schema_drift_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     ``dropped``). ``in_replica`` says whether the replica should carry the
     column; ``adapt_replica_columns`` applies that to a replica table.
     """
-    ev = distinct_events(change_events(spark, data_dir), ["seq", "db", "tbl", "op", "payload", "stmt"])
-    ev = ev.withColumn("op", op_name("op"))
-    ddl = ev.where(F.col("op") == "ddl")
-    adds = ddl.where(F.col("stmt").rlike(_ADD_COLUMN)).select(
-        "db", F.regexp_extract("stmt", _ADD_COLUMN, 1).alias("tbl"),
-        F.regexp_extract("stmt", _ADD_COLUMN, 2).alias("column"),
-        F.lower(F.regexp_extract("stmt", _ADD_COLUMN, 3)).alias("ddl_type"), "seq", "stmt")
-    drops = ddl.where(F.col("stmt").rlike(_DROP_COLUMN)).select(
-        "db", F.regexp_extract("stmt", _DROP_COLUMN, 1).alias("tbl"),
-        F.regexp_extract("stmt", _DROP_COLUMN, 2).alias("column"), "seq")
-    ddl_cols = (adds.groupBy("db", "tbl", "column").agg(
-        F.min("seq").alias("added_seq"), F.min_by("ddl_type", "seq").alias("ddl_type"))
-        .join(drops.groupBy("db", "tbl", "column").agg(F.max("seq").alias("dropped_seq")),
-              ["db", "tbl", "column"], "full_outer"))
-    keyed = ev.where(F.col("op").isin("insert", "update")).select(
-        "db", "tbl", "seq", F.explode(F.json_object_keys("payload")).alias("column"))
+    ev = change_events(spark, data_dir).withColumn("op", op_name("op"))
+    ddl = ddl_columns(distinct_events(ev.where(F.col("op") == "ddl"), ["seq", "db", "stmt"]))
+    ddl_cols = ddl.groupBy("db", "tbl", "column").agg(
+        F.min(F.when(F.col("action") == "add", F.col("seq"))).alias("added_seq"),
+        F.max(F.when(F.col("action") == "drop", F.col("seq"))).alias("dropped_seq"),
+        F.max(F.when(F.col("action") == "add", F.col("seq"))).alias("last_added_seq"),
+        F.max_by("ddl_type", F.when(F.col("ddl_type").isNotNull(), F.col("seq"))).alias("ddl_type"))
+    names = ev.where(F.col("op").isin("insert", "update")).withColumn("names", F.json_object_keys("payload"))
+    keyed = distinct_events(names, ["seq", "db", "tbl", "names"]).select(
+        "db", "tbl", "seq", F.explode("names").alias("column"))
     seen = keyed.groupBy("db", "tbl", "column").agg(
         F.count(F.lit(1)).alias("n_payloads"), F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"))
@@ -142,7 +182,7 @@ def schema_drift_watch(spark: SparkSession, data_dir: str) -> DataFrame:
          .join(users_cols, ["db", "tbl", "column"], "full_outer"))
     in_schema = F.coalesce(F.col("in_schema"), F.lit(False))
     dropped = F.col("dropped_seq").isNotNull() & (
-        F.col("added_seq").isNull() | (F.col("dropped_seq") > F.col("added_seq")))
+        F.col("last_added_seq").isNull() | (F.col("dropped_seq") > F.col("last_added_seq")))
     tracked = (F.col("db") == USERS_DB) & (F.col("tbl") == USERS_TABLE)
     status = (F.when(dropped, F.lit("dropped"))
               .when(~tracked, F.lit("observed"))

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from changelake.operators.flatten import absent_structs, flatten_records
 from changelake.operators.keys import assign_ids, highest_id, key_violations
 from changelake.operators.loads import LoadResult, load_users
-from changelake.operators.partitioning import spread_if_narrow
 from changelake.plans.data import api_responses, staged_users_path, user_docs, user_snapshot
 from changelake.schemas import LAKE_COLUMNS, LAKE_SCHEMA, USER_COLUMNS
 from changelake.sinks.tables import append_table, ensure_database, ensure_table, insert_columns, rows_written
@@ -88,19 +87,19 @@ def load_from_api(spark: SparkSession, responses: DataFrame, table: str, work_di
     with the reason. Accepted documents get ids in (response_id, position)
     order and are appended after the key check.
     """
-    ok = spread_if_narrow(responses.where(F.col("http_status") == 200))
+    ok = responses.where(F.col("http_status") == 200)
     v = docs.parse_body("body")
     arr = F.coalesce(docs.top_level_array(v), docs.results_array(v))
-    # Each body is parsed once: its documents are written out with the flags
-    # the refusal needs, and every later step reads that copy.
+    # Each body is parsed once: its documents are written out with the flags and
+    # missing paths the refusal needs, and every later step reads that copy.
     (ok.select("response_id", F.col("body").isNull().alias("_null"), v.isNull().alias("_bad"),
                F.posexplode_outer(arr).alias("position", "doc"))
+     .withColumn("_missing", F.when(F.col("doc").isNotNull(), docs.missing_paths(F.col("doc"))))
      .write.mode("errorifexists").parquet(f"{work_dir}/documents"))
     exploded = spark.read.parquet(f"{work_dir}/documents")
-    missing = F.when(F.col("doc").isNotNull(), docs.missing_paths(F.col("doc")))
     refused = (exploded.groupBy("response_id").agg(
         F.max("_null").alias("_null"), F.max("_bad").alias("_bad"),
-        F.array_sort(F.array_distinct(F.flatten(F.collect_list(missing)))).alias("_missing"))
+        F.array_sort(F.array_distinct(F.flatten(F.collect_list("_missing")))).alias("_missing"))
         .select("response_id",
                 F.when(F.col("_null"), F.lit("null body")).when(F.col("_bad"), F.lit("malformed json"))
                 .when(F.size("_missing") > 0, F.concat(F.lit("missing "), F.array_join("_missing", ", ")))
@@ -113,7 +112,10 @@ def load_from_api(spark: SparkSession, responses: DataFrame, table: str, work_di
 
 
 def load_users_from_api(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load API users into a users table seeded with the snapshot; the rows appended."""
+    """Load API users into a users table seeded with the snapshot; the rows appended.
+
+    Refused responses and the number of rows stay in tables beside the users table.
+    """
     root = new_run_dir(spark, "api_load")
     table = _users_table(spark, root, user_snapshot(spark, data_dir))
     result = load_from_api(spark, api_responses(spark, data_dir), table, f"{root}/work")
@@ -130,7 +132,10 @@ def load_from_docs(spark: SparkSession, documents: DataFrame, table: str, work_d
 
 
 def load_users_from_docs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load landed documents into a users table seeded with the snapshot; the rows appended."""
+    """Load landed documents into a users table seeded with the snapshot; the rows appended.
+
+    Refused documents and the number of rows stay in tables beside the users table.
+    """
     root = new_run_dir(spark, "docs_load")
     table = _users_table(spark, root, user_snapshot(spark, data_dir))
     result = load_from_docs(spark, user_docs(spark, data_dir), table, f"{root}/work")

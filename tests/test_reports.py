@@ -8,6 +8,7 @@ import random
 from collections import defaultdict
 
 import duckdb
+import pytest
 from pyspark.sql import functions as F
 
 from changelake.operators.graph import connected_components
@@ -131,6 +132,28 @@ def test_behaviour_reports_run(spark, sf001):
     assert {"known", "added", "observed"} <= statuses
 
 
+@pytest.mark.parametrize("stmt, want", [
+    ("ALTER TABLE users ADD COLUMN age INT", [("people", "users", "age", "add", "int")]),
+    ("alter table `people`.`users` add `index` varchar(9) default 'a,b', add height decimal(5,2);",
+     [("people", "users", "height", "add", "decimal"), ("people", "users", "index", "add", "varchar")]),
+    ("ALTER TABLE users ADD PRIMARY KEY (id), ADD INDEX ix_email (email, id), ADD CONSTRAINT c CHECK (id > 0)", []),
+    ("ALTER TABLE other.t DROP COLUMN a, DROP b, DROP INDEX ix, DROP PRIMARY KEY",
+     [("other", "t", "a", "drop", None), ("other", "t", "b", "drop", None)]),
+    ("ALTER TABLE users CHANGE phone tel TEXT, CHANGE city city VARCHAR(80), MODIFY COLUMN nat CHAR(2)",
+     [("people", "users", "city", "type", "varchar"), ("people", "users", "nat", "type", "char"),
+      ("people", "users", "phone", "drop", None), ("people", "users", "tel", "add", "text")]),
+    ("ALTER TABLE users RENAME COLUMN cell TO mobile",
+     [("people", "users", "cell", "drop", None), ("people", "users", "mobile", "add", None)]),
+    ("ALTER TABLE users RENAME TO people", []),
+    ("CREATE TABLE t (a INT)", []),
+])
+def test_columns_of_statements(spark, stmt, want):
+    from changelake.plans.behaviour import ddl_columns
+    df = spark.createDataFrame([("people", 1, stmt)], "db STRING, seq BIGINT, stmt STRING")
+    got = ddl_columns(df).select("db", "tbl", "column", "action", "ddl_type").collect()
+    assert sorted(map(tuple, got), key=str) == sorted(want, key=str)
+
+
 def test_replica_adapts_to_drift(spark, sf001):
     import tempfile
     from changelake.schemas import REPLICA_SCHEMA
