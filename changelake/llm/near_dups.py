@@ -198,7 +198,9 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     equal = ["n", "low", "high"]
     sets = sketched.where("n > 0").groupBy(*equal).agg(F.min("k").alias("node"), F.min_by("bands", "k").alias("bands"))
     banded = sets.select("node", F.posexplode("bands").alias("band", "value"))
-    first = banded.groupBy("band", "value").agg(F.min("node").alias("b"), F.count("*").alias("c")).where("c > 1")
+    # Stored, so that Spark can split the rows of a band value or set that very many documents share.
+    first = (banded.groupBy("band", "value").agg(F.min("node").alias("b"), F.count("*").alias("c"))
+             .where("c > 1").checkpoint())
     near = components(banded.join(first, ["band", "value"]).select(F.col("node").alias("a"), "b"))
 
     grouped = near.union(near.select("component", "component").distinct()).join(sets.select("node", "n"), "node")
@@ -212,7 +214,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
              .select("component", F.least("own", "other").alias("x"), F.greatest("own", "other").alias("y"), "node", "f.*")
              .repartition(*tile).sortWithinPartitions(*tile).mapInArrow(_search, "a long, b long"))
     reached = components(links)
-    return (sketched.join(sets.select(*equal, "node"), equal, "left").join(reached, "node", "left")
+    return (sketched.join(sets.select(*equal, "node").checkpoint(), equal, "left").join(reached, "node", "left")
             .select(F.col("k").alias(key), F.col("n").alias("n_shingles"),
                     F.coalesce("component", "node", "k").alias("component_id"))
             .withColumn("kept", F.col(key) == F.col("component_id")))
