@@ -7,6 +7,8 @@ columns, so Catalyst pushes them into the Parquet scan.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -128,8 +130,8 @@ def failure_log(changes: DataFrame) -> DataFrame:
     ).select(*FAILURE_COLUMNS)
 
 
-def keyed_changes(changes: DataFrame) -> DataFrame:
-    """Decodable insert, update and delete events: ``id``, ``seq``, ``op`` and the raw ``payload``.
+def keyed_changes(changes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Decodable insert, update and delete events: ``id``, ``seq``, ``op``, the raw ``payload``, then ``keep``.
 
     Only the payload's ``id`` is parsed here; the rest of the payload stays text
     until it is needed (for the surviving image of each id, say). Copies of an
@@ -137,4 +139,4 @@ def keyed_changes(changes: DataFrame) -> DataFrame:
     """
     ops = changes.withColumn("op", op_name("op")).where(F.col("op").isin(*APPLIED_OPS))
     key = _only_object("payload", T.StructType([T.StructField("id", T.LongType())])).getField("id")
-    return ops.select(key.alias("id"), "seq", "op", "payload").where(F.col("id").isNotNull())
+    return ops.select(key.alias("id"), "seq", "op", "payload", *keep).where(F.col("id").isNotNull())

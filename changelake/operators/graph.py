@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from changelake.operators.ordered import DEFAULT_PIECE_ROWS, join_unique
+from changelake.operators.ordered import DEFAULT_PIECE_ROWS, hot_keys, join_split, join_unique
 from changelake.workspace import work_root
 
 
@@ -29,12 +29,14 @@ def connected_components(edges: DataFrame, node: str = "doc_id", key: str = "key
     """
     work_root(edges.sparkSession)  # checkpoints go to the session's shared folder
     e = edges.select(F.col(node).alias("n"), F.col(key).alias("k")).distinct().checkpoint()
+    hot = hot_keys(e, "k", hot_rows)  # the edges stay the same, so their hot keys do too
+    hot = None if hot is None else hot.checkpoint()
     labels = e.select("n").distinct().withColumn("c", F.col("n"))
     rounds = 0
     while True:
         rounds += 1
         key_min = e.join(labels, "n").groupBy("k").agg(F.min("c").alias("kc"))
-        spread = join_unique(e, key_min, "k", hot_rows=hot_rows).groupBy("n").agg(
+        spread = join_split(e, key_min, "k", hot).groupBy("n").agg(
             F.min("kc").alias("c2"))
         stepped = (labels.join(spread, "n", "left")
                    .select("n", F.least("c", F.coalesce("c2", "c")).alias("c")))

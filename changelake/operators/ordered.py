@@ -137,7 +137,12 @@ def join_unique(big: DataFrame, small: DataFrame, key: str, how: str = "inner",
     map-side against the matching rows of ``small`` (one per hot key, a bounded
     broadcast); every other row takes the ordinary shuffle join.
     """
-    hot = hot_keys(big, key, hot_rows)
+    return join_split(big, small, key, hot_keys(big, key, hot_rows), how)
+
+
+def join_split(big: DataFrame, small: DataFrame, key: str, hot: DataFrame | None,
+               how: str = "inner") -> DataFrame:
+    """``join_unique`` for hot keys that are known already (from ``hot_keys``)."""
     if hot is None:
         return big.join(small, key, how)
     hot = F.broadcast(hot)

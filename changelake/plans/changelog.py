@@ -19,6 +19,7 @@ from changelake.operators.ordered import with_running_max_before
 from changelake.operators.partitioning import broadcast_if_small
 from changelake.plans.data import change_events
 from changelake.schemas import EVENT_COLUMNS
+from changelake.workspace import work_root
 
 # In-scope events (db people, table users), one row per seq, with op normalised
 # and the payload's integer id when the payload is a JSON object that has one.
@@ -174,9 +175,15 @@ def approx_heavy_rows(spark: SparkSession, data_dir: str, share: float = 0.01) -
             .select("db", "tbl", "row_id", F.col("n_events").cast("double").alias("n_events_est")))
 
 
+def _stored(events: DataFrame) -> DataFrame:
+    """Narrow events that several jobs read, written once to the shared folder."""
+    work_root(events.sparkSession)
+    return events.checkpoint()
+
+
 def late_events(spark: SparkSession, data_dir: str, lag_seconds: int = 300) -> DataFrame:
     """Events whose ts lags more than ``lag_seconds`` behind the latest ts logged before them."""
-    ev = distinct_events(change_events(spark, data_dir), ["seq", "ts"])
+    ev = _stored(distinct_events(change_events(spark, data_dir), ["seq", "ts"]))
     scanned = with_running_max_before(ev, "seq", "ts", "max_prior_ts")
     lag = F.unix_micros("max_prior_ts") - F.unix_micros("ts")
     return (scanned.where(lag > F.lit(lag_seconds * 1_000_000))
@@ -295,7 +302,7 @@ def server_failover_timeline(spark: SparkSession, data_dir: str) -> DataFrame:
     first seq of a server that took over later (a sign of split-brain writes
     or late flushes after a failover).
     """
-    ev = distinct_events(change_events(spark, data_dir), ["seq", "ts", "db", "server_id"])
+    ev = _stored(distinct_events(change_events(spark, data_dir), ["seq", "ts", "db", "server_id"]))
     spans = ev.groupBy("db", "server_id").agg(
         F.count(F.lit(1)).alias("n_events"), F.min("seq").alias("first_seq"),
         F.max("seq").alias("last_seq"), F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))

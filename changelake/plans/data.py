@@ -14,6 +14,7 @@ API_RESPONSES = "api_responses"
 USER_DOCS = "user_docs"
 STAGED_USERS = "staged_users"
 NAT_CODES = "nat_codes"
+EVENT_ARRIVALS = "event_arrivals"
 
 
 def change_events(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,6 +41,16 @@ def user_docs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, USER_DOCS)
 
 
+def staged_users(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Staged rows with their batch and staging time."""
+    return read_table(spark, data_dir, STAGED_USERS)
+
+
+def event_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When, and in which commit, each logged event arrived."""
+    return read_table(spark, data_dir, EVENT_ARRIVALS)
+
+
 def staged_users_path(data_dir: str) -> str:
     return table_path(data_dir, STAGED_USERS)
 

@@ -125,11 +125,18 @@ def start_replica(events: DataFrame, path: str, checkpoint: str, trigger: str =
 
 
 def start_failure_log(events: DataFrame, path: str, checkpoint: str, trigger: str = "availableNow",
-                      fmt: str = "json", redelivery_horizon: str | None = None) -> StreamingQuery:
-    """Write every in-scope event that is not replicated, with code and reason, exactly once."""
+                      fmt: str = "json", redelivery_horizon: str | None = None,
+                      payloads: bool = True) -> StreamingQuery:
+    """Write every in-scope event that is not replicated, with code and reason, exactly once.
+
+    Without ``payloads`` that column is NULL.
+    """
     scoped = scope_changes(events).select("seq", "ts", "db", "tbl", "op", "payload")
     unique = distinct_events(scoped, redelivery_horizon=redelivery_horizon)
-    writer = (failure_log(unique).writeStream.format(fmt)
+    failures = failure_log(unique)
+    if not payloads:
+        failures = failures.withColumn("payload", F.lit(None).cast("string"))
+    writer = (failures.writeStream.format(fmt)
               .option("path", path).option("checkpointLocation", checkpoint)
               .option("ignoreNullFields", "false").outputMode("append"))
     return _started(_triggered(writer, trigger).start)
@@ -139,7 +146,8 @@ def replicate(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: st
               trigger: str = "availableNow", fmt: str = "parquet", file_glob: str | None = None,
               max_files_per_trigger: int | None = None, failure_format: str = "parquet",
               redelivery_horizon: str | None = None,
-              field_rules: Mapping[str, str | Column] | None = None) -> tuple[StreamingQuery, StreamingQuery]:
+              field_rules: Mapping[str, str | Column] | None = None,
+              failure_payloads: bool = True) -> tuple[StreamingQuery, StreamingQuery]:
     """Run insert replication: the replica under ``out_dir/replica`` and the failure log
     beside it under ``out_dir/failures``, each a query with its own checkpoint.
 
@@ -147,15 +155,15 @@ def replicate(spark: SparkSession, source: str, out_dir: str, checkpoint_dir: st
     there and stop; with a processing-time trigger such as ``"10 seconds"``
     they keep running until stopped. ``redelivery_horizon`` bounds the
     de-duplication state (see ``distinct_events``); by default it is exact.
-    ``field_rules`` mask or change replica fields in flight (the failure log
-    keeps events as stored, for diagnosis).
+    ``field_rules`` mask or change replica fields in flight. The failure log
+    keeps events as stored, for diagnosis, unless ``failure_payloads`` is False.
     """
     def events() -> DataFrame:
         return change_stream(spark, source, fmt, file_glob, max_files_per_trigger)
     replica = start_replica(events(), f"{out_dir}/replica", f"{checkpoint_dir}/replica", trigger,
                             redelivery_horizon=redelivery_horizon, field_rules=field_rules)
     failures = start_failure_log(events(), f"{out_dir}/failures", f"{checkpoint_dir}/failures",
-                                 trigger, failure_format, redelivery_horizon)
+                                 trigger, failure_format, redelivery_horizon, failure_payloads)
     return replica, failures
 
 

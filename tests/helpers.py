@@ -10,7 +10,8 @@ from collections import Counter
 
 import duckdb
 
-TABLES = ["change_events", "user_snapshot", "api_responses", "user_docs", "staged_users", "nat_codes"]
+TABLES = ["change_events", "user_snapshot", "api_responses", "user_docs", "staged_users", "nat_codes",
+          "event_arrivals"]
 
 
 def _norm(v):
