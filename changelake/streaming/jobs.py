@@ -204,6 +204,19 @@ def replicate_to_table(spark: SparkSession, source: str, table: str, location: s
     return _started(lambda: _triggered(writer, trigger).toTable(table))
 
 
+def append_new_staging(spark: SparkSession, staging: str, table: str, location: str, checkpoint: str,
+                       trigger: str = "availableNow", schema: T.StructType = LAKE_SCHEMA) -> StreamingQuery:
+    """Append staging files that were not loaded before to catalog table ``table`` (created if absent).
+
+    The checkpoint remembers the files, which stay where they are; rows are appended as they are,
+    with columns matched by name.
+    """
+    ensure_table(spark, table, schema, location)
+    rows = spark.readStream.schema(schema).parquet(staging)
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
+    return _triggered(writer, trigger).toTable(table)
+
+
 def dedupe_events(spark: SparkSession, source: str, path: str, checkpoint: str,
                   trigger: str = "availableNow", fmt: str = "parquet",
                   file_glob: str | None = None) -> StreamingQuery:
