@@ -31,9 +31,10 @@ _LEFT_OUT_NAMES = set(
     "cookie-banner cookie-notice footer gdpr login masthead menu modal nav navbar navigation "
     "newsletter notice popup promo promoted related related-posts search share sharing sidebar "
     "site-footer site-header social sponsor sponsored subscribe toolbar widget".split())
-# First parts of such names, as in "ad-slot" or "comments-area".
-_LEFT_OUT_STARTS = set("ad ads advert comment comments cookie newsletter promo related share sidebar "
-                       "social sponsor".split())
+# Parts of such names, as in "ad-slot" or "post-comments", but not in "with-sidebar".
+_LEFT_OUT_PARTS = set("ad ads advert comment comments cookie newsletter promo related share sidebar "
+                      "social sponsor".split())
+_LAYOUT = {"has", "with", "no", "without"}
 _CONTAINERS = {"article", "main"}
 _BLOCKS = _CONTAINERS | set(
     "address blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
@@ -79,15 +80,17 @@ class _Page(HTMLParser):
     def _left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         if tag in _LEFT_OUT or tag == "header" and not self._inside:
             return True
-        if tag in _CONTAINERS and not self._inside or tag in ("html", "body"):
+        if tag in ("html", "body", "main"):
             return False
         for name, value in attrs:
             if name == "hidden" or name == "aria-hidden" and value == "true":
                 return True
             if name in ("class", "id", "role") and value:
                 names = value.lower().replace("_", "-").split()
-                if not (_LEFT_OUT_NAMES.isdisjoint(names)
-                        and _LEFT_OUT_STARTS.isdisjoint(n.partition("-")[0] for n in names)):
+                parts = {p for n in names for p in n.split("-") if n.partition("-")[0] not in _LAYOUT}
+                if tag == "article" and not self._inside:
+                    return "comment" in parts or "comments" in parts
+                if not (_LEFT_OUT_NAMES.isdisjoint(names) and _LEFT_OUT_PARTS.isdisjoint(parts)):
                     return True
             elif name == "style" and value and re.search(r"display\s*:\s*none", value):
                 return True
@@ -103,6 +106,9 @@ class _Page(HTMLParser):
         self._tag(tag)
         if tag in _EMPTY:
             return
+        if tag == "main" and self._dropped:  # what holds it is named for the layout, not for its text
+            self._open = [(t, d and t in _LEFT_OUT) for t, d in self._open]
+            self._dropped = sum(d for _, d in self._open)
         dropped = self._left_out(tag, attrs)
         self._open.append((tag, dropped))
         self._count[tag] = self._count.get(tag, 0) + 1

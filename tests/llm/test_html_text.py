@@ -19,6 +19,13 @@ def test_labelled_page():
     assert html_text.main_text(PAGE % f"<article>{BODY}</article>") == WANT
 
 
+def test_names_of_layouts():
+    inside = '<div class="with-sidebar"><p>Some text</p><div class="post-comments"><p>Nice!</p></div></div>'
+    assert html_text.main_text(inside) == "Some text"
+    held = '<div class="sidebar-left"><ul><li>x</ul><main><p>The text here</p></main></div><article class="comment">No</article>'
+    assert html_text.main_text(held) == "The text here"
+
+
 def test_unlabelled_page():
     text = "<div><a href=1>Menu</a> <a href=2>Other</a></div>%s<p>The article goes on for some words.</p>"
     want = "One &<two>\n\nSome bold text éé here\n\nleft open"
