@@ -23,12 +23,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+from changelake.llm.batches import bound_batches
+
 # White space as Unicode defines it. Pieces never cross it.
 _CHUNK = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
 # Pieces of lower-case printable ASCII, as the tokenizer's own pattern splits them.
 _ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
-# Chunks and token pairs that a worker remembers: so many, and no chunk longer than this.
-_REMEMBERED, _REMEMBERED_LENGTH = 1_000_000, 48
+# Chunks, pieces and token pairs that a worker remembers: so many of each, and none longer than this.
+_REMEMBERED, _REMEMBERED_LENGTH = 400_000, 48
 _END = "\n"  # stands for the end-of-word mark; the byte alphabet does not hold it
 
 
@@ -61,7 +63,8 @@ class Codec:
                     self._left[token], self._right[token], self._rank[token]):
                 self._endings.add_word(whole, (token, len(whole) - 1))
         self._endings.make_automaton()
-        self._known: dict[str, bytes] = {}
+        self._known: dict[str, bytes] = {}  # by chunk, as it stands in the text
+        self._known_pieces: dict[str, bytes] = {}  # in lower case and without punctuation
         self._tested: dict[tuple[int, int], bool] = {}
 
     def _stays_open(self, a: int, b: int, until: float = float("inf")) -> bool:
@@ -87,8 +90,21 @@ class Codec:
         fits = self._tested[a, b] = self._stays_open(a, b)
         return fits
 
-    def _piece(self, piece: str) -> list[int]:
-        """Ids of one piece, written in the byte alphabet."""
+    def _piece(self, piece: str) -> bytes:
+        """Packed ids of one piece, written in the byte alphabet."""
+        packed = self._known_pieces.get(piece)
+        if packed is None:
+            packed = self._remember(self._known_pieces, piece, self._encoded(piece))
+        return packed
+
+    def _remember(self, known: dict[str, bytes], text: str, packed: bytes) -> bytes:
+        if len(text) <= _REMEMBERED_LENGTH:
+            if len(known) >= _REMEMBERED:
+                known.clear()
+            known[text] = packed
+        return packed
+
+    def _encoded(self, piece: str) -> bytes:
         n = len(piece)
         # By length of the prefix; the whole piece, with its word-end mark, stands at n + 1.
         last, start = [-1] * (n + 2), [0] * (n + 2)
@@ -109,7 +125,7 @@ class Codec:
         while at:
             ids.append(last[at])
             at = start[at]
-        return ids[::-1]
+        return struct.pack(f"<{len(ids)}I", *ids[::-1])
 
     def _pieces(self, part: str) -> list[str]:
         """Pieces, in the byte alphabet, of a part without white space or special tokens."""
@@ -119,19 +135,13 @@ class Codec:
 
     def _chunk(self, chunk: str) -> bytes:
         """Packed ids of a stretch of text without white space."""
-        ids: list[int] = []
+        packed = []
         for part in self._special_split.split(chunk) if self._hint in chunk else (chunk,):
             if part in self._special:
-                ids.append(self._special[part])
+                packed.append(struct.pack("<I", self._special[part]))
             elif part:
-                for piece in self._pieces(part):
-                    ids += self._piece(piece)
-        packed = struct.pack(f"<{len(ids)}I", *ids)
-        if len(chunk) <= _REMEMBERED_LENGTH:
-            if len(self._known) >= _REMEMBERED:
-                self._known.clear()
-            self._known[chunk] = packed
-        return packed
+                packed += map(self._piece, self._pieces(part))
+        return self._remember(self._known, chunk, b"".join(packed))
 
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text`` (null: empty) as little-endian unsigned 32-bit integers."""
@@ -157,6 +167,7 @@ def tokenizer_definition(path: str | None = None) -> str:
 
 def encoder(spark: SparkSession, definition: str):
     """A column function from text to packed token ids; null text gives no ids."""
+    bound_batches(spark)
     shared = spark.sparkContext.broadcast(definition)  # one vocabulary file, of fixed size
 
     @F.arrow_udf("binary")

@@ -22,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changelake.llm.batches import bound_batches
 from changelake.llm.components import components
 from changelake.operators.partitioning import broadcast_if_small
 from changelake.workspace import work_root
@@ -175,6 +176,7 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
     Keys are integers; rows that share a key count as one document. An empty table gives no rows.
     """
     work_root(df.sparkSession)
+    bound_batches(df.sparkSession)
 
     @F.arrow_udf("struct<n: bigint, low: bigint, high: bigint, bands: array<bigint>>")
     def sketch(texts: pa.Array) -> pa.Array:
@@ -189,9 +191,12 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text") -> D
 
     @F.arrow_udf("struct<hashes: binary, registers: binary>")
     def full(texts: pa.Array) -> pa.Array:
-        sets = [shingles(t.as_py()) for t in texts]
-        return pa.StructArray.from_arrays([pa.array([s.tobytes() for s in sets], pa.binary()),
-                                           pa.array([registers(s).tobytes() for s in sets], pa.binary())],
+        hashes, sketches = [], []
+        for t in texts:
+            found = shingles(t.as_py())
+            hashes.append(found.tobytes())
+            sketches.append(registers(found).tobytes())
+        return pa.StructArray.from_arrays([pa.array(hashes, pa.binary()), pa.array(sketches, pa.binary())],
                                           ["hashes", "registers"])
 
     sketched = df.select(F.col(key).alias("k"), sketch(text).alias("s")).select("k", "s.*").checkpoint()

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from changelake.llm.batches import bound_batches
 from changelake.workspace import work_root
 
 ORDER = 4
@@ -127,6 +128,7 @@ def _surprise(counts: DataFrame) -> np.ndarray:
 
 
 def _scored(df: DataFrame, surprise: np.ndarray, mean: float, text: str, score: str) -> DataFrame:
+    bound_batches(df.sparkSession)
     table = df.sparkSession.sparkContext.broadcast(surprise)  # of fixed size
 
     @F.arrow_udf("double")
@@ -148,6 +150,7 @@ def fit(trusted: DataFrame, text: str = "text", lang: str = "lang") -> QualityMo
     none is judged by itself. Without trusted text every document passes.
     """
     work_root(trusted.sparkSession)
+    bound_batches(trusted.sparkSession)
     docs = trusted.where(F.trim(text) != "").select(
         text, F.col(lang).alias("l"), F.pmod(F.xxhash64(text), F.lit(2)).alias("half"))
     counts = _count_runs(docs, text).checkpoint()

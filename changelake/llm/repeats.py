@@ -26,9 +26,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from changelake.llm.batches import bound_batches
+
 LENGTH, GRAM = 100, 16
-# Blocks with one gram that a single task compares, and bytes of text that it sorts at a time.
-GROUP_BLOCKS, SORTED_BYTES = 100_000, 8 << 20
+# Blocks with one gram that a single task compares, and bytes of text that it sorts at a time;
+# sorting takes some forty times as much memory.
+GROUP_BLOCKS, SORTED_BYTES = 100_000, 1 << 20
 
 _rng = np.random.default_rng(9)
 _BYTES = _rng.integers(1, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -261,6 +264,8 @@ def remove_repeats(df: DataFrame, key: str = "doc_id", text: str = "text", kept:
     Keys are integers; rows without one keep their text whole, and rows that repeat a key and
     its text count as one. Columns of ``df`` that are named like the new ones are replaced.
     """
+    bound_batches(df.sparkSession)
+
     @F.arrow_udf("struct<kept: binary, spans: array<struct<start: bigint, end: bigint>>>")
     def cut_out(texts: pa.Array, found: pa.Array) -> pa.Array:
         rows = []
