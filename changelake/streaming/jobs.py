@@ -29,7 +29,7 @@ from changelake.operators.changes import (
     replica_rows,
     scope_changes,
 )
-from changelake.operators.state import STATE_COLUMNS, apply_changes, snapshot_state
+from changelake.operators.state import apply_changes, snapshot_state
 from changelake.operators.transforms import transform_fields
 from changelake.schemas import LAKE_SCHEMA, REPLICA_SCHEMA, USERS_DB, USERS_TABLE
 from changelake.sinks.tables import ensure_table
