@@ -30,7 +30,7 @@ _CHUNK = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205
 # Pieces of lower-case printable ASCII, as the tokenizer's own pattern splits them.
 _ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
 # Chunks, pieces and token pairs that a worker remembers: so many of each, and none longer than this.
-_REMEMBERED, _REMEMBERED_LENGTH = 400_000, 48
+_REMEMBERED, _REMEMBERED_LENGTH = 250_000, 48
 _END = "\n"  # stands for the end-of-word mark; the byte alphabet does not hold it
 
 
