@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.llm import bpe, html_text, mixing, near_dups, nearest, quality, repeats, sharding, topk
+from changelake.llm import bpe, html_text, mixing, near_dups, nearest, quality, repeats, sharding, topk, toxicity
 from changelake.operators.partitioning import broadcast_if_small
 
 # Training reads this many shards in parallel.
@@ -73,10 +73,22 @@ def quality_model(spark: SparkSession, data_dir: str) -> quality.QualityModel:
     return quality.fit(docs.join(broadcast_if_small(labels, MAX_BROADCAST_IDS), "doc_id", "left_semi"))
 
 
+def toxic_words(spark: SparkSession, data_dir: str) -> toxicity.ToxicWords:
+    """Evidence of words, from all documents that are labelled as toxic or not and read well."""
+    labels = table(spark, data_dir, "labels").where("quality = 1").select("doc_id", "toxic")
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    return toxicity.fit(docs.join(broadcast_if_small(labels, MAX_BROADCAST_IDS), "doc_id"))
+
+
+def judged(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
+    """``docs`` with perplexity, threshold, and ``kept`` where they read like trusted text and are not toxic."""
+    rated = quality.classify(docs, quality_model(spark, data_dir))
+    return toxicity.reject(rated, toxic_words(spark, data_dir))
+
+
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Perplexity of every document, the threshold of its language and whether it is kept."""
-    docs = table(spark, data_dir, "documents").select("doc_id", "lang", "text")
-    return quality.classify(docs, quality_model(spark, data_dir)).drop("text")
+    return judged(spark, table(spark, data_dir, "documents").select("doc_id", "lang", "text"), data_dir).drop("text")
 
 
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:

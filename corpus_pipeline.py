@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.llm import bpe, mixing, near_dups, quality, queries, repeats
+from changelake.llm import bpe, mixing, near_dups, queries, repeats
 from changelake.operators.partitioning import broadcast_if_small
 from changelake.workspace import new_run_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that read like trusted text of their language."""
-    return quality.classify(docs, queries.quality_model(spark, sf_dir)).where("kept").select(docs.columns)
+    """Documents that read like trusted text of their language and are not toxic."""
+    return queries.judged(spark, docs, sf_dir).where("kept").select(docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -66,11 +66,12 @@ def test_odd_rows(spark):
 
 
 def test_labelled_documents(spark, sf001):
-    labels = {r.doc_id: r.quality for r in queries.table(spark, sf001, "labels").collect()}
+    labels = {r.doc_id: (r.quality, r.toxic) for r in queries.table(spark, sf001, "labels").collect()}
     rows = queries.document_quality(spark, sf001).collect()
     assert len(rows) == queries.table(spark, sf001, "documents").count()
-    kept = {q: np.mean([r.kept for r in rows if labels.get(r.doc_id) == q]) for q in (0, 1)}
-    assert kept[1] > 0.98 and kept[0] < 0.3
+    kept = {label: np.mean([r.kept for r in rows if labels.get(r.doc_id) == label]) for label in set(labels.values())}
+    assert kept[1, 0] > 0.98 and kept[1, 1] < 0.3
+    assert np.mean([r.kept for r in rows if labels.get(r.doc_id, (1, 0))[0] == 0]) < 0.3
 
 
 def test_held_out_documents(spark, sf001):
