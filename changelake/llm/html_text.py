@@ -35,6 +35,14 @@ _LEFT_OUT_NAMES = set(
 _LEFT_OUT_PARTS = set("ad ads advert comment comments cookie newsletter promo related share sidebar "
                       "social sponsor".split())
 _LAYOUT = {"has", "with", "no", "without"}
+# Ids are often made from headings, as in "related-work" or "ad-hoc-queries". There, and within an
+# article, such a part counts only if all others are these words or numbers.
+_PLACE_WORDS = set("area article banner bar block bottom box button buttons container content entry form google "
+                   "icons inner left link links list main media page post posts right section site slot slots "
+                   "thread top unit widget wrap wrapper".split())
+# Of sections within an article, whose ids are headings' too, only these single words count.
+_SECTION_IDS = {"comment", "comments", "disqus", "respond"}
+_HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 _CONTAINERS = {"article", "main"}
 _BLOCKS = _CONTAINERS | set(
     "address blockquote body center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6 "
@@ -51,6 +59,13 @@ _TAG_START = re.compile("<[a-zA-Z/!?]")
 DEFAULT_WEIGHTS = (1.0, -1.0, -0.5)
 
 
+def _is_compound(name: str) -> bool:
+    """Whether a name says where something left out stands, as "ad-slot" and "comment-12" do."""
+    parts = [p for p in name.split("-") if p]
+    return (len(parts) > 1 and not _LEFT_OUT_PARTS.isdisjoint(parts)
+            and all(p in _LEFT_OUT_PARTS or p in _PLACE_WORDS or p.isdigit() for p in parts))
+
+
 class _Page(HTMLParser):
     """Blocks of a page: text, words, words of links, tags, and the containers they stand in."""
 
@@ -85,12 +100,18 @@ class _Page(HTMLParser):
         for name, value in attrs:
             if name == "hidden" or name == "aria-hidden" and value == "true":
                 return True
-            if name in ("class", "id", "role") and value:
+            if name in ("class", "id", "role") and value and tag not in _HEADINGS:
                 names = value.lower().replace("_", "-").split()
                 parts = {p for n in names for p in n.split("-") if n.partition("-")[0] not in _LAYOUT}
                 if tag == "article" and not self._inside:
                     return "comment" in parts or "comments" in parts
-                if not (_LEFT_OUT_NAMES.isdisjoint(names) and _LEFT_OUT_PARTS.isdisjoint(parts)):
+                known = _SECTION_IDS if tag == "section" and name == "id" and self._inside else _LEFT_OUT_NAMES
+                if not known.isdisjoint(names):
+                    return True
+                if name == "id" or self._inside:
+                    if any(_is_compound(n) for n in names):
+                        return True
+                elif not _LEFT_OUT_PARTS.isdisjoint(parts):
                     return True
             elif name == "style" and value and re.search(r"display\s*:\s*none", value):
                 return True

@@ -26,6 +26,15 @@ def test_names_of_layouts():
     assert html_text.main_text(held) == "The text here"
 
 
+@pytest.mark.parametrize("page", ["<article>%s</article>", "<main>%s</main>", "<div>%s</div>"])
+def test_ids_made_from_headings(page):
+    text = """<h2 id="related-work">Related work</h2><p>One</p><section id="social-impact"><p>Two</p></section>
+<h2 id="ad-hoc-queries">Ad hoc queries</h2><div id="market-share"><h3 id="share">Share</h3><p>Three</p></div>"""
+    left_out = '<div class="ad-slot">Buy</div><div id="post-comments">Nice!</div><div id="comment-12">No</div>'
+    want = "Related work\n\nOne\n\nTwo\n\nAd hoc queries\n\nShare\n\nThree"
+    assert html_text.main_text(page % (text + left_out), (1.0, -1.0, -0.01)) == want
+
+
 def test_unlabelled_page():
     text = "<div><a href=1>Menu</a> <a href=2>Other</a></div>%s<p>The article goes on for some words.</p>"
     want = "One &<two>\n\nSome bold text éé here\n\nleft open"
