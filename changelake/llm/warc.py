@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from changelake.llm.components import components
+
 VERSION = "WARC/1.1"
 HTTP = "application/http"
 CAPTURES = ("response", "revisit", "resource")
@@ -166,15 +168,14 @@ def read_archives(spark: SparkSession, path: str, with_payload: bool = True) ->
 def assemble(records: DataFrame) -> DataFrame:
     """One row for each capture: ``capture``, ``requests`` and ``metadata``, with all record columns.
 
-    Records belong together if one names the other as concurrent, or both name the same one, or
-    through one record between them. Copies of a record count once. Captures without request or
-    metadata have empty lists; requests and metadata without a capture give no row.
+    Records belong together if one names the other as concurrent, directly or through any number
+    of records between them; a record may name several. Copies of a record count once. Captures
+    without request or metadata have empty lists; requests and metadata without a capture give no row.
     """
     own = records.select(F.struct(*records.columns).alias("r"),
-                         F.coalesce(F.get("concurrent_to", F.lit(0)), F.col("record_id")).alias("root"))
-    above = (records.where(F.size("concurrent_to") > 0)
-             .groupBy(F.col("record_id").alias("root")).agg(F.min(F.get("concurrent_to", F.lit(0))).alias("top")))
-    together = own.join(above, "root", "left").groupBy(F.coalesce("top", "root").alias("event"))
+                         F.coalesce("record_id", F.get("concurrent_to", F.lit(0))).alias("node"))
+    edges = own.select(F.col("node").alias("a"), F.explode("r.concurrent_to").alias("b"))
+    together = own.join(components(edges), "node", "left").groupBy(F.coalesce("component", "node").alias("event"))
 
     def those(*kinds: str) -> Column:
         return F.array_distinct(F.collect_list(F.when(F.col("r.record_type").isin(*kinds), F.col("r"))))

@@ -53,6 +53,15 @@ def test_captures_in_either_direction(spark):
     assert warc.assemble(spark.createDataFrame([], RECORD)).count() == 0
 
 
+def test_captures_that_name_several_records(spark):
+    rows = [("r1", "response", ["q1", "m1"], "x"), ("q1", "request", [], "x"), ("m1", "metadata", [], "x"),
+            ("m2", "metadata", ["q2"], "y"), ("q2", "request", ["n2"], "y"), ("n2", "metadata", None, "y"),
+            ("r2", "response", ["m2"], "y")]
+    got = warc.assemble(spark.createDataFrame(rows, RECORD)).collect()
+    found = {r.capture.record_id: ([q.record_id for q in r.requests], sorted(m.record_id for m in r.metadata)) for r in got}
+    assert len(got) == 2 and found == {"r1": (["q1"], ["m1"]), "r2": (["q2"], ["m2", "n2"])}
+
+
 def test_revisits(spark):
     long, short = "p" * 1000, "p" * 999
     rows = [(1, long), (2, long), (3, short), (4, short), (5, None), (6, long), (7, "q" * 1000)]
