@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.llm import bpe, html_text, mixing, near_dups, nearest, quality, repeats, sharding, topk, toxicity
+from changelake.llm import bpe, html_text, mixing, near_dups, nearest, quality, repeats, sharding, token_links, topk, toxicity
 from changelake.operators.partitioning import broadcast_if_small
 
 # Training reads this many shards in parallel.
@@ -103,3 +103,10 @@ def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     return repeats.remove_repeats(docs).select(
         "doc_id", F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"), removed.alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def linked_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers line up in every document, and how usual their links are."""
+    digest = token_links.align(table(spark, data_dir, "documents"),
+                               groups=lambda written: F.when(written == "", "").otherwise(F.sha2(written, 256)))
+    return digest.withColumnRenamed("groups", "groups_sha256")
