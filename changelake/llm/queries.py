@@ -8,7 +8,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from changelake.llm import bpe, html_text, mixing, near_dups, nearest, quality, repeats, sharding, token_links, topk, toxicity
+from changelake.llm import (
+    bpe,
+    html_text,
+    mixing,
+    near_dups,
+    nearest,
+    quality,
+    repeats,
+    sharding,
+    token_links,
+    topk,
+    toxicity,
+    trusted_ratio,
+)
 from changelake.operators.partitioning import broadcast_if_small
 
 # Training reads this many shards in parallel.
@@ -110,3 +123,16 @@ def linked_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     digest = token_links.align(table(spark, data_dir, "documents"),
                                groups=lambda written: F.when(written == "", "").otherwise(F.sha2(written, 256)))
     return digest.withColumnRenamed("groups", "groups_sha256")
+
+
+def trusted_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What rules count in every document, and whether it reads like the trusted ones.
+
+    Trusted are documents that are labelled as good and not toxic.
+    """
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    trusted = table(spark, data_dir, "labels").where("quality = 1 and toxic = 0").select("doc_id", F.lit(True).alias("trusted")).distinct()
+    model = trusted_ratio.fit(docs.join(broadcast_if_small(trusted, MAX_BROADCAST_IDS), "doc_id", "left"))
+    judged_docs = trusted_ratio.judge(docs, model)
+    return judged_docs.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
+                              "kept", "word_ratio", "pair_ratio")

@@ -22,19 +22,19 @@ import json
 import os
 from collections.abc import Callable, Iterable, Iterator
 from functools import lru_cache
-from itertools import groupby
+from itertools import chain, groupby
 
 import numpy as np
 import pyarrow as pa
 import sentencepiece
 import tiktoken
-import zstandard
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changelake.llm.batches import bound_batches
+from changelake.llm.packing import pack, unpack
 from changelake.workspace import new_run_dir
 
 # Text that a task encodes at a time, and texts in it.
@@ -101,27 +101,6 @@ def tokenizer_files(folder: str | None = None) -> tuple[bytes, bytes]:
     return found[0], found[1]
 
 
-def pack(*columns: np.ndarray) -> bytes:
-    """Columns of non-negative integers, compressed; bytes of equal weight stand together."""
-    parts = []
-    for x in columns:
-        width = next(w for w in (1, 2, 4, 8) if not len(x) or int(x.max()) < 1 << 8 * w)
-        planes = x.astype(f"<u{width}").view(np.uint8).reshape(-1, width).T
-        parts += [np.array([len(x), width], "<i8").tobytes(), planes.tobytes()]
-    return zstandard.compress(b"".join(parts), 1)
-
-
-def unpack(packed: bytes) -> list[np.ndarray]:
-    """The columns that were packed, as signed 64-bit integers."""
-    data, at, columns = zstandard.decompress(packed), 0, []
-    while at < len(data):
-        n, width = np.frombuffer(data, "<i8", 2, at)
-        planes = np.frombuffer(data, np.uint8, n * width, at + 16).reshape(width, n)
-        columns.append(np.ascontiguousarray(planes.T).view(f"<u{width}").ravel().astype(np.int64))
-        at += 16 + int(n * width)
-    return columns
-
-
 def _steps(x: np.ndarray) -> np.ndarray:
     """A sorted column as distances, which pack better."""
     return np.diff(x, prepend=0)
@@ -165,7 +144,7 @@ class _Aligner:
     def run(self, texts: list[bytes | None]) -> tuple[dict[str, list], Iterator[tuple[int, bytes, bytes]]]:
         """Numbers and groups of each text, and the bucket, pair counts and records of the run."""
         ids = self._encoded(texts)
-        a, b = (np.fromiter((i for own in ids for i in own[side]), np.int64) for side in (0, 1))
+        a, b = (np.fromiter(chain.from_iterable(own[side] for own in ids), np.int64) for side in (0, 1))
         n_a, n_b = (np.array([len(own[side]) for own in ids], np.int64) for side in (0, 1))
         end_a, end_b = np.cumsum(self.lengths[0][a]), np.cumsum(self.lengths[1][b])
         mark = np.zeros(int(end_a[-1]) + 1 if len(a) else 1, np.uint8)

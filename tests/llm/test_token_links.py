@@ -8,7 +8,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from changelake.llm import queries, token_links
+from changelake.llm import packing, queries, token_links
 
 
 def plain(texts):
@@ -86,16 +86,11 @@ def test_odd_keys_and_empty_table(spark):
 def test_merged_counts_in_frames(monkeypatch):
     monkeypatch.setattr(token_links, "FRAME", 4)
     runs = [np.arange(0, 10), np.arange(5, 30, 3), np.array([7])]
-    rows = [(1, 0, i, 0, token_links.pack(np.diff(run, prepend=0), run + 1)) for i, run in enumerate(runs)]
+    rows = [(1, 0, i, 0, packing.pack(np.diff(run, prepend=0), run + 1)) for i, run in enumerate(runs)]
     batch = pa.RecordBatch.from_arrays([pa.array(c) for c in zip(*rows)], list("abcde"))
-    frames = [token_links.unpack(r["totals"]) for out in token_links._merge([batch]) for r in out.to_pylist()]
+    frames = [packing.unpack(r["totals"]) for out in token_links._merge([batch]) for r in out.to_pylist()]
     expected = Counter()
     for run in runs:
         expected.update({int(i): int(i) + 1 for i in run})
     assert len(frames) == 5 and all(len(steps) <= 4 for steps, _ in frames)
     assert [(i, n) for steps, counts in frames for i, n in zip(np.cumsum(steps).tolist(), counts.tolist())] == sorted(expected.items())
-
-
-def test_packed_columns():
-    columns = [np.array([0, 1, 255]), np.array([1 << 40, 3]), np.empty(0, np.int64)]
-    assert [c.tolist() for c in token_links.unpack(token_links.pack(*columns))] == [c.tolist() for c in columns]
