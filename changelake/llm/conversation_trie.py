@@ -176,11 +176,12 @@ def prefix_trie(turns: DataFrame, members: DataFrame | None = None, chunk: int =
     parts = spark.read.parquet(f"{folder}/parts0")
     deepest = parts.agg(F.max(F.octet_length("path"))).first()[0] or 0
     # A chunk leaves at most two parts for each depth, so that every round has fewer.
-    chunk, rounds, whole = max(chunk, 8 * (deepest // _STEP + 1)), 0, False
+    chunk, rounds, whole, left = max(chunk, 8 * (deepest // _STEP + 1)), 0, False, None
     while not whole:
-        left = parts.count()
-        whole = rounds > 0 and left <= chunk
-        dealt = parts.repartitionByRange(-(-left // chunk), "path") if rounds and left else parts.repartitionByRange("path")
+        before, left = left, parts.count()
+        whole = rounds > 0 and (left <= chunk or left == before)
+        dealt = (parts.coalesce(1) if whole else parts.repartitionByRange("path") if not rounds
+                 else parts.repartitionByRange(-(-left // chunk), "path"))
         rounds += 1
         (dealt.sortWithinPartitions("path").mapInArrow(_peeled(chunk, whole), _NODES)
          .write.parquet(f"{folder}/nodes{rounds}"))
