@@ -3,6 +3,7 @@
 from changelake.sinks.files import write_json_documents, write_staging
 from changelake.sinks.jdbc import write_jdbc
 from changelake.sinks.tables import (
+    append_once,
     append_table,
     create_view,
     describe_table,
@@ -16,6 +17,7 @@ from changelake.sinks.tables import (
 )
 
 __all__ = [
+    "append_once",
     "append_table",
     "create_view",
     "describe_table",

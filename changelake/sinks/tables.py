@@ -3,10 +3,15 @@
 Tables are Parquet with an explicit location, so nothing depends on Hive
 support or the warehouse directory. Appends match columns by name, keep
 duplicates and never rewrite earlier files.
+
+An append can have a name (``append_once``). Its rows lie in a folder of their own that is
+called after it and appears in one step, so the table's folders are the ledger of what was
+loaded: a load that is sent again, or repeated after a failure, adds nothing.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 from collections.abc import Callable, Sequence
 
@@ -14,7 +19,13 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from changelake import files
 from changelake.schemas import lake_ddl
+from changelake.sinks.files import conform
+
+
+# Table property with the table's earlier locations, one on each line.
+_EARLIER = "changelake.earlier_locations"
 
 
 def _quote(name: str) -> str:
@@ -30,11 +41,15 @@ def ensure_database(spark: SparkSession, name: str, location: str | None = None)
 
 def ensure_table(spark: SparkSession, name: str, schema: T.StructType, location: str | None = None,
                  provider: str = "parquet", partitioned_by: Sequence[str] = ()) -> str:
-    """Create the typed table ``name`` if it is absent (does nothing if it exists)."""
+    """Create the typed table ``name`` if it is absent (does nothing if it exists).
+
+    Parquet tables without partitions include the folders of named loads.
+    """
     parts = f" PARTITIONED BY ({', '.join(f'`{c}`' for c in partitioned_by)})" if partitioned_by else ""
+    nested = " OPTIONS (recursiveFileLookup 'true')" if provider == "parquet" and not partitioned_by else ""
     where = f" LOCATION '{location}'" if location else ""
     spark.sql(f"CREATE TABLE IF NOT EXISTS {_quote(name)} ({lake_ddl(schema)}) "
-              f"USING {provider}{parts}{where}")
+              f"USING {provider}{nested}{parts}{where}")
     return name
 
 
@@ -69,6 +84,37 @@ def append_table(df: DataFrame, name: str) -> None:
     df.select(*cols).write.insertInto(name)
 
 
+def _description(spark: SparkSession, name: str, entry: str) -> str:
+    """One entry of what the catalog knows of a table."""
+    return (spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").where(F.col("col_name") == entry)
+            .select("data_type").first()[0])
+
+
+def _earlier_locations(spark: SparkSession, name: str) -> list[str]:
+    """Where the table lay before its contents were replaced."""
+    found = spark.sql(f"SHOW TBLPROPERTIES {_quote(name)}").where(F.col("key") == _EARLIER).select("value").first()
+    return found[0].split("\n") if found else []
+
+
+def append_once(df: DataFrame, name: str, load: str) -> bool:
+    """Append rows as the load called ``load``; returns False if the table has it already.
+
+    Columns are matched as in ``append_table``. The load's files are written aside, where no
+    reader looks, and appear together. Loads are remembered when ``replace_table`` gives the
+    table new contents. The table must come from ``ensure_table``, without partitions.
+    """
+    spark = df.sparkSession
+    location = _description(spark, name, "Location")
+    folder = f"load-{hashlib.sha256(load.encode()).hexdigest()}"
+    if any(files.exists(spark, f"{place}/{folder}") for place in (location, *_earlier_locations(spark, name))):
+        return False
+    aside = f"{location}/_{uuid.uuid4().hex}"
+    conform(df, spark.table(name).schema).write.parquet(aside)
+    added = files.move(spark, aside, f"{location}/{folder}")
+    spark.catalog.refreshTable(name)
+    return added
+
+
 def insert_columns(df: DataFrame, name: str, columns: Sequence[str]) -> None:
     """``INSERT INTO name (columns) SELECT ...``: the table's other columns become NULL."""
     spark = df.sparkSession
@@ -97,6 +143,8 @@ def replace_table(df: DataFrame, name: str, location: str) -> None:
     spark = df.sparkSession
     cols = spark.table(name).columns
     df.select(*cols).write.mode("errorifexists").parquet(location)
+    places = "\n".join([*_earlier_locations(spark, name), _description(spark, name, "Location")])
+    spark.sql(f"ALTER TABLE {_quote(name)} SET TBLPROPERTIES ('{_EARLIER}' = '{places}')")
     spark.sql(f"ALTER TABLE {_quote(name)} SET LOCATION '{location}'")
     spark.sql(f"REFRESH TABLE {_quote(name)}")
 

@@ -32,7 +32,7 @@ from changelake.operators.changes import (
 from changelake.operators.state import apply_changes, snapshot_state
 from changelake.operators.transforms import transform_fields
 from changelake.schemas import LAKE_SCHEMA, REPLICA_SCHEMA, USERS_DB, USERS_TABLE
-from changelake.sinks.tables import ensure_table
+from changelake.sinks.tables import append_once, ensure_table
 from changelake.sources.changes import read_changes
 from changelake.streaming.versioned import VersionedTable
 
@@ -185,36 +185,56 @@ def _checkpoint_started(spark: SparkSession, checkpoint: str) -> bool:
         raise
 
 
+def append_stream(rows: DataFrame, table: str, checkpoint: str, trigger: str = "availableNow") -> StreamingQuery:
+    """Keep appending a stream's rows to catalog table ``table``, each exactly once.
+
+    Every batch is a load named by stream and number (see ``append_once``), so one that is
+    repeated after a stop adds nothing. The table stays open to other writers: what they append,
+    before or later, is read as well. A session that has read the table before sees new rows
+    after ``REFRESH TABLE``; the one that starts the stream is refreshed here.
+    """
+    spark = rows.sparkSession
+
+    def append(batch: DataFrame, batch_id: int) -> None:
+        append_once(batch, table, f"{stream_id(spark, checkpoint)}/{batch_id}")
+        spark.catalog.refreshTable(table)  # a batch has a session of its own
+
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).outputMode("append").foreachBatch(append)
+    return _started(_triggered(writer, trigger).start)
+
+
+def inserted_rows(events: DataFrame) -> DataFrame:
+    """Replica rows of a change stream: in-scope inserts, each log position once."""
+    return replica_rows(distinct_events(inserts_only(scope_changes(events)).select("seq", "op", "payload")))
+
+
 def replicate_to_table(spark: SparkSession, source: str, table: str, location: str, checkpoint: str,
                        trigger: str = "availableNow", fmt: str = "parquet",
                        file_glob: str | None = None) -> StreamingQuery:
     """Keep appending replicated inserts to catalog table ``table`` (created if absent).
 
-    The stream owns the table: on its first start the table must be empty,
-    because rows written by other means would be hidden by the stream's
-    commit log. Earlier rows are never rewritten.
+    On its first start the table must be empty, because a new stream reads the log from its
+    beginning and would repeat the rows of an earlier one. Earlier rows are never rewritten.
     """
     ensure_table(spark, table, REPLICA_SCHEMA, location)
     if not _checkpoint_started(spark, checkpoint) and not spark.table(table).isEmpty():
         raise ValueError(f"table {table} is not empty; a new replication stream needs an empty table")
-    events = change_stream(spark, source, fmt, file_glob)
-    inserts = inserts_only(scope_changes(events)).select("seq", "op", "payload")
-    writer = (replica_rows(distinct_events(inserts)).writeStream
-              .option("checkpointLocation", checkpoint).outputMode("append"))
-    return _started(lambda: _triggered(writer, trigger).toTable(table))
+    return append_stream(inserted_rows(change_stream(spark, source, fmt, file_glob)), table, checkpoint, trigger)
 
 
 def append_new_staging(spark: SparkSession, staging: str, table: str, location: str, checkpoint: str,
-                       trigger: str = "availableNow", schema: T.StructType = LAKE_SCHEMA) -> StreamingQuery:
+                       trigger: str = "availableNow", schema: T.StructType = LAKE_SCHEMA,
+                       max_files_per_trigger: int | None = None) -> StreamingQuery:
     """Append staging files that were not loaded before to catalog table ``table`` (created if absent).
 
     The checkpoint remembers the files, which stay where they are; rows are appended as they are,
-    with columns matched by name.
+    with columns matched by name, beside those that the table has.
     """
     ensure_table(spark, table, schema, location)
-    rows = spark.readStream.schema(schema).parquet(staging)
-    writer = rows.writeStream.option("checkpointLocation", checkpoint).outputMode("append")
-    return _triggered(writer, trigger).toTable(table)
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return append_stream(reader.parquet(staging), table, checkpoint, trigger)
 
 
 def dedupe_events(spark: SparkSession, source: str, path: str, checkpoint: str,
