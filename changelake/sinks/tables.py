@@ -96,6 +96,15 @@ def _earlier_locations(spark: SparkSession, name: str) -> list[str]:
     return found[0].split("\n") if found else []
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    """Folder that holds a table's files."""
+    return _description(spark, name, "Location")
+
+
+def _load_folder(load: str) -> str:
+    return f"load-{hashlib.sha256(load.encode()).hexdigest()}"
+
+
 def append_once(df: DataFrame, name: str, load: str) -> bool:
     """Append rows as the load called ``load``; returns False if the table has it already.
 
@@ -103,9 +112,8 @@ def append_once(df: DataFrame, name: str, load: str) -> bool:
     reader looks, and appear together. Loads are remembered when ``replace_table`` gives the
     table new contents. The table must come from ``ensure_table``, without partitions.
     """
-    spark = df.sparkSession
-    location = _description(spark, name, "Location")
-    folder = f"load-{hashlib.sha256(load.encode()).hexdigest()}"
+    spark, location = df.sparkSession, table_location(df.sparkSession, name)
+    folder = _load_folder(load)
     if any(files.exists(spark, f"{place}/{folder}") for place in (location, *_earlier_locations(spark, name))):
         return False
     aside = f"{location}/_{uuid.uuid4().hex}"
@@ -115,6 +123,11 @@ def append_once(df: DataFrame, name: str, load: str) -> bool:
     return added
 
 
+def read_load(spark: SparkSession, name: str, load: str) -> DataFrame:
+    """The rows of one load, as long as the table's contents have not been replaced."""
+    return spark.read.schema(spark.table(name).schema).parquet(f"{table_location(spark, name)}/{_load_folder(load)}")
+
+
 def insert_columns(df: DataFrame, name: str, columns: Sequence[str]) -> None:
     """``INSERT INTO name (columns) SELECT ...``: the table's other columns become NULL."""
     spark = df.sparkSession

@@ -185,6 +185,13 @@ def _checkpoint_started(spark: SparkSession, checkpoint: str) -> bool:
         raise
 
 
+def each_batch(rows: DataFrame, work: Callable[[DataFrame, int], None], checkpoint: str,
+               trigger: str = "availableNow") -> StreamingQuery:
+    """Hand every batch of a stream to ``work``, again if it did not finish."""
+    writer = rows.writeStream.option("checkpointLocation", checkpoint).outputMode("append").foreachBatch(work)
+    return _started(_triggered(writer, trigger).start)
+
+
 def append_stream(rows: DataFrame, table: str, checkpoint: str, trigger: str = "availableNow") -> StreamingQuery:
     """Keep appending a stream's rows to catalog table ``table``, each exactly once.
 
@@ -199,8 +206,7 @@ def append_stream(rows: DataFrame, table: str, checkpoint: str, trigger: str = "
         append_once(batch, table, f"{stream_id(spark, checkpoint)}/{batch_id}")
         spark.catalog.refreshTable(table)  # a batch has a session of its own
 
-    writer = rows.writeStream.option("checkpointLocation", checkpoint).outputMode("append").foreachBatch(append)
-    return _started(_triggered(writer, trigger).start)
+    return each_batch(rows, append, checkpoint, trigger)
 
 
 def inserted_rows(events: DataFrame) -> DataFrame:

@@ -2,6 +2,12 @@
 
 from __future__ import annotations
 
+import glob
+import os
+import tempfile
+
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from changelake.operators.changes import failure_log, keyed_changes, replica_rows, scope_changes
@@ -9,6 +15,7 @@ from changelake.operators.state import current_users
 from changelake.plans import upkeep
 from changelake.plans.data import change_events, user_snapshot
 from changelake.plans.streams import run_replication
+from changelake.streaming import erasable
 from tests.helpers import spark_rows
 
 
@@ -51,3 +58,67 @@ def test_failures_beside_a_masked_replica(spark, sf0001, monkeypatch):
     upkeep.replicate_masked_users(spark, sf0001)
     failures = spark.read.parquet(f"{root}/out/failures")
     assert failures.count() > 0 == failures.where("payload is not null").count()
+
+
+def _stored_text(root):
+    """All that the files below a folder hold, as text."""
+    found = []
+    for path in glob.glob(f"{root}/**/*", recursive=True):
+        if path.endswith(".parquet"):
+            found.append(str(pq.read_table(path, partitioning=None).to_pylist()))
+        elif os.path.isfile(path):
+            with open(path, "rb") as f:
+                found.append(f.read().decode(errors="replace"))
+    return "\n".join(found)
+
+
+@pytest.mark.parametrize("job", [upkeep.erase_deleted_users, upkeep.replicate_erasable_users])
+def test_no_file_holds_erased_users(spark, sf0001, monkeypatch, job):
+    root = f"{tempfile.mkdtemp(prefix='upkeep-test-')}/run"
+    monkeypatch.setattr(upkeep, "new_run_dir", lambda *_: root)
+    left = {r.uuid for r in job(spark, sf0001).collect()} - {None}
+    events = scope_changes(change_events(spark, sf0001)).dropDuplicates(["seq"])
+    last = keyed_changes(events).where("op = 'delete'").groupBy("id").agg(F.max("seq").alias("until"))
+    gone = {r.uuid for r in replica_rows(events).join(last, "id").where("seq < until").collect()} - left - {None}
+    text = _stored_text(root)
+    assert left and gone and not [u for u in gone if u in text]
+
+
+def test_keys_erase_copies_and_archive(spark, sf0001, monkeypatch):
+    root = f"{tempfile.mkdtemp(prefix='upkeep-test-')}/run"
+    monkeypatch.setattr(upkeep, "new_run_dir", lambda *_: root)
+    monkeypatch.setattr(upkeep, "unique_name", lambda _: "erasable_test")
+    events = scope_changes(change_events(spark, sf0001)).dropDuplicates(["seq"])
+    upkeep.replicate_erasable_users(spark, sf0001)
+    tables = erasable.ErasableTables(*(f"erasable_test.{t}" for t in ("replica", "archive", "user_keys")))
+    last = {r.id: r.last for r in keyed_changes(events).where("op = 'delete'").groupBy("id").agg(F.max("seq").alias("last")).collect()}
+    archive = erasable.read_archive(spark, tables).collect()
+    payloads = {r.seq: r.payload for r in failure_log(events).collect()}
+    assert len(archive) == len(payloads)
+    for r in archive:
+        assert r.payload == (None if r.owner is None or last.get(r.owner, -1) >= r.seq else payloads[r.seq])
+    keys = spark.table(tables.keys).collect()
+    assert len({bytes(r.key) for r in keys}) == len(keys) and all(r.seq > last.get(r.owner, -1) for r in keys)
+    # Erasing again, and loading a batch again, changes nothing.
+    before = spark_rows(erasable.read_replica(spark, tables))
+    erasable.erase_deleted(spark, tables, f"{root}/keys/2")
+    assert spark_rows(erasable.read_replica(spark, tables)) == before
+
+
+def test_user_inserted_again_stays_readable(spark):
+    # Made-up events: user 1 is deleted and comes back; the deletion arrives last.
+    root = tempfile.mkdtemp(prefix="upkeep-test-")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS erasable_small LOCATION '{root}/db'")
+    tables = erasable.ErasableTables(*(f"erasable_small.{t}" for t in ("replica", "archive", "user_keys")))
+    erasable.ensure_tables(spark, tables, f"{root}/data", f"{root}/keys")
+    schema = "seq long, ts timestamp, op string, row_id long, payload string"
+    batches = [[(1, None, "insert", 1, '{"id":1,"city":"Rome"}'), (9, None, "insert", 1, '{"id":1,"city":"Oslo"}'),
+                (2, None, "Insert", 2, '{"id":2,"city":null}'), (3, None, "update", 2, '{"id":2,"ci')],
+               [(5, None, "delete", 1, '{"id":1}'), (6, None, "ddl", None, None)]]
+    for number in (0, 1, 1):
+        erasable.store_batch(spark.createDataFrame(batches[number], schema), tables, f"made up/{number}")
+    assert "Rome" not in _stored_text(root) and "Oslo" not in _stored_text(root)
+    erasable.erase_deleted(spark, tables, f"{root}/keys/1")
+    got = {r.seq: (r.id, r.erased, r.city) for r in erasable.read_replica(spark, tables).collect()}
+    assert got == {1: (1, True, None), 9: (1, False, "Oslo"), 2: (2, False, None)}
+    assert {r.seq: r.payload for r in erasable.read_archive(spark, tables).collect()} == {3: '{"id":2,"ci', 5: None, 6: None}
