@@ -62,7 +62,7 @@ def distinct_events(changes: DataFrame, columns: list[str] | None = None,
     return changes.distinct()
 
 
-def _only_object(payload: str, element: T.DataType) -> Column:
+def only_object(payload: str, element: T.DataType) -> Column:
     """The payload parsed as ``element`` if it is one JSON object and nothing else, else NULL.
 
     Spark's parser stops after the first JSON value. Put in brackets, a payload with text after
@@ -79,7 +79,7 @@ def with_decoded(changes: DataFrame, schema: T.StructType = PAYLOAD_SCHEMA) -> D
     ``id`` is BIGINT, so only a JSON integer fills it; the text columns keep
     JSON strings unchanged and turn numbers into their decimal text.
     """
-    return changes.withColumn(ROW, _only_object("payload", schema))
+    return changes.withColumn(ROW, only_object("payload", schema))
 
 
 def decodable() -> Column:
@@ -94,7 +94,7 @@ def failure_reason() -> Column:
     the payload is NULL or not a JSON object; ``key`` when its id is missing,
     null or not an integer. The object test only runs for inserts with no id.
     """
-    is_object = _only_object("payload", T.MapType(T.StringType(), T.StringType())).isNotNull()
+    is_object = only_object("payload", T.MapType(T.StringType(), T.StringType())).isNotNull()
     return (F.when(op_name("op").isNull() | (op_name("op") != F.lit("insert")), F.lit("op"))
             .when(decodable(), F.lit(None).cast("string"))
             .when(F.col("payload").isNull() | ~is_object, F.lit("payload"))
@@ -138,5 +138,5 @@ def keyed_changes(changes: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     event may remain: consumers that keep the latest event per id do not care.
     """
     ops = changes.withColumn("op", op_name("op")).where(F.col("op").isin(*APPLIED_OPS))
-    key = _only_object("payload", T.StructType([T.StructField("id", T.LongType())])).getField("id")
+    key = only_object("payload", T.StructType([T.StructField("id", T.LongType())])).getField("id")
     return ops.select(key.alias("id"), "seq", "op", "payload", *keep).where(F.col("id").isNotNull())

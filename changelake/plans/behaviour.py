@@ -2,17 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.functions.columns import op_name, utc_day
 from changelake.operators.changes import APPLIED_OPS, distinct_events, scope_changes
+from changelake.operators.ddl import ddl_columns
 from changelake.operators.ordered import with_neighbour
 from changelake.plans.data import change_events, user_snapshot
 from changelake.schemas import USER_COLUMNS, USERS_DB, USERS_TABLE
 
 
-
 def _utc_hour_of_day(ts: str) -> F.Column:
     return F.floor(F.pmod(F.unix_micros(ts), F.lit(86_400_000_000)) / F.lit(3_600_000_000))
 
@@ -100,55 +100,6 @@ def automated_account_detection(spark: SparkSession, data_dir: str,
     return allrows.withColumn("is_automated", F.col("score") >= F.lit(threshold))
 
 
-_NAME = r"`?([\w$]+)`?"
-# An ALTER TABLE statement: database if given, table, and the clauses after it.
-_ALTER = rf"(?is)^\s*ALTER\s+TABLE\s+(?:IF\s+EXISTS\s+)?(?:{_NAME}\s*\.\s*)?{_NAME}\s+(.*?);?\s*$"
-# A comma between clauses: neither within parentheses nor within quotes.
-_NEXT_CLAUSE = r",(?![^()]*\))(?=(?:[^']*'[^']*')*[^']*$)"
-# What an ADD or DROP clause names if it is not about a column.
-_NO_COLUMN = r"(?!(?:PRIMARY|UNIQUE|INDEX|KEY|FULLTEXT|SPATIAL|CONSTRAINT|FOREIGN|CHECK|PARTITION)\b)"
-_CLAUSES = {
-    "add": rf"(?i)^\s*ADD\s+(?:COLUMN\s+)?(?:IF\s+NOT\s+EXISTS\s+)?{_NO_COLUMN}{_NAME}\s+(\w+)",
-    "drop": rf"(?i)^\s*DROP\s+(?:COLUMN\s+)?(?:IF\s+EXISTS\s+)?{_NO_COLUMN}{_NAME}",
-    "modify": rf"(?i)^\s*MODIFY\s+(?:COLUMN\s+)?{_NAME}\s+(\w+)",
-    "change": rf"(?i)^\s*CHANGE\s+(?:COLUMN\s+)?{_NAME}\s+{_NAME}\s+(\w+)",
-    "rename": rf"(?i)^\s*RENAME\s+COLUMN\s+{_NAME}\s+TO\s+{_NAME}",
-}
-
-
-def ddl_columns(statements: DataFrame) -> DataFrame:
-    """Columns that ``ALTER TABLE`` statements (db, seq, stmt) add, drop or retype.
-
-    Gives db, tbl, column, seq, ``action`` (add, drop or type) and ``ddl_type``. A column under
-    a new name counts as the old one dropped and the new one added. Clauses about keys,
-    indexes and constraints name no column.
-    """
-    clause = F.col("clause")
-
-    def part(kind: str, group: int) -> Column:
-        return F.regexp_extract(clause, _CLAUSES[kind], group)
-
-    def found(action: str, column: Column, kind: Column | None = None) -> Column:
-        return F.struct(F.lit(action).alias("action"), column.alias("column"),
-                        (F.lit(None).cast("string") if kind is None else F.lower(kind)).alias("ddl_type"))
-
-    clauses = statements.where(F.col("stmt").rlike(_ALTER)).select(
-        F.coalesce(F.nullif(F.regexp_extract("stmt", _ALTER, 1), F.lit("")), "db").alias("db"),
-        F.regexp_extract("stmt", _ALTER, 2).alias("tbl"), "seq",
-        F.explode(F.split(F.regexp_extract("stmt", _ALTER, 3), _NEXT_CLAUSE)).alias("clause"))
-    renamed = part("change", 1) != part("change", 2)
-    columns = (
-        F.when(clause.rlike(_CLAUSES["add"]), F.array(found("add", part("add", 1), part("add", 2))))
-        .when(clause.rlike(_CLAUSES["drop"]), F.array(found("drop", part("drop", 1))))
-        .when(clause.rlike(_CLAUSES["modify"]), F.array(found("type", part("modify", 1), part("modify", 2))))
-        .when(clause.rlike(_CLAUSES["change"]) & renamed, F.array(
-            found("drop", part("change", 1)), found("add", part("change", 2), part("change", 3))))
-        .when(clause.rlike(_CLAUSES["change"]), F.array(found("type", part("change", 2), part("change", 3))))
-        .when(clause.rlike(_CLAUSES["rename"]), F.array(
-            found("drop", part("rename", 1)), found("add", part("rename", 2)))))
-    return clauses.select("db", "tbl", "seq", F.explode(columns).alias("c")).select("db", "tbl", "seq", "c.*")
-
-
 def schema_drift_watch(spark: SparkSession, data_dir: str) -> DataFrame:
     """Columns of each table as the log reveals them, and how the replica should adapt.
 

@@ -145,6 +145,8 @@ def test_behaviour_reports_run(spark, sf001):
     ("ALTER TABLE users RENAME COLUMN cell TO mobile",
      [("people", "users", "cell", "drop", None), ("people", "users", "mobile", "add", None)]),
     ("ALTER TABLE users RENAME TO people", []),
+    ("ALTER TABLE users ADD COLUMN (a INT, b DECIMAL(5,2)), DROP c",
+     [("people", "users", "a", "add", "int"), ("people", "users", "b", "add", "decimal"), ("people", "users", "c", "drop", None)]),
     ("CREATE TABLE t (a INT)", []),
 ])
 def test_columns_of_statements(spark, stmt, want):
