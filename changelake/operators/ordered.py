@@ -118,6 +118,20 @@ def with_running_max_before(df: DataFrame, order: str, value: str, out: str,
             .drop("_piece", "_inside", "_carry"))
 
 
+def with_running_sum(df: DataFrame, order: str, value: str, out: str,
+                     piece_rows: int = DEFAULT_PIECE_ROWS) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over all rows up to and including each ``order``, which is unique.
+
+    Ranges are cut and stitched as in ``with_running_max_before``.
+    """
+    df = range_pieces(df, order, piece_rows)
+    before = Window.orderBy("_piece").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (df.groupBy("_piece").agg(F.sum(value).alias("_psum"))
+             .select("_piece", F.coalesce(F.sum("_psum").over(before), F.lit(0)).alias("_carry")))
+    inside = F.sum(value).over(Window.partitionBy("_piece").orderBy(order))
+    return df.withColumn(out, inside).join(F.broadcast(carry), "_piece").withColumn(out, F.col(out) + F.col("_carry")).drop("_piece", "_carry")
+
+
 def hot_keys(df: DataFrame, key: str, hot_rows: int) -> DataFrame | None:
     """Keys holding more than ``hot_rows`` rows, or None when there are none.
 

@@ -30,7 +30,7 @@ from changelake.operators.changes import (
     scope_changes,
 )
 from changelake.operators.state import apply_changes, snapshot_state
-from changelake.operators.transforms import transform_fields
+from changelake.operators.transforms import chart_counts, transform_fields
 from changelake.schemas import LAKE_SCHEMA, REPLICA_SCHEMA, USERS_DB, USERS_TABLE
 from changelake.sinks.tables import append_once, ensure_table
 from changelake.sources.changes import read_changes
@@ -46,6 +46,9 @@ WINDOW_COUNTS_SCHEMA = T.StructType([
     T.StructField("n_events", T.LongType())])
 COUNTRY_COUNTS_SCHEMA = T.StructType([T.StructField("country", T.StringType()),
                                       T.StructField("n_users", T.LongType())])
+CHART_COLUMNS = ["country", "gender", "nat"]
+CHART_COUNTS_SCHEMA = T.StructType([*(T.StructField(c, T.StringType()) for c in CHART_COLUMNS),
+                                    T.StructField("n_users", T.LongType())])
 DAILY_COUNTS_SCHEMA = T.StructType([T.StructField("day", T.DateType()),
                                     T.StructField("country", T.StringType()),
                                     T.StructField("n_inserts", T.LongType())])
@@ -314,3 +317,50 @@ def maintain_current_state(spark: SparkSession, events: DataFrame, snapshot: Dat
     writer = (scope_changes(events).writeStream.option("checkpointLocation", checkpoint)
               .foreachBatch(apply_batch))
     return _triggered(writer, trigger).start()
+
+
+def start_counts(snapshot: DataFrame, state: VersionedTable, counts: VersionedTable) -> None:
+    """Begin a users state and its counts (by the count table's keys) with a snapshot, if they are new."""
+    if counts.latest() is None:
+        counts.change(chart_counts(snapshot, counts.keys), lambda _, new: new, "snapshot", 0)
+    if state.latest() is None:
+        state.change(snapshot_state(snapshot), lambda _, new: new, "snapshot", 0)
+
+
+def count_changes(batch: DataFrame, state: VersionedTable, counts: VersionedTable, stream: str, number: int) -> None:
+    """Change the counts of users by what one batch of events adds and takes away, then the state itself.
+
+    Only users in the batch are compared, as they were and as they become. The counts go first:
+    a batch that is repeated after a stop between the two finds them done, and its users as they
+    were.
+    """
+    changes = keyed_changes(batch).persist()
+    try:
+        if not counts.holds(stream, number):
+            old = state.rows_of(changes.select("id").distinct())
+            was, now = (rows.where("not deleted").select(*counts.keys, F.lit(sign).cast("long").alias("n_users"))
+                        for rows, sign in ((old, -1), (apply_changes(old, changes), 1)))
+            moved = was.unionByName(now).groupBy(*counts.keys).agg(F.sum("n_users").alias("n_users")).where("n_users != 0")
+
+            def add(before: DataFrame, difference: DataFrame) -> DataFrame:
+                both = before.unionByName(difference)
+                return both.groupBy(*counts.keys).agg(F.sum("n_users").alias("n_users")).where("n_users != 0")
+
+            counts.change(moved, add, stream, number)
+        state.change(changes, apply_changes, stream, number)
+    finally:
+        changes.unpersist()
+
+
+def maintain_counts(events: DataFrame, snapshot: DataFrame, state: VersionedTable, counts: VersionedTable,
+                    checkpoint: str, trigger: str = "availableNow") -> StreamingQuery:
+    """Keep counts of current users up to date from the change stream, without counting all users again.
+
+    ``counts`` has a row for each combination of its keys that some user has; see ``count_changes``.
+    """
+    start_counts(snapshot, state, counts)
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        count_changes(batch, state, counts, stream_id(events.sparkSession, checkpoint), batch_id)
+
+    return each_batch(scope_changes(events), count, checkpoint, trigger)
