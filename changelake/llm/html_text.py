@@ -4,10 +4,11 @@ A page is read as a sequence of blocks. Words of running text score positive; wo
 links and the tags around them score negative. One scan finds the contiguous stretch with
 the highest total. The weights are the log odds of each kind inside and outside the main
 content, counted on pages that label it themselves with an ``article`` or ``main`` element.
-Where the stretch lies in such an element, the whole element is the content.
+Where the stretch lies in such elements, the outermost ones are the content as a whole.
 
 Elements that never belong to an article (menus, forms, adverts, comments and so on),
-named by their tag, class, id or role, are left out wherever they stand.
+named by their tag, class, id or role, are left out wherever they stand. A form that a whole page
+stands in is no such element.
 """
 
 from __future__ import annotations
@@ -54,6 +55,9 @@ _SPACES = {"br", "td", "th", "img"}
 _TEXT_TAGS = _ENDS_PARAGRAPH - {"li", "ul", "ol", "div", "tr", "table"} | set("b i em strong br html body".split())
 
 _TAG_START = re.compile("<[a-zA-Z/!?]")
+# What a form holds if the page stands in it, and not a search or a login.
+_PAGE_PARTS = re.compile(r"<(?:main|article|h1|nav|header|footer)\b", re.IGNORECASE)
+_FORM_END = re.compile("</form", re.IGNORECASE)
 
 #: Scores of a word, a word of a link and a tag, for pages that no labelled pages stand for.
 DEFAULT_WEIGHTS = (1.0, -1.0, -0.5)
@@ -67,17 +71,18 @@ def _is_compound(name: str) -> bool:
 
 
 class _Page(HTMLParser):
-    """Blocks of a page: text, words, words of links, tags, and the containers they stand in."""
+    """Blocks of a page: text, words, words of links, tags, containers they stand in, and whether they are headings."""
 
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[str, int, int, int, tuple[int, ...]]] = []
+        self.blocks: list[tuple[str, int, int, int, tuple[int, ...], bool]] = []
         self.outside = [0, 0, 0]  # words, words of links and tags in what is left out
         self._open: list[tuple[str, bool]] = []
         self._count: dict[str, int] = {}
         self._inside: list[int] = []
-        self._dropped = self._links = self._tags = self._linked = self._containers = 0
+        self._dropped = self._links = self._tags = self._linked = self._containers = self._headings = 0
         self._text: list[str] = []
+        self._html = html
         broken_off = _TAG_START.search(html, html.rfind(">") + 1)
         self.feed(html[:broken_off.start()] if broken_off else html)
         self.close()
@@ -88,16 +93,30 @@ class _Page(HTMLParser):
         if words:
             n = words.count(" ") + 1
             self.blocks.append((words, max(0, n - self._linked), self._linked, self._tags,
-                                tuple(self._inside)))
+                                tuple(self._inside), self._headings > 0))
             self._tags = self._linked = 0
         self._text.clear()
 
+    def _holds_page(self) -> bool:
+        """Whether the form that starts here goes around parts of the page."""
+        line, column = self.getpos()
+        start = 0
+        for _ in range(line - 1):
+            start = self._html.index("\n", start) + 1
+        end = _FORM_END.search(self._html, start + column)
+        return bool(_PAGE_PARTS.search(self._html, start + column, end.start() if end else len(self._html)))
+
     def _left_out(self, tag: str, attrs: list[tuple[str, str | None]]) -> bool:
+        if tag == "form" and self._holds_page():
+            return False
         if tag in _LEFT_OUT or tag == "header" and not self._inside:
             return True
         if tag in ("html", "body", "main"):
             return False
+        sections = tag == "section" and self._inside or "section" in (dict(attrs).get("class") or "").split()
         for name, value in attrs:
+            if name == "id" and self._headings:
+                continue  # the heading's own
             if name == "hidden" or name == "aria-hidden" and value == "true":
                 return True
             if name in ("class", "id", "role") and value and tag not in _HEADINGS:
@@ -105,7 +124,7 @@ class _Page(HTMLParser):
                 parts = {p for n in names for p in n.split("-") if n.partition("-")[0] not in _LAYOUT}
                 if tag == "article" and not self._inside:
                     return "comment" in parts or "comments" in parts
-                known = _SECTION_IDS if tag == "section" and name == "id" and self._inside else _LEFT_OUT_NAMES
+                known = _SECTION_IDS if name == "id" and sections else _LEFT_OUT_NAMES
                 if not known.isdisjoint(names):
                     return True
                 if name == "id" or self._inside:
@@ -135,6 +154,7 @@ class _Page(HTMLParser):
         self._count[tag] = self._count.get(tag, 0) + 1
         self._dropped += dropped
         self._links += tag == "a"
+        self._headings += tag in _HEADINGS
         if tag in _CONTAINERS and not self._dropped:
             self._containers += 1
             self._inside.append(self._containers)
@@ -164,6 +184,7 @@ class _Page(HTMLParser):
         self._count[tag] -= 1
         self._dropped -= dropped
         self._links -= tag == "a"
+        self._headings -= tag in _HEADINGS
 
     def handle_endtag(self, tag: str) -> None:
         if not self._count.get(tag):
@@ -199,14 +220,15 @@ def main_text(html: str | None, weights: tuple[float, float, float] = DEFAULT_WE
         return ""
     blocks = _Page(html).blocks
     start, end = _best_stretch([sum(w * n for w, n in zip(weights, block[1:4])) for block in blocks])
-    total, words = 0, {}
-    for block in blocks[start:end]:
-        total += block[1] + block[2]
-        for container in block[4]:
-            words[container] = words.get(container, 0) + block[1] + block[2]
-    # The innermost element that holds most of the stretch; inner ones have higher numbers.
-    chosen = max((c for c, n in words.items() if 2 * n > total), default=None)
-    content = blocks[start:end] if chosen is None else [b for b in blocks if chosen in b[4]]
+    best = blocks[start:end]
+    held = {block[4][0] for block in best if block[4]}  # the outermost elements that hold any of it
+    inside = sum(sum(block[1:3]) * (1 if block[4] else -1) for block in best)
+    if inside > 0:
+        content = [block for block in blocks if block[4] and block[4][0] in held]
+    else:  # with the headings right before it, which few words and many tags leave without a score
+        while best and start and blocks[start - 1][5]:
+            start -= 1
+        content = blocks[start:end]
     return "\n\n".join(b[0] for b in content)
 
 

@@ -50,6 +50,29 @@ def test_odd_pages(html, want):
     assert html_text.main_text(html, (1.0, -1.0, -0.0001)) == want
 
 
+LAYOUT = """<body><header><a href="/">Home</a></header><nav><a href="/a">A</a></nav>%s
+<form action="/search"><label>Find</label><input name="q"></form><footer>All rights</footer></body>"""
+
+
+@pytest.mark.parametrize("html, want", [
+    # Made-up pages: a form around everything, wiki headings, manuals, and several parts in one element.
+    (f'<form id="aspnetForm" method="post">{LAYOUT % "<article><p>Text of it</p></article>"}</form>', "Text of it"),
+    ('<article><h2><span id="Navigation">Navigation</span></h2><p>At sea</p></article>', "Navigation\n\nAt sea"),
+    ('<article><div class="section" id="search"><h2>Search</h2><p>Press a key</p></div></article>', "Search\n\nPress a key"),
+    ('<div class="body"><div class="section" id="search"><h2>Search</h2><p>Press a key</p></div></div>', "Search\n\nPress a key"),
+    ("<main><article><p>The first and longer part</p></article><article><p>Second</p></article></main>",
+     "The first and longer part\n\nSecond"),
+    ("<article><p>The first and longer part</p></article>\n<article><p>Second</p></article>", "The first and longer part\n\nSecond"),
+    ("<main><h1>Title</h1><article><p>What follows it</p></article></main>", "Title\n\nWhat follows it"),
+    ('<main><p>Some text here</p><form class="login"><p>Your name</p><input></form></main>', "Some text here"),
+    ('<div><p>Nothing but words, and no element says so</p><p>More of them</p></div><div id="comments"><h2>Comments</h2><p>Nice!</p></div>',
+     "Nothing but words, and no element says so\n\nMore of them"),
+])
+def test_whole_articles(html, want):
+    assert html_text.main_text(html) == want
+    assert html_text.main_text(html if html.startswith("<form") else LAYOUT % html) == want
+
+
 def test_best_stretch():
     pieces = [-1, 2, 3, -4, 5, -9, 1]
     sums = {sum(pieces[a:b]) for a in range(7) for b in range(a, 8)}
