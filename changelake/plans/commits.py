@@ -14,16 +14,19 @@ from changelake.streaming.versioned import VersionedTable
 from changelake.workspace import new_run_dir
 
 
-def replay_commits(spark: SparkSession, data_dir: str, users: VersionedTable, rounds: int = 4) -> DataFrame:
-    """Move ``users`` from the snapshot on, some whole commits at a time; returns the events by commit.
+def replay_commits(spark: SparkSession, data_dir: str, users: VersionedTable, rounds: int = 4) -> tuple[DataFrame, DataFrame]:
+    """Move ``users`` from the snapshot on, some whole commits at a time.
+
+    Returns all events, and the changes of users, with their commits.
 
     Commits go in order of their last log position. Whatever version of the table is read, it has
     all of a commit or nothing.
     """
-    path = f"{new_run_dir(spark, 'commits')}/events"
-    commits.committed(change_events(spark, data_dir), event_arrivals(spark, data_dir)).write.parquet(path)
-    events = spark.read.parquet(path)
-    changes = commits.changes_by_commit(scope_changes(change_events(spark, data_dir)), events)
+    path = new_run_dir(spark, "commits")
+    commits.committed(change_events(spark, data_dir), event_arrivals(spark, data_dir)).write.parquet(f"{path}/events")
+    events = spark.read.parquet(f"{path}/events")
+    commits.changes_by_commit(scope_changes(change_events(spark, data_dir)), events).write.parquet(f"{path}/changes")
+    changes = spark.read.parquet(f"{path}/changes")
     users.change(st.snapshot_state(user_snapshot(spark, data_dir)), lambda _, new: new, "snapshot", 0)
     shares = [i / rounds for i in range(1, rounds)]
     cuts = events.agg(F.percentile_approx("commit_seq", shares)).first()[0] or []
@@ -34,14 +37,13 @@ def replay_commits(spark: SparkSession, data_dir: str, users: VersionedTable, ro
         if upto is not None:
             own = own.where(F.col("commit_seq") <= upto)
         users.change(own, st.apply_changes, "commits", number)
-    return events
+    return events, changes
 
 
 def replay_commit_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Commits whose events came in several files, each with the number of users after it."""
     users = VersionedTable(spark, f"{new_run_dir(spark, 'replay')}/users", STATE_SCHEMA, ["id"])
-    events = replay_commits(spark, data_dir, users)
-    changes = commits.changes_by_commit(scope_changes(change_events(spark, data_dir)), events)
+    events, changes = replay_commits(spark, data_dir, users)
     spread = commits.spread_commits(events).withColumn("commit_seq", F.col("last_seq"))
     counts = commits.rows_after(spread, user_snapshot(spark, data_dir).select("id"), changes)
     return spread.join(counts, "commit_seq").select(

@@ -24,15 +24,16 @@ def add_keyed(rows: DataFrame, table: str, location: str, buckets: int = BUCKETS
      .bucketBy(buckets, "id").sortBy("id").saveAsTable(table))
 
 
-def check_keys(batch: DataFrame, stored: DataFrame) -> DataFrame:
+def check_keys(batch: DataFrame, stored: DataFrame, buckets: int = BUCKETS) -> DataFrame:
     """The different rows of a batch, with the ``reason`` why each would break the key, or NULL.
 
     ``null``: no id; ``exists``: the stored table has the id; ``repeated``: the batch has other
-    rows with the id. All rows of such an id are refused.
+    rows with the id. All rows of such an id are refused. The batch's ids go to the ``buckets`` of
+    the stored table, which is read in place.
     """
     rows = batch.select("id", *USER_COLUMNS).distinct()
     keyed = rows.where("id is not null")
-    found = (keyed.groupBy("id").agg(F.count("*").alias("_n"))
+    found = (keyed.groupBy("id").agg(F.count("*").alias("_n")).repartition(buckets, "id")
              .join(stored.select("id", F.lit(True).alias("_stored")), "id", "left"))
     reason = F.when(F.col("_stored"), "exists").when(F.col("_n") > 1, "repeated")
     return (join_unique(keyed, found, "id").select("id", *USER_COLUMNS, reason.alias("reason"))

@@ -26,7 +26,7 @@ def test_table_never_shows_part_of_a_commit(spark, sf0001):
         seen.append(spark_rows(live_rows(users.read())))
 
     users.change = watched
-    events = replay_commits(spark, sf0001, users).toPandas()
+    events = replay_commits(spark, sf0001, users)[0].toPandas()
     snapshot, log = user_snapshot(spark, sf0001), change_events(spark, sf0001)
     assert seen[-1] == spark_rows(current_users(snapshot, log)) and len(seen) == 5
     cuts = sorted(events.commit_seq.unique())

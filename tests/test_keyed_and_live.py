@@ -30,12 +30,15 @@ def scratch():
 def test_stored_users_are_not_moved_for_the_check(spark, sf0001, scratch):
     table = unique_name("keyed")
     keyed.add_keyed(user_snapshot(spark, sf0001), table, f"{scratch}/t")
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
     try:
         staged = staged_users(spark, sf0001)
         plan = keyed.check_keys(staged, spark.table(table))._jdf.queryExecution().executedPlan().toString()
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+        spark.conf.set("spark.sql.shuffle.partitions", partitions)
     lines = plan.splitlines()
     scan = next(i for i, line in enumerate(lines) if "Bucketed: true" in line)
     depth = len(lines[scan]) - len(lines[scan].lstrip(" :+-"))
