@@ -7,7 +7,7 @@ what a stage returns and hands what it reads back to the next one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.llm import bpe, mixing, near_dups, queries, repeats
@@ -26,11 +26,22 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return docs.join(broadcast_if_small(others, queries.MAX_BROADCAST_IDS), "doc_id", "left_anti").select(docs.columns)
 
 
+def _readable(kept: Column) -> Column:
+    """What is left of a text, without the bytes of characters that were cut in two.
+
+    Such bytes become replacement characters, which are then removed; those that the text had
+    itself stand aside as a pair of characters meanwhile.
+    """
+    mark, own, bad = "\x01", "\x01b", "\ufffd"
+    text = F.replace(F.replace(kept.cast("string"), F.lit(mark), F.lit("\x01a")), F.lit(bad), F.lit(own))
+    whole = F.replace(F.make_valid_utf8(text), F.lit(bad), F.lit(""))
+    return F.replace(F.replace(whole, F.lit(own), F.lit(bad)), F.lit("\x01a"), F.lit(mark))
+
+
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that occur earlier; characters cut in two at an end go as well."""
     left = repeats.remove_repeats(docs)
-    rest = F.regexp_replace(F.make_valid_utf8(F.col("kept").cast("string")), "\ufffd", "")
-    text = F.when(F.size("spans") == 0, F.col("text")).otherwise(rest)
+    text = F.when(F.size("spans") == 0, F.col("text")).otherwise(_readable(F.col("kept")))
     return (left.withColumn("text", text).withColumn("n_chars", F.length("text").cast("long"))
             .select(docs.columns))
 

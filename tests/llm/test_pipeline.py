@@ -31,3 +31,11 @@ def test_odd_documents(spark, odd, rows):
         (None, "text without an id", None, None, None), (-1, None, None, None, None), (-2, "é" * 3000, "en", None, 1)], docs.schema))
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, odd).count() >= (0 if rows == "none" else 1)
+
+
+def test_cut_characters_go_and_others_stay(spark):
+    texts = ["A \ufffd sign", "\x01b \x01a \x01", "plain é"]
+    rows = [(t.encode() + "é".encode()[:1], t) for t in texts] + [("é".encode()[1:] + t.encode(), t) for t in texts]
+    rows.append(("a".encode() + "日".encode()[:2] + "日b".encode(), "a日b"))
+    df = spark.createDataFrame(rows, "kept binary, want string")
+    assert [r.got for r in df.select(corpus_pipeline._readable(df.kept).alias("got")).collect()] == [want for _, want in rows]
