@@ -1,183 +1,438 @@
 """Quality classifier: how surprising a text is to a language model of trusted text.
 
-The model is an interpolated modified Kneser-Ney model over runs of four symbols. Characters
-are first put into classes, so that the model covers any script and its table has a fixed
-size. Runs are counted over all trusted documents; each order's counts are joined with the
-totals of their contexts, which gives the discounted share of each run and the weight that
-its context leaves to the next lower order. The finished table is broadcast, and documents
-are scored where they lie.
-
-Trusted documents are split into halves with a model each. The thresholds come from how each
-half's documents look to the other half's model, so they hold for unseen text, and a document
-is judged by both models. It is rejected if its perplexity is clearly above that of nearly all
-trusted documents of its language.
+The model is an interpolated modified Kneser-Ney model of word pairs. Frequent words stand for
+themselves. Any other word stands for its shape (capitalised, digits and so on), and a
+Kneser-Ney model of character runs says how surprising its spelling is.
+
+Pairs of all trusted documents are counted in a Spark table that grows with them. Documents are
+scored by a join with it that is sharded by pair: each task reads its shard of the table and then
+looks up the pairs of one block of documents after another. The most frequent pairs, whose
+number is bounded, are looked up where the documents lie, so that no shard is much larger than
+the others. Text itself is not moved.
+
+Two figures judge a text. Its perplexity is high if words are misspelt or symbols stand between
+them. Its coherence says how much better words are foreseen from the word before than without
+it; it is low if words are shuffled or repeated over and over. Trusted documents are split into
+halves with pairs each, and the thresholds of a language come from how either half looks by the
+other's pairs, so they hold for unseen text.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from dataclasses import dataclass
+import re
+from collections import Counter
+from collections.abc import Iterable, Iterator
+from dataclasses import dataclass, replace
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from changelake.llm.batches import bound_batches
-from changelake.workspace import work_root
-
-ORDER = 4
-# A language's threshold is this quantile of its trusted documents' perplexities, times the margin.
-QUANTILE, MARGIN = 0.99, 1.2
-# A short text says little about its quality: each starts with this many symbols of average surprise.
-PRIOR_SYMBOLS = 40
-
-
-def _class(char: str) -> int:
-    """Class of a character; the classes are numbered from 0 without gaps."""
-    if char.isspace():
-        return 0
-    if "a" <= char <= "z":
-        return 1 + ord(char) - ord("a")
-    for number, group in enumerate((".", ",;:", "!?", "'\"()-", "|<>{}[]=_/\\"), 27):
-        if char in group:
-            return number
-    if char.isdigit():
-        return 32
-    if char.isupper():
-        return 33
-    return 35 + ord(char) % 5 if char.isalpha() else 34
-
-
-SYMBOLS = 40
-# Characters beyond the first plane count as its last one.
-_CLASSES = np.array([_class(chr(i)) for i in range(1 << 16)], np.int32)
-
-
-def runs(text: str) -> np.ndarray:
-    """The number of the run of ORDER symbols that ends at each character; blanks go before the first."""
-    codes = np.frombuffer(text.encode("utf-32-le", "replace"), np.uint32)
-    symbols = np.concatenate([np.zeros(ORDER - 1, np.int32), _CLASSES[np.minimum(codes, (1 << 16) - 1)]])
-    number = symbols[:len(codes)].copy()
-    for i in range(1, ORDER):
-        number *= SYMBOLS
-        number += symbols[i:i + len(codes)]
-    return number
+from changelake.llm.packing import pack, unpack
+from changelake.operators.partitioning import broadcast_if_small
+from changelake.workspace import new_run_dir
+
+# Words, and pairs, that make up at least this share of all are looked up in place: at most 100,000.
+FREQUENT = 1e-5
+# Longer words are always judged by their spelling.
+LONGEST_WORD = 40
+# The character model tells the most frequent characters apart and looks at runs of ORDER.
+SYMBOLS, ORDER = 128, 3
+# The highest perplexity of a language is this quantile of its trusted documents', times the margin.
+MOST_SURPRISE, MARGIN = 0.99, 1.2
+# The least coherence is as far below this quantile of its trusted documents' as that is below the median.
+LEAST_COHERENCE = 0.05
+# A short text says little: each starts with this many characters, and words, of average figures.
+PRIOR_CHARS, PRIOR_WORDS = 40, 20
+# Log probabilities are added up in whole numbers of this part, so that reruns agree.
+UNIT = 1 / 1024
+# Scores of different texts are broadcast up to this number (24 MB), else joined by a shuffle.
+MAX_BROADCAST = 1_000_000
+
+_TOKEN = re.compile(r"\w+|[^\w\s]+")
+# Numbers of the shapes; frequent words follow them.
+START, LOWER, CAPITALISED, UPPER, DIGITS, MARKS, SHAPES = range(7)
+# A pair's number is that of its first word times this, plus that of its second.
+_PAIR = 1 << 20
+
+
+def _shape(word: str) -> int:
+    first = word[0]
+    if first.isalpha():
+        return LOWER if not first.isupper() else UPPER if len(word) > 1 and word.isupper() else CAPITALISED
+    return DIGITS if first.isalnum() else MARKS
+
+
+class _Numbers(dict):
+    """Numbers of frequent words; other words get that of their shape and are put aside."""
+
+    def __init__(self, words: Iterable[str]) -> None:
+        super().__init__((w, i) for i, w in enumerate(words, SHAPES))
+        self.others: list[str] = []
+
+    def __missing__(self, word: str) -> int:
+        self.others.append(word)
+        return _shape(word)
 
 
 @dataclass(frozen=True)
-class QualityModel:
-    """Surprise of each run, its mean over trusted text, and thresholds by language."""
-
-    surprise: np.ndarray
-    mean: float
-    thresholds: dict[str | None, float]
-    other: float  # threshold of languages without trusted documents
-
-
-def _count_runs(texts: DataFrame, text: str) -> DataFrame:
-    """Count ``c`` of each ``run`` in each ``half`` of the texts, summed up within each task first."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((2, SYMBOLS**ORDER), np.int64)
-        for batch in batches:
-            for half, t in zip(batch.column(0), batch.column(1)):
-                if t.is_valid:
-                    found, n = np.unique(runs(t.as_py()), return_counts=True)
-                    total[half.as_py()][found] += n
-        half, found = np.nonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(half), pa.array(found), pa.array(total[half, found])],
-                                         ["half", "run", "c"])
+class Symbols:
+    """Frequent words, and frequent characters as one string."""
+
+    words: list[str]
+    chars: str
+
+    @cached_property
+    def _numbers(self) -> _Numbers:
+        return _Numbers(self.words)
+
+    @cached_property
+    def _classes(self) -> np.ndarray:
+        """Class of each character: 0 for blanks, 1 for rare ones; those beyond the first plane count as its last."""
+        classes = np.ones(1 << 16, np.int64)
+        classes[ord(" ")] = 0
+        for i, char in enumerate(self.chars, 2):
+            classes[min(ord(char), (1 << 16) - 1)] = i
+        return classes
+
+    def read(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Numbers of a text's words after START, and the character runs of those that aren't frequent."""
+        numbers = self._numbers
+        numbers.others = []
+        found = np.fromiter(map(numbers.__getitem__, _TOKEN.findall(text)), np.int64)
+        return np.concatenate([[START], found]), self.runs(numbers.others)
+
+    def runs(self, words: list[str]) -> np.ndarray:
+        """The number of the run of ORDER characters that ends at each character of the words and behind them."""
+        if not words:
+            return np.empty(0, np.int64)
+        gap = " " * (ORDER - 1)
+        codes = np.frombuffer((gap + gap.join(words) + gap).encode("utf-32-le", "replace"), np.uint32)
+        symbols = self._classes[np.minimum(codes, (1 << 16) - 1)]
+        runs = np.zeros(len(symbols) - ORDER + 1, np.int64)
+        for i in range(ORDER):
+            runs = runs * SYMBOLS + symbols[i:i + len(runs)]
+        return runs
 
-    return (texts.select("half", text).mapInArrow(count, "half long, run long, c long")
-            .groupBy("half", "run").agg(F.sum("c").alias("c")))
 
-
-def _order(counts: DataFrame) -> tuple[np.ndarray, ...]:
-    """Of one order: runs, their discounted shares, contexts, and the weight each leaves to the lower order."""
-    n = [r or 0 for r in counts.agg(*(F.count_if(F.col("c") == i) for i in range(1, 5))).first()]
+@dataclass(frozen=True)
+class QualityModel:
+    """What scoring needs; arrays with two rows hold one for each half of the trusted documents."""
+
+    symbols: Symbols
+    spelling: np.ndarray  # surprise of each character run
+    left: np.ndarray  # log of the weight that each first word leaves to the model of single words
+    single: np.ndarray  # log probability of each word by itself
+    discounts: np.ndarray
+    totals: np.ndarray  # occurrences of each first word
+    pairs: np.ndarray  # frequent pairs in order, and by how much each is likelier than by single words
+    gains: np.ndarray
+    rare: str | None = None  # folder with the counts of all other pairs
+    means: tuple[float, float] = (0.0, 0.0)  # of surprise by character and coherence by word
+    limits: dict[str | None, tuple[float, float]] | None = None  # by language
+    other: tuple[float, float] = (float("inf"), -float("inf"))  # for languages without trusted documents
+
+
+def _discounts(n: list[int]) -> list[float]:
+    """Discounts of things seen once, twice and more often, from how many were seen 1 to 4 times."""
     # Where counts of counts are missing, as in tiny corpora, the discounts are those of large ones.
     y = n[0] / (n[0] + 2 * n[1]) if all(n) else 0.0
-    discounts = [i + 1 - (i + 2) * y * n[i + 1] / n[i] if all(n) else 0.5 + 0.25 * i for i in range(3)]
-    discounts = [min(max(d, 0.1), i + 0.9) for i, d in enumerate(discounts)]
-    discount = F.when(F.col("c") == 1, discounts[0]).when(F.col("c") == 2, discounts[1]).otherwise(discounts[2])
-    shares = counts.withColumn("context", F.floor(F.col("run") / SYMBOLS)).withColumn("d", discount)
-    totals = shares.groupBy("context").agg(F.sum("c").alias("total"), F.sum("d").alias("left"))
-    joined = shares.join(totals, "context").select("run", ((F.col("c") - F.col("d")) / F.col("total")).alias("share"))
-    seen = joined.toArrow()
-    weights = totals.select("context", (F.col("left") / F.col("total")).alias("weight")).toArrow()
-    return tuple(t.column(i).to_numpy() for t in (seen, weights) for i in range(2))
+    found = [i + 1 - (i + 2) * y * n[i + 1] / n[i] if all(n) else 0.5 + 0.25 * i for i in range(3)]
+    return [min(max(d, 0.1), i + 0.9) for i, d in enumerate(found)]
 
 
-def _surprise(counts: DataFrame) -> np.ndarray:
-    """Negative log probability of the last symbol of every run, given those before it.
-
-    Only tables bounded by the number of runs, SYMBOLS to the power of ORDER, reach the driver.
-    """
-    levels = []
-    for order in range(ORDER, 0, -1):
-        levels.append(_order(counts))
+def _levels(counts: np.ndarray, symbols: int, orders: int) -> np.ndarray:
+    """Probability of the last symbol of every run given those before it, from the counts of all runs."""
+    p = np.full(1, 1 / symbols)
+    levels = [counts]
+    for order in range(orders - 1, 0, -1):
         # Lower orders count in how many different contexts a run occurs, not how often.
-        counts = counts.groupBy((F.col("run") % SYMBOLS**(order - 1)).alias("run")).agg(F.count("*").alias("c"))
-    p = np.full(SYMBOLS, 1 / SYMBOLS)
-    for order, (run, share, context, weight) in enumerate(reversed(levels), 1):
-        left = np.ones(SYMBOLS**(order - 1))
-        left[context.astype(np.int64)] = weight
-        p = np.repeat(left, SYMBOLS) * (p if order == 1 else np.tile(p, SYMBOLS))
-        p[run] += share
-    return -np.log(p).astype(np.float32)
-
-
-def _scored(df: DataFrame, surprise: np.ndarray, mean: float, text: str, score: str) -> DataFrame:
-    bound_batches(df.sparkSession)
-    table = df.sparkSession.sparkContext.broadcast(surprise)  # of fixed size
-
-    @F.arrow_udf("double")
-    def measure(texts: pa.Array) -> pa.Array:
-        out = []
-        for t in texts:
-            found = runs(t.as_py() or "")
-            total = float(table.value[found].sum(dtype=np.float64)) + PRIOR_SYMBOLS * mean
-            out.append(float(np.exp(total / (len(found) + PRIOR_SYMBOLS))))
-        return pa.array(out, pa.float64())
+        levels.append((levels[-1].reshape(symbols, -1) > 0).sum(axis=0))
+    for order, c in enumerate(reversed(levels), 1):
+        d = np.array([0.0, *_discounts([int((c == i).sum()) for i in range(1, 5)])])[np.minimum(c, 3)]
+        c, d = c.reshape(-1, symbols), d.reshape(-1, symbols)
+        total = c.sum(axis=1, keepdims=True)
+        lower = p if order == 1 else np.tile(p.reshape(-1, symbols), (symbols, 1))
+        p = np.where(total > 0, (c - d + d.sum(axis=1, keepdims=True) * lower) / np.maximum(total, 1), lower)
+    return p.ravel()
+
+
+def _frequent(docs: DataFrame) -> Symbols:
+    """Words and characters that are frequent in all texts."""
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            words, chars = Counter(), Counter()
+            for text in batch.column("text").to_pylist():
+                words.update(_TOKEN.findall(text))
+                chars.update(text)
+            for kind, found in enumerate((words, chars)):
+                yield pa.RecordBatch.from_pydict({
+                    "kind": pa.array([kind] * len(found), pa.int32()), "item": pa.array(found.keys(), pa.string()),
+                    "n": pa.array(found.values(), pa.int64())})
+
+    path = new_run_dir(docs.sparkSession, "words")
+    docs.select("text").mapInArrow(count, "kind int, item string, n long").groupBy("kind", "item").agg(
+        F.sum("n").alias("n")).where(f"n > 1 or length(item) <= {LONGEST_WORD}").write.parquet(path)
+    found = docs.sparkSession.read.parquet(path)
+    total = found.where("kind = 0").agg(F.sum("n")).first()[0] or 0
+    words = found.where((F.col("kind") == 0) & (F.col("n") >= max(total * FREQUENT, 2))
+                        & (F.length("item") <= LONGEST_WORD)).select("item").toArrow()
+    chars = found.where("kind = 1 and trim(item) != ''").orderBy(F.desc("n"), "item").limit(SYMBOLS - 2).select("item").toArrow()
+    return Symbols(sorted(words["item"].to_pylist()), "".join(chars["item"].to_pylist()))
+
+
+def _count(docs: DataFrame, symbols: Symbols) -> DataFrame:
+    """Occurrences ``n0`` and ``n1`` in either half of word pairs (kind 0) and character runs (kind 1)."""
+    shared = docs.sparkSession.sparkContext.broadcast(symbols)
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = ([[], []], [[], []])
+            for key, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist()):
+                words, runs = shared.value.read(text)
+                found[0][key & 1].append(words[:-1] * _PAIR + words[1:])
+                found[1][key & 1].append(runs)
+            for kind, halves in enumerate(found):
+                for half, grams in enumerate(halves):
+                    gram, n = np.unique(np.concatenate([np.empty(0, np.int64), *grams]), return_counts=True)
+                    none = np.zeros(len(gram), np.int64)
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(none.astype(np.int32) + kind), pa.array(gram), pa.array(none if half else n), pa.array(n if half else none)],
+                        ["kind", "gram", "n0", "n1"])
+
+    return (docs.select("key", "text").mapInArrow(count, "kind int, gram long, n0 long, n1 long")
+            .groupBy("kind", "gram").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1")))
+
+
+def _gains(model: QualityModel, pairs: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """By how much either half makes each pair likelier than its words by themselves, in units."""
+    first, second = pairs // _PAIR, pairs % _PAIR
+    gains = []
+    for half, n in enumerate(counts):
+        share = (n - model.discounts[half][np.minimum(n, 3)]) / np.maximum(model.totals[half][first], 1)
+        gains.append(np.log1p(share * np.exp(-model.left[half][first] - model.single[half][second])))
+    return np.rint(np.array(gains) / UNIT).astype(np.int64).reshape(2, -1)
+
+
+def _pair_model(counts: DataFrame, symbols: Symbols, spelling: np.ndarray, path: str) -> QualityModel:
+    """The model of word pairs; what is kept for each word, and frequent pairs, pass through the driver."""
+    size = SHAPES + len(symbols.words)
+    seen = [f"n{half}" for half in (0, 1)]
+    row = counts.agg(*(F.count_if(F.col(n) == i) for n in seen for i in range(1, 5)), F.sum(F.col("n0") + F.col("n1"))).first()
+    discounts = np.array([[0.0, *_discounts(list(row[4 * half:4 * half + 4]))] for half in (0, 1)])
+    discount = [F.element_at(F.array(*map(F.lit, d.tolist())), (F.least(n, F.lit(3)) + 1).cast("int")) for n, d in zip(seen, discounts)]
+    first = counts.groupBy(F.floor(F.col("gram") / _PAIR).alias("word")).agg(
+        *(F.sum(n).alias(n) for n in seen), *(F.sum(d).alias(f"d{half}") for half, d in enumerate(discount))).toArrow()
+    second = counts.groupBy((F.col("gram") % _PAIR).alias("word")).agg(*(F.count_if(F.col(n) > 0).alias(n) for n in seen)).toArrow()
+    totals, left, single = np.zeros((2, size), np.int64), np.zeros((2, size)), np.zeros((2, size))
+    for half, n in enumerate(seen):
+        totals[half][first["word"].to_numpy()] = first[n].to_numpy()
+        weight = np.zeros(size)
+        weight[first["word"].to_numpy()] = first[f"d{half}"].to_numpy()
+        left[half] = np.log(np.where(totals[half] > 0, weight / np.maximum(totals[half], 1), 1.0))
+        contexts = np.zeros(size, np.int64)
+        contexts[second["word"].to_numpy()] = second[n].to_numpy()
+        single[half] = np.log(_levels(contexts, size, 1))
+    model = QualityModel(symbols, spelling, left, single, discounts, totals, np.empty(0, np.int64), np.empty((2, 0), np.int64), path)
+    frequent = counts.where(F.col("n0") + F.col("n1") >= max((row[8] or 0) * FREQUENT, 1)).orderBy("gram").toArrow()
+    pairs = frequent["gram"].to_numpy()
+    return replace(model, pairs=pairs, gains=_gains(model, pairs, np.array([frequent[n].to_numpy() for n in seen])))
+
+
+def _find(wanted: np.ndarray, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Whether each wanted number is among the known ones, which are in order, and where."""
+    if not len(known):
+        return np.zeros(len(wanted), bool), np.zeros(len(wanted), np.int64)
+    at = np.minimum(np.searchsorted(known, wanted), len(known) - 1)
+    return known[at] == wanted, at
+
+
+def _shard(pairs: np.ndarray, shards: int) -> np.ndarray:
+    mixed = pairs.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    return ((mixed >> np.uint64(32)) % np.uint64(shards)).astype(np.int64)
+
+
+def _by_shard(pairs: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
+    """Each shard with the places of its pairs."""
+    shard = _shard(pairs, shards)
+    order = np.argsort(shard, kind="stable")
+    found, starts = np.unique(shard[order], return_index=True)
+    yield from zip(found.tolist(), np.split(order, starts[1:]))
+
+
+def _messages(rows: list[tuple[int, int, bytes, bytes]]) -> pa.RecordBatch:
+    types = [pa.int32(), pa.int32(), pa.binary(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], ["shard", "kind", "data", "keys"])
+
+
+def _joined(batches: Iterable[pa.RecordBatch], rows: int = 500_000) -> Iterator[list[np.ndarray]]:
+    """The columns of many small batches at a time."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        waiting.append(batch)
+        if len(waiting) * waiting[0].num_rows >= rows:
+            yield [c.to_numpy() for c in pa.Table.from_batches(waiting).columns]
+            waiting = []
+    if waiting:
+        yield [c.to_numpy() for c in pa.Table.from_batches(waiting).columns]
+
+
+_MESSAGE = "shard int, kind int, data binary, keys binary"
+_FIGURES = ["s0", "s1", "o0", "o1", "chars", "words", "copies"]
+_TABLE, _ASKED, _OWN = range(3)
+
+
+def _own_figures(model: QualityModel, text: str) -> tuple[list[int], np.ndarray]:
+    """A text's figures as far as they need no rare pairs, and its rare pairs."""
+    words, runs = model.symbols.read(text)
+    first, second = words[:-1], words[1:]
+    pairs = first * _PAIR + second
+    known, at = _find(pairs, model.pairs)
+    spelling = float(model.spelling[runs].sum(dtype=np.float64))
+    order = [round(float(model.left[half][first].sum()) / UNIT) + int(model.gains[half][at[known]].sum()) for half in (0, 1)]
+    surprise = [round((spelling - float(model.single[half][second].sum())) / UNIT) - order[half] for half in (0, 1)]
+    return [*surprise, *order, len(text), len(second), 1], pairs[~known]
+
+
+def _score(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """``key`` of each different text with its surprise and coherence by either half.
+
+    Rows of equal texts add up and are divided by their number at the end, so it does not matter
+    how rows are dealt to tasks, or dealt anew after an executor is lost.
+    """
+    spark = docs.sparkSession
+    shared: Broadcast[QualityModel] = spark.sparkContext.broadcast(model)
+    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
 
-    return df.withColumn(score, measure(text))
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keys, own, rare = batch.column("key").to_numpy(), [], []
+            for text in batch.column("text").to_pylist():
+                figures, pairs = _own_figures(shared.value, text)
+                own.append(figures)
+                rare.append(pairs)
+            if own:
+                yield _messages([(int(keys[0] % shards), _OWN, np.array(own, np.int64).tobytes(), keys.tobytes())])
+                doc, pairs, rows = np.repeat(np.arange(len(rare)), [len(r) for r in rare]), np.concatenate(rare), []
+                for shard, places in _by_shard(pairs, shards):
+                    asking, number = np.unique(doc[places], return_inverse=True)
+                    rows.append((shard, _ASKED, pack(pairs[places], number), keys[asking].tobytes()))
+                yield _messages(rows)
+
+    def table(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for pairs, *counts in _joined(batches):
+            rare = ~_find(pairs, shared.value.pairs)[0]
+            pairs, gains = pairs[rare], _gains(shared.value, pairs[rare], np.array(counts)[:, rare])
+            yield _messages([(shard, _TABLE, pack(pairs[own], *gains[:, own]), b"") for shard, own in _by_shard(pairs, shards)])
+
+    def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, parts, known, gains = None, [], np.empty(0, np.int64), np.empty((2, 0), np.int64)
+        for batch in batches:
+            for s, kind, data, keys in zip(*(batch.column(i).to_pylist() for i in range(4))):
+                if s != shard:
+                    shard, parts, known, gains = s, [], np.empty(0, np.int64), np.empty((2, 0), np.int64)
+                if kind == _TABLE:
+                    parts.append(np.array(unpack(data)))
+                    continue
+                if parts:
+                    whole = np.concatenate(parts, axis=1)
+                    whole = whole[:, np.argsort(whole[0])]
+                    parts, known, gains = [], whole[0], whole[1:]
+                keys = np.frombuffer(keys, np.int64)
+                if kind == _OWN:
+                    figures = np.frombuffer(data, np.int64).reshape(-1, len(_FIGURES)).T
+                else:
+                    pairs, doc = unpack(data)
+                    found, at = _find(pairs, known)
+                    more = [np.bincount(doc[found], g[at[found]], len(keys)).astype(np.int64) for g in gains]
+                    some = more[0] + more[1] > 0
+                    keys, more = keys[some], [m[some] for m in more]
+                    figures = [-more[0], -more[1], *more, *np.zeros((3, len(keys)), np.int64)]
+                yield pa.RecordBatch.from_arrays([pa.array(keys), *map(pa.array, figures)], ["key", *_FIGURES])
+
+    messages = docs.select("key", "text").mapInArrow(ask, _MESSAGE)
+    if model.rare:
+        counts = spark.read.parquet(model.rare).where("kind = 0").select("gram", "n0", "n1")
+        messages = messages.union(counts.mapInArrow(table, _MESSAGE))
+    sums = (messages.repartition(shards, "shard").sortWithinPartitions("shard", "kind")
+            .mapInArrow(answer, "key long, " + ", ".join(f"{c} long" for c in _FIGURES))
+            .groupBy("key").agg(*(F.sum(c).alias(c) for c in _FIGURES)))
+    one = [F.col(c) / F.col("copies") for c in _FIGURES[:-1]]
+    return sums.select("key", *((c * UNIT if i < 4 else c).alias(n) for i, (c, n) in enumerate(zip(one, _FIGURES))))
+
+
+def _perplexity(surprise: Column, means: tuple[float, float]) -> Column:
+    return F.exp((surprise + PRIOR_CHARS * means[0]) / (F.col("chars") + PRIOR_CHARS))
+
+
+def _coherence(order: Column, means: tuple[float, float]) -> Column:
+    return (order + PRIOR_WORDS * means[1]) / (F.col("words") + PRIOR_WORDS)
+
+
+def _key(text: str) -> Column:
+    """Stands for a text, so that texts need not be moved."""
+    return F.xxhash64(text).bitwiseAND(F.lit((1 << 63) - 1))
 
 
 def fit(trusted: DataFrame, text: str = "text", lang: str = "lang") -> QualityModel:
     """The model of all ``trusted`` documents and the thresholds of their languages.
 
-    One number for each language reaches the driver. Copies of a text share a half, so that
-    none is judged by itself. Without trusted text every document passes.
+    Copies of a text share a half, so that none is judged by itself; only the spelling of rare
+    words is learned from both halves. Without trusted text every document passes.
     """
-    work_root(trusted.sparkSession)
-    bound_batches(trusted.sparkSession)
-    docs = trusted.where(F.trim(text) != "").select(
-        text, F.col(lang).alias("l"), F.pmod(F.xxhash64(text), F.lit(2)).alias("half"))
-    counts = _count_runs(docs, text).checkpoint()
-    halves = [_surprise(counts.where(F.col("half") == half).select("run", "c")) for half in (0, 1)]
-    surprise = (halves[0] + halves[1]) / 2
-    found = counts.toArrow()
-    c = found.column("c").to_numpy()
-    mean = float((surprise[found.column("run").to_numpy()] * c).sum() / max(c.sum(), 1))
-    rows = [r for half in (0, 1) for r in
-            _scored(docs.where(F.col("half") == half), halves[1 - half], mean, text, "s")
-            .groupBy("l").agg(F.percentile_approx("s", QUANTILE).alias("limit"), F.count("*").alias("n")).collect()]
-    limits = {r.l: max(x.limit for x in rows if x.l == r.l) * MARGIN for r in rows}
+    spark = trusted.sparkSession
+    bound_batches(spark)
+    docs = trusted.where(F.trim(text) != "").select(F.col(text).alias("text"), F.col(lang).alias("l"), _key(text).alias("key"))
+    symbols, path = _frequent(docs), new_run_dir(spark, "pairs")
+    _count(docs, symbols).write.parquet(path)
+    counts = spark.read.parquet(path)
+    runs = counts.where("kind = 1").select("gram", (F.col("n0") + F.col("n1")).alias("n")).toArrow()  # of bounded number
+    seen = np.zeros(SYMBOLS**ORDER, np.int64)
+    seen[runs["gram"].to_numpy()] = runs["n"].to_numpy()
+    model = _pair_model(counts.where("kind = 0"), symbols, -np.log(_levels(seen, SYMBOLS, ORDER)).astype(np.float32), path)
+
+    figures = new_run_dir(spark, "figures")
+    _score(docs, model).write.parquet(figures)
+    scores = spark.read.parquet(figures)
+    total = scores.agg(*(F.sum(c) for c in _FIGURES[:-1])).first()
+    if not total[0]:
+        return model
+    means = ((total[0] + total[1]) / 2 / total[4], (total[2] + total[3]) / 2 / total[5])
+    unseen = [F.when(F.col("key") % 2 == 0, F.col(f"{c}1")).otherwise(F.col(f"{c}0")) for c in "so"]
+    judged = scores.select("key", _perplexity(unseen[0], means).alias("p"), _coherence(unseen[1], means).alias("c"))
+    rows = (docs.select("l", "key").join(broadcast_if_small(judged, MAX_BROADCAST), "key").groupBy("l")
+            .agg(F.percentile_approx("p", MOST_SURPRISE, 10_000).alias("p"),
+                 F.percentile_approx("c", [LEAST_COHERENCE, 0.5], 10_000).alias("c"), F.count("*").alias("n")).collect())
+    limits = {r.l: (r.p * MARGIN, 2 * r.c[0] - r.c[1]) for r in rows}
     n = sum(r.n for r in rows)
-    other = sum(limits[r.l] * r.n for r in rows) / n if n else float("inf")
-    return QualityModel(surprise, mean, limits, other)
+    other = tuple(sum(limits[r.l][i] * r.n for r in rows) / n for i in (0, 1))
+    return replace(model, means=means, limits=limits, other=other)
 
 
-def classify(df: DataFrame, model: QualityModel, text: str = "text", lang: str = "lang",
-             score: str = "perplexity", threshold: str = "threshold", kept: str = "kept") -> DataFrame:
-    """``df`` with each whole text's perplexity, its language's threshold and whether it is kept.
+def classify(df: DataFrame, model: QualityModel, text: str = "text", lang: str = "lang") -> DataFrame:
+    """``df`` with each whole text's figures, the thresholds of its language and whether it is kept.
 
-    Null, empty and blank texts are not kept. Languages without trusted documents, null among
-    them, have the mean threshold of all. Columns of ``df`` that are named like the new ones
-    are replaced. Every row is treated alone.
+    Added are perplexity (by character), threshold, coherence (by word), least_coherence and kept;
+    columns of these names are replaced. Null, empty and blank texts have no figures and are not
+    kept. Languages without trusted documents, null among them, have the mean thresholds of all.
+    Repeated rows stay and get equal results.
     """
-    limit = F.lit(model.other)
-    for name, value in model.thresholds.items():
-        limit = F.when(F.col(lang).eqNullSafe(F.lit(name)), value).otherwise(limit)
-    return (_scored(df.withColumn(threshold, limit), model.surprise, model.mean, text, score)
-            .withColumn(kept, F.coalesce((F.trim(text) != "") & (F.col(score) <= F.col(threshold)), F.lit(False))))
+    bound_batches(df.sparkSession)
+    path = new_run_dir(df.sparkSession, "figures")
+    texts = df.where(F.trim(text) != "").select(F.col(text).alias("text"), _key(text).alias("key"))
+    surprise, order = ((F.col(f"{c}0") + F.col(f"{c}1")) / 2 for c in "so")
+    _score(texts, model).select(F.col("key").alias("_scored"), _perplexity(surprise, model.means).alias("_perplexity"),
+                                _coherence(order, model.means).alias("_coherence")).write.parquet(path)
+    limits = [F.lit(x) for x in model.other]
+    for name, values in (model.limits or {}).items():
+        limits = [F.when(F.col(lang).eqNullSafe(F.lit(name)), x).otherwise(rest) for x, rest in zip(values, limits)]
+    scores = broadcast_if_small(df.sparkSession.read.parquet(path), MAX_BROADCAST)
+    rows = df.withColumn("_key", F.when(F.trim(text) != "", _key(text))).withColumns(dict(zip(("_most", "_least"), limits)))
+    return rows.join(scores, F.col("_key") == F.col("_scored"), "left").withColumns({
+        "perplexity": F.col("_perplexity"), "threshold": F.col("_most"), "coherence": F.col("_coherence"), "least_coherence": F.col("_least"),
+        "kept": F.coalesce((F.col("_perplexity") <= F.col("_most")) & (F.col("_coherence") >= F.col("_least")), F.lit(False)),
+    }).drop("_key", "_scored", "_perplexity", "_coherence", "_most", "_least")
