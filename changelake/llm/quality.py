@@ -24,6 +24,7 @@ from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 from functools import cached_property
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -36,8 +37,8 @@ from changelake.llm.packing import pack, unpack
 from changelake.operators.partitioning import broadcast_if_small
 from changelake.workspace import new_run_dir
 
-# Words, and pairs, that make up at least this share of all are looked up in place: at most 100,000.
-FREQUENT = 1e-5
+# Words, and pairs, that make up at least this share of all are frequent: at most 100,000 and 1,000,000 (24 MB).
+FREQUENT, FREQUENT_PAIRS = 1e-5, 1e-6
 # Longer words are always judged by their spelling.
 LONGEST_WORD = 40
 # The character model tells the most frequent characters apart and looks at runs of ORDER.
@@ -238,7 +239,7 @@ def _pair_model(counts: DataFrame, symbols: Symbols, spelling: np.ndarray, path:
         contexts[second["word"].to_numpy()] = second[n].to_numpy()
         single[half] = np.log(_levels(contexts, size, 1))
     model = QualityModel(symbols, spelling, left, single, discounts, totals, np.empty(0, np.int64), np.empty((2, 0), np.int64), path)
-    frequent = counts.where(F.col("n0") + F.col("n1") >= max((row[8] or 0) * FREQUENT, 1)).orderBy("gram").toArrow()
+    frequent = counts.where(F.col("n0") + F.col("n1") >= max((row[8] or 0) * FREQUENT_PAIRS, 1)).orderBy("gram").toArrow()
     pairs = frequent["gram"].to_numpy()
     return replace(model, pairs=pairs, gains=_gains(model, pairs, np.array([frequent[n].to_numpy() for n in seen])))
 
@@ -257,16 +258,23 @@ def _shard(pairs: np.ndarray, shards: int) -> np.ndarray:
 
 
 def _by_shard(pairs: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
-    """Each shard with the places of its pairs."""
+    """Each shard with the places of its pairs, smallest pair first."""
     shard = _shard(pairs, shards)
-    order = np.argsort(shard, kind="stable")
+    order = np.lexsort((pairs, shard))
     found, starts = np.unique(shard[order], return_index=True)
     yield from zip(found.tolist(), np.split(order, starts[1:]))
 
 
-def _messages(rows: list[tuple[int, int, bytes, bytes]]) -> pa.RecordBatch:
-    types = [pa.int32(), pa.int32(), pa.binary(), pa.binary()]
-    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)], ["shard", "kind", "data", "keys"])
+_MESSAGE = "shard int, kind int, block long, data binary, keys binary"
+_FIGURES = ["s0", "s1", "o0", "o1", "chars", "words", "copies"]
+_TABLE, _ASKED, _OWN = range(3)
+
+
+def _messages(rows: list[tuple[int, int, int, bytes, bytes]]) -> pa.RecordBatch:
+    """What tasks tell one another; a block is the documents that were read together."""
+    types = [pa.int32(), pa.int32(), pa.int64(), pa.binary(), pa.binary()]
+    return pa.RecordBatch.from_arrays([pa.array([r[i] for r in rows], t) for i, t in enumerate(types)],
+                                      ["shard", "kind", "block", "data", "keys"])
 
 
 def _joined(batches: Iterable[pa.RecordBatch], rows: int = 500_000) -> Iterator[list[np.ndarray]]:
@@ -281,11 +289,6 @@ def _joined(batches: Iterable[pa.RecordBatch], rows: int = 500_000) -> Iterator[
         yield [c.to_numpy() for c in pa.Table.from_batches(waiting).columns]
 
 
-_MESSAGE = "shard int, kind int, data binary, keys binary"
-_FIGURES = ["s0", "s1", "o0", "o1", "chars", "words", "copies"]
-_TABLE, _ASKED, _OWN = range(3)
-
-
 def _own_figures(model: QualityModel, text: str) -> tuple[list[int], np.ndarray]:
     """A text's figures as far as they need no rare pairs, and its rare pairs."""
     words, runs = model.symbols.read(text)
@@ -306,7 +309,7 @@ def _score(docs: DataFrame, model: QualityModel) -> DataFrame:
     """
     spark = docs.sparkSession
     shared: Broadcast[QualityModel] = spark.sparkContext.broadcast(model)
-    shards = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    shards, size = int(spark.conf.get("spark.sql.shuffle.partitions")), model.single.shape[1]
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -316,23 +319,25 @@ def _score(docs: DataFrame, model: QualityModel) -> DataFrame:
                 own.append(figures)
                 rare.append(pairs)
             if own:
-                yield _messages([(int(keys[0] % shards), _OWN, np.array(own, np.int64).tobytes(), keys.tobytes())])
+                yield _messages([(int(keys[0] % shards), _OWN, int(keys[0]), np.array(own, np.int64).tobytes(), keys.tobytes())])
                 doc, pairs, rows = np.repeat(np.arange(len(rare)), [len(r) for r in rare]), np.concatenate(rare), []
                 for shard, places in _by_shard(pairs, shards):
                     asking, number = np.unique(doc[places], return_inverse=True)
-                    rows.append((shard, _ASKED, pack(pairs[places], number), keys[asking].tobytes()))
+                    dense = pairs[places] // _PAIR * size + pairs[places] % _PAIR
+                    rows.append((shard, _ASKED, int(keys[0]), pack(np.diff(dense, prepend=0), number), keys[asking].tobytes()))
                 yield _messages(rows)
 
     def table(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for pairs, *counts in _joined(batches):
             rare = ~_find(pairs, shared.value.pairs)[0]
             pairs, gains = pairs[rare], _gains(shared.value, pairs[rare], np.array(counts)[:, rare])
-            yield _messages([(shard, _TABLE, pack(pairs[own], *gains[:, own]), b"") for shard, own in _by_shard(pairs, shards)])
+            yield _messages([(shard, _TABLE, 0, pack(pairs[own], *gains[:, own]), b"") for shard, own in _by_shard(pairs, shards)])
 
     def answer(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         shard, parts, known, gains = None, [], np.empty(0, np.int64), np.empty((2, 0), np.int64)
         for batch in batches:
-            for s, kind, data, keys in zip(*(batch.column(i).to_pylist() for i in range(4))):
+            rows = []
+            for s, kind, block, data, keys in zip(*(batch.column(i).to_pylist() for i in range(5))):
                 if s != shard:
                     shard, parts, known, gains = s, [], np.empty(0, np.int64), np.empty((2, 0), np.int64)
                 if kind == _TABLE:
@@ -342,24 +347,39 @@ def _score(docs: DataFrame, model: QualityModel) -> DataFrame:
                     whole = np.concatenate(parts, axis=1)
                     whole = whole[:, np.argsort(whole[0])]
                     parts, known, gains = [], whole[0], whole[1:]
-                keys = np.frombuffer(keys, np.int64)
+                if kind == _ASKED:
+                    dense, doc = unpack(data)
+                    dense, keys = np.cumsum(dense), np.frombuffer(keys, np.int64)
+                    found, at = _find(dense // size * _PAIR + dense % size, known)
+                    more = np.array([np.bincount(doc[found], g[at[found]], len(keys)) for g in gains]).astype(np.int64)
+                    some = more.any(axis=0)
+                    data, keys = pack(*more[:, some]), keys[some].tobytes()
+                rows.append((s, kind, block, data, keys))
+            yield _messages(rows)
+
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(batch.column(i).to_pylist() for i in range(1, 5))))
+        for _, block in groupby(rows, key=lambda row: row[1]):
+            all_keys, all_figures = [], []
+            for kind, _, data, keys in block:
+                all_keys.append(np.frombuffer(keys, np.int64))
                 if kind == _OWN:
-                    figures = np.frombuffer(data, np.int64).reshape(-1, len(_FIGURES)).T
+                    all_figures.append(np.frombuffer(data, np.int64).reshape(-1, len(_FIGURES)))
                 else:
-                    pairs, doc = unpack(data)
-                    found, at = _find(pairs, known)
-                    more = [np.bincount(doc[found], g[at[found]], len(keys)).astype(np.int64) for g in gains]
-                    some = more[0] + more[1] > 0
-                    keys, more = keys[some], [m[some] for m in more]
-                    figures = [-more[0], -more[1], *more, *np.zeros((3, len(keys)), np.int64)]
-                yield pa.RecordBatch.from_arrays([pa.array(keys), *map(pa.array, figures)], ["key", *_FIGURES])
+                    more = np.array(unpack(data)).T
+                    all_figures.append(np.hstack([-more, more, np.zeros((len(more), 3), np.int64)]))
+            found, number = np.unique(np.concatenate(all_keys), return_inverse=True)
+            sums = np.zeros((len(found), len(_FIGURES)), np.int64)
+            np.add.at(sums, number, np.concatenate(all_figures))
+            yield pa.RecordBatch.from_arrays([pa.array(found), *map(pa.array, sums.T)], ["key", *_FIGURES])
 
     messages = docs.select("key", "text").mapInArrow(ask, _MESSAGE)
     if model.rare:
         counts = spark.read.parquet(model.rare).where("kind = 0").select("gram", "n0", "n1")
         messages = messages.union(counts.mapInArrow(table, _MESSAGE))
     sums = (messages.repartition(shards, "shard").sortWithinPartitions("shard", "kind")
-            .mapInArrow(answer, "key long, " + ", ".join(f"{c} long" for c in _FIGURES))
+            .mapInArrow(answer, _MESSAGE).repartition(shards, "block").sortWithinPartitions("block")
+            .mapInArrow(add_up, "key long, " + ", ".join(f"{c} long" for c in _FIGURES))
             .groupBy("key").agg(*(F.sum(c).alias(c) for c in _FIGURES)))
     one = [F.col(c) / F.col("copies") for c in _FIGURES[:-1]]
     return sums.select("key", *((c * UNIT if i < 4 else c).alias(n) for i, (c, n) in enumerate(zip(one, _FIGURES))))

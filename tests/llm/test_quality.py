@@ -51,7 +51,7 @@ def run(number):
 
 
 def test_scores_equal_a_plain_model(spark, monkeypatch):
-    monkeypatch.setattr(quality, "FREQUENT", 0.01)  # so that many pairs are joined rather than looked up in place
+    monkeypatch.setattr(quality, "FREQUENT_PAIRS", 0.01)  # so that many pairs are joined rather than looked up in place
     words, rng = "the cat sat on a mat The dog saw 3 ducks , . ! é Straße".split(), random.Random(3)
     texts = [" ".join(rng.choices(words, [1 / i for i in range(1, len(words) + 1)], k=60)) + f" rare{i}" for i in range(40)]
     df = spark.createDataFrame([(t, "en") for t in texts], "text string, lang string")
