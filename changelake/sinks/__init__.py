@@ -3,6 +3,7 @@
 from changelake.sinks.files import write_json_documents, write_staging
 from changelake.sinks.jdbc import write_jdbc
 from changelake.sinks.tables import (
+    append_loads,
     append_once,
     append_table,
     create_view,
@@ -17,6 +18,7 @@ from changelake.sinks.tables import (
 )
 
 __all__ = [
+    "append_loads",
     "append_once",
     "append_table",
     "create_view",

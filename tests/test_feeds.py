@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from changelake.plans.data import change_log_source, staged_users
 from changelake.plans.lake import compact_table
 from changelake.schemas import LAKE_SCHEMA, REPLICA_SCHEMA
-from changelake.sinks.tables import append_once, append_table, ensure_table
+from changelake.sinks.tables import append_loads, append_once, append_table, ensure_table
 from changelake.streaming import jobs
 from changelake.streaming.versioned import VersionedTable
 from changelake.workspace import unique_name
@@ -67,6 +67,19 @@ def test_loads_are_remembered_after_compaction(spark, scratch):
         append_once(spark.createDataFrame([(f"b{i}", 1)], COUNTS), table, f"three/{i}")
 
 
+def test_several_loads_in_one_write(spark, scratch):
+    table = ensure_table(spark, unique_name("several"), COUNTS, f"{scratch}/t")
+    rows = spark.createDataFrame([("a", 1), ("a", 1), ("b", 2), ("c", 3)], COUNTS)
+    assert append_once(rows.where("country = 'b'"), table, "b")
+    for _ in range(2):
+        append_loads(rows, table, F.col("country"), ["a", "b", "none"])
+        assert sorted(map(tuple, spark.table(table).collect())) == [("a", 1), ("a", 1), ("b", 2)]
+    for name in ("a", "none"):
+        assert not append_once(rows, table, name)
+    append_loads(rows, table, F.col("country"), ["c"])
+    assert spark.table(table).count() == 4
+
+
 def test_an_interrupted_load_shows_nothing(spark, scratch):
     table = ensure_table(spark, unique_name("half"), COUNTS, f"{scratch}/t")
     bad = spark.createDataFrame([("a", 1), ("b", 2)], COUNTS).withColumn(

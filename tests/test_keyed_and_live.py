@@ -7,6 +7,7 @@ import tempfile
 import pandas as pd
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from changelake.functions.columns import utc_day
 from changelake.operators.changes import APPLIED_OPS, scope_changes
@@ -70,6 +71,26 @@ def test_refused_rows_and_repeated_loads(spark, scratch):
             ("b1", "exists", "x"), ("b1", "null", "n"), ("b1", "repeated", "c"), ("b1", "repeated", "d"), ("b2", "exists", "f")]
 
 
+def test_many_batches_take_few_loads(spark, scratch, monkeypatch):
+    # Made-up rows: batch, id and title. Every id comes in several batches, in some with two titles.
+    staged = [(f"b{b:02}", i, f"{b % 7}{copy}") for b in range(20) for i in range(b % 3, 30, 3) for copy in range(1 + (b + i) % 2)]
+    rest = [None] * (len(USER_COLUMNS) - 1)
+    stored = spark.createDataFrame([(i, "old", *rest) for i in (3, 7)], LAKE_SCHEMA)
+    stored.write.parquet(f"{scratch}/user_snapshot.parquet")
+    batches = spark.createDataFrame([(i, t, *rest, b) for b, i, t in [*staged, ("b05", None, "n")]],
+                                    T.StructType([*LAKE_SCHEMA.fields, T.StructField("batch_id", T.StringType())]))
+    batches.write.parquet(f"{scratch}/staged_users.parquet")
+    want = {3: ("old", None), 7: ("old", None)}
+    for name in sorted({b for b, *_ in staged}):
+        own = [(i, t) for b, i, t in staged if b == name]
+        want |= {i: (t, name) for i, t in own if i not in want and sum(i == other for other, _ in own) == 1}
+    writes, add = [], keyed.add_keyed
+    monkeypatch.setattr(keyed, "add_keyed", lambda *args: (writes.append(1), add(*args)))
+    got = keyed.load_staging_with_key_check(spark, scratch).select("id", "title", "batch_id").collect()
+    assert len(got) == len(want) and {r.id: (r.title, r.batch_id) for r in got} == want
+    assert 3 <= len(writes) <= 1 + keyed.MAX_LOADS
+
+
 def test_live_counts_equal_a_recount_after_every_batch(spark, sf0001, scratch):
     events, snapshot = change_events(spark, sf0001), user_snapshot(spark, sf0001)
     state = VersionedTable(spark, f"{scratch}/state", jobs.STATE_SCHEMA, ["id"])
