@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from changelake.plans.data import change_log_source, staged_users
+from changelake.plans.feeds import FED_SCHEMA, add_staged_batches
 from changelake.plans.lake import compact_table
 from changelake.schemas import LAKE_SCHEMA, REPLICA_SCHEMA
 from changelake.sinks.tables import append_loads, append_once, append_table, ensure_table
@@ -80,6 +81,21 @@ def test_several_loads_in_one_write(spark, scratch):
     assert spark.table(table).count() == 4
 
 
+def test_more_batches_take_no_more_jobs(spark, scratch):
+    jobs = []
+    for n in (2, 12):
+        table = ensure_table(spark, unique_name("batches"), FED_SCHEMA, f"{scratch}/t{n}")
+        names = [f"b{i}" for i in range(n)]
+        staged = spark.range(60).withColumn("batch_id", F.concat(F.lit("b"), F.col("id") % n))
+        spark.sparkContext.setJobGroup(table, "batches")
+        for _ in range(2):
+            add_staged_batches(staged, names, table)
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(table)))
+        assert spark_rows(spark.table(table).select("batch_id", "id")) == spark_rows(staged.select("batch_id", "id"))
+    assert jobs[0] == jobs[1] > 0
+
+
 def test_an_interrupted_load_shows_nothing(spark, scratch):
     table = ensure_table(spark, unique_name("half"), COUNTS, f"{scratch}/t")
     bad = spark.createDataFrame([("a", 1), ("b", 2)], COUNTS).withColumn(
