@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from changelake.operators.changes import keyed_changes
 from changelake.operators.ordered import DEFAULT_PIECE_ROWS, join_unique, with_running_sum
+from changelake.operators.partitioning import broadcast_if_small
 
 
 def committed(changes: DataFrame, arrivals: DataFrame) -> DataFrame:
@@ -56,5 +57,26 @@ def rows_after(ends: DataFrame, existing: DataFrame, changes: DataFrame, piece_r
 
 
 def changes_by_commit(changes: DataFrame, events: DataFrame) -> DataFrame:
-    """In-scope changes (``keyed_changes``) with the ``commit_seq`` of ``committed`` events."""
-    return keyed_changes(changes).join(events.select("seq", "commit_seq"), "seq")
+    """In-scope changes as ``id``, ``seq`` and ``op``, with the ``commit_seq`` of ``committed`` events."""
+    return keyed_changes(changes).select("id", "seq", "op").join(events.select("seq", "commit_seq"), "seq")
+
+
+def changes_of_commits(changes: DataFrame, events: DataFrame, after: int | None, upto: int | None) -> DataFrame:
+    """The ``changes`` whose commits end behind position ``after`` and not behind ``upto``.
+
+    Nearly all of them lie between these positions themselves and are read from there. Only events
+    of commits that reach across an end are looked up, so the payloads are not shuffled for it.
+    """
+    def between(position: str) -> Column:
+        behind = F.lit(True) if after is None else F.col(position) > after
+        return behind if upto is None else behind & (F.col(position) <= upto)
+
+    inside = between("commit_seq")
+    across = events.where(inside != between("seq")).select("seq", inside.alias("_inside"))
+    first = across.agg(F.min("seq")).first()[0]
+    if first is None:
+        return changes.where(between("seq"))
+    if after is not None:
+        changes = changes.where(F.col("seq") >= min(first, after))
+    return (changes.join(broadcast_if_small(across), "seq", "left")
+            .where(F.coalesce("_inside", between("seq"))).drop("_inside"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from changelake.operators import commits, state as st
-from changelake.operators.changes import scope_changes
+from changelake.operators.changes import keyed_changes, scope_changes
 from changelake.plans.changelog import SCOPED_EVENTS_SQL
 from changelake.plans.data import change_events, event_arrivals, user_snapshot
 from changelake.streaming.jobs import STATE_SCHEMA
@@ -25,18 +25,15 @@ def replay_commits(spark: SparkSession, data_dir: str, users: VersionedTable, ro
     path = new_run_dir(spark, "commits")
     commits.committed(change_events(spark, data_dir), event_arrivals(spark, data_dir)).write.parquet(f"{path}/events")
     events = spark.read.parquet(f"{path}/events")
-    commits.changes_by_commit(scope_changes(change_events(spark, data_dir)), events).write.parquet(f"{path}/changes")
+    log = scope_changes(change_events(spark, data_dir))
+    commits.changes_by_commit(log, events).write.parquet(f"{path}/changes")
     changes = spark.read.parquet(f"{path}/changes")
     users.change(st.snapshot_state(user_snapshot(spark, data_dir)), lambda _, new: new, "snapshot", 0)
     shares = [i / rounds for i in range(1, rounds)]
     cuts = events.agg(F.percentile_approx("commit_seq", shares)).first()[0] or []
     for number, (after, upto) in enumerate(zip([None, *cuts], [*cuts, None])):
-        own = changes
-        if after is not None:
-            own = own.where(F.col("commit_seq") > after)
-        if upto is not None:
-            own = own.where(F.col("commit_seq") <= upto)
-        users.change(own, st.apply_changes, "commits", number)
+        own = commits.changes_of_commits(log, events, after, upto)
+        users.change(keyed_changes(own), st.apply_changes, "commits", number)
     return events, changes
 
 

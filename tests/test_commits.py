@@ -55,3 +55,18 @@ def test_rows_after_each_commit(spark, piece_rows):
             if at <= end:
                 last[i] = max(last.get(i, (0, "delete")), (seq, op))
         assert got[end] == sum(op != "delete" for _, op in last.values())
+
+
+@pytest.mark.parametrize("commit_of", [{}, {3: 7, 7: 7}, {1: 9, 9: 9, 4: 6, 6: 6}, {n: 10 for n in range(1, 11)}])
+def test_changes_are_dealt_by_the_end_of_their_commit(spark, commit_of):
+    events = spark.createDataFrame([(n, commit_of.get(n, n)) for n in range(1, 11)], "seq long, commit_seq long")
+    log = spark.createDataFrame([(n, f"p{n}") for n in [*range(1, 11), 3]], "seq long, payload string")
+    for after, upto in [(None, 3), (3, 6), (6, 7), (7, None), (None, None)]:
+        got = sorted(r.seq for r in commits.changes_of_commits(log, events, after, upto).collect())
+        ends = {n: commit_of.get(n, n) for n in range(1, 11)}
+        assert got == sorted(n for n in [*range(1, 11), 3] if (after or 0) < ends[n] <= (upto or 10))
+
+
+def test_payloads_are_not_stored_again(spark, sf0001):
+    users = VersionedTable(spark, f"{tempfile.mkdtemp(prefix='commits-test-')}/users", STATE_SCHEMA, ["id"])
+    assert set(replay_commits(spark, sf0001, users)[1].columns) == {"id", "seq", "op", "commit_seq"}
