@@ -124,6 +124,20 @@ def test_streams_keep_their_state_on_disk(spark, sf0001, scratch):
     assert "RocksDB" not in (spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) or "")
 
 
+def test_state_has_no_more_parts_than_the_cores_can_use(spark, sf0001, scratch):
+    setting, cores = "spark.sql.shuffle.partitions", spark.sparkContext.defaultParallelism
+    _land(spark, change_events(spark, sf0001), f"{scratch}/landing", 2, 3)
+    before, wanted = spark.conf.get(setting), {4 * cores: 2 * cores, 1: 1}
+    try:
+        for number, parts in wanted.items():
+            spark.conf.set(setting, number)
+            jobs.dedupe_events(spark, f"{scratch}/landing", f"{scratch}/out-{number}", f"{scratch}/ck-{number}").awaitTermination()
+            assert spark.conf.get(setting) == str(number)
+            assert len([name for name in os.listdir(f"{scratch}/ck-{number}/state/0") if name.isdigit()]) == parts
+    finally:
+        spark.conf.set(setting, before)
+
+
 def test_window_counts_count_late_events(spark, sf0001, scratch):
     events = change_events(spark, sf0001)
     landing = f"{scratch}/landing"
