@@ -1,11 +1,13 @@
 """Byte-pair encoding and decoding of texts for a given public tokenizer file.
 
-A piece of text is encoded by dynamic programming over its prefixes. Every prefix has one
-encoding, so its last token is all that must be stored. An automaton over the vocabulary
-lists the tokens that end at each position; a listed token is the last one of the prefix
-exactly if merging would leave the border to the token before it open, which the merge
-ranks of the two tokens decide. Following the stored tokens back from the end gives the
-ids. The time is linear in the length of the piece, with no limit on it.
+A text is put in lower case and split into pieces as the tokenizer file says, and the pieces are
+joined with a space behind each. The space stands for the word-end mark, as no piece holds one.
+That turns the file's vocabulary into one of plain bytes, which ``tiktoken`` merges for a whole
+text at a time; nothing about earlier texts has to be remembered.
+
+``tiktoken`` joins two neighbours whenever the vocabulary holds what they make together, whatever
+merges the file lists. Both come to the same as long as the vocabulary holds only tokens that the
+listed merges really make of their own string, so all others are left out.
 """
 
 from __future__ import annotations
@@ -16,22 +18,55 @@ import re
 import struct
 from functools import lru_cache
 
-import ahocorasick
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from changelake.llm.batches import bound_batches
 
-# White space as Unicode defines it. Pieces never cross it.
-_CHUNK = re.compile(r"[^\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+")
-# Pieces of lower-case printable ASCII, as the tokenizer's own pattern splits them.
-_ASCII_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^a-z0-9]+")
-# Chunks, pieces and token pairs that a worker remembers: so many of each, and none longer than this.
-_REMEMBERED, _REMEMBERED_LENGTH = 250_000, 48
-_END = "\n"  # stands for the end-of-word mark; the byte alphabet does not hold it
+# Texts of these characters need no normalizer but lower case, and are split by the pattern below.
+_LATIN = re.compile("[\0-\u017f\u2010-\u2027\u20ac]*")
+_LETTERS, _DIGITS, _BLANKS = "a-z\xaa\xb5\xba\xdf-\xf6\xf8-\u017f", "0-9\xb2\xb3\xb9\xbc-\xbe", "\t-\r \x85\xa0"
+_PIECES = re.compile(f"'s|'t|'re|'ve|'m|'ll|'d|[{_LETTERS}]+|[{_DIGITS}]|[^{_LETTERS}{_DIGITS}{_BLANKS}]+")
+_END = b" "  # stands for the word-end mark
+
+
+def byte_alphabet() -> dict[str, int]:
+    """Letters that stand for bytes: printable Latin-1 as itself, all others from U+0100 on, in order."""
+    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in plain]
+    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
+
+
+def _made(symbols: list[str], merges: list[tuple[str, str]]) -> list[str]:
+    """The tokens that merging makes of their own string, in the order of their merges after the symbols."""
+    ranks: dict[tuple[str, str], int] = {}
+    made: dict[str, tuple[int, str, str]] = {s: (-1, "", "") for s in symbols}
+
+    def stays_open(a: str, b: str, until: int) -> bool:
+        """Whether no merge before rank ``until`` joins neighbours ``a`` and ``b`` or their parts.
+
+        Merges are undone from the latest to the earliest. Whenever one is undone, a merge
+        across the border must not have come before it; of equal merges the left one is first.
+        """
+        while ranks.get((a, b), until) >= until:
+            last_a, last_b = made[a][0], made[b][0]
+            if last_a < 0 and last_b < 0:
+                return True
+            if last_a > last_b:
+                a, until = made[a][2], last_a
+            else:
+                b, until = made[b][1], last_b + 1
+        return False
+
+    for rank, (a, b) in enumerate(merges):
+        if a in made and b in made and a + b not in made and stays_open(a, b, rank):
+            made[a + b] = rank, a, b
+        ranks[a, b] = rank
+    return list(made)
 
 
 class Codec:
@@ -44,109 +79,36 @@ class Codec:
             raise ValueError("a BPE tokenizer with a word-end mark and no decoder is needed")
         self._normalize = library.normalizer.normalize_str
         self._split = library.pre_tokenizer.pre_tokenize_str
-        vocab, mark = model["vocab"], model["end_of_word_suffix"]
+        vocab, mark, letters = model["vocab"], model["end_of_word_suffix"], byte_alphabet()
         self._special = {t["content"]: t["id"] for t in spec["added_tokens"]}
         self._special_split = re.compile("(" + "|".join(map(re.escape, self._special)) + ")")
         self._hint = os.path.commonprefix([*self._special])
         self._names = {i: t for t, i in [*vocab.items(), *self._special.items()]}
-        # For each token the rank of the merge that makes it, and its two parts.
-        self._rank, self._left, self._right, self._pair = {}, {}, {}, {}
-        for rank, (a, b) in enumerate(model["merges"]):
-            token = vocab[a + b]
-            self._pair[vocab[a], vocab[b]] = rank
-            self._rank[token], self._left[token], self._right[token] = rank, vocab[a], vocab[b]
-        self._endings = ahocorasick.Automaton()
-        for name, token in vocab.items():
+        tokens = {}
+        for name in _made([*letters, *(x + mark for x in letters)], list(map(tuple, model["merges"]))):
             core = name.removesuffix(mark)
-            whole = core + _END if core != name else name
-            if token not in self._rank or self._stays_open(
-                    self._left[token], self._right[token], self._rank[token]):
-                self._endings.add_word(whole, (token, len(whole) - 1))
-        self._endings.make_automaton()
-        self._known: dict[str, bytes] = {}  # by chunk, as it stands in the text
-        self._known_pieces: dict[str, bytes] = {}  # in lower case and without punctuation
-        self._tested: dict[tuple[int, int], bool] = {}
-
-    def _stays_open(self, a: int, b: int, until: float = float("inf")) -> bool:
-        """Whether no merge before rank ``until`` joins neighbours ``a`` and ``b`` or their parts.
-
-        Merges are undone from the latest to the earliest. Whenever one is undone, a merge
-        across the border must not have come before it; of equal merges the left one is first.
-        """
-        while self._pair.get((a, b), until) >= until:
-            last_a, last_b = self._rank.get(a, -1), self._rank.get(b, -1)
-            if last_a < 0 and last_b < 0:
-                return True
-            if last_a > last_b:
-                a, until = self._right[a], last_a
-            else:
-                b, until = self._left[b], last_b + 1
-        return False
-
-    def _fits(self, a: int, b: int) -> bool:
-        """Whether token ``b`` can follow ``a`` within a piece; remembered for the next time."""
-        if len(self._tested) >= _REMEMBERED:
-            self._tested.clear()
-        fits = self._tested[a, b] = self._stays_open(a, b)
-        return fits
-
-    def _piece(self, piece: str) -> bytes:
-        """Packed ids of one piece, written in the byte alphabet."""
-        packed = self._known_pieces.get(piece)
-        if packed is None:
-            packed = self._remember(self._known_pieces, piece, self._encoded(piece))
-        return packed
-
-    def _remember(self, known: dict[str, bytes], text: str, packed: bytes) -> bytes:
-        if len(text) <= _REMEMBERED_LENGTH:
-            if len(known) >= _REMEMBERED:
-                known.clear()
-            known[text] = packed
-        return packed
-
-    def _encoded(self, piece: str) -> bytes:
-        n = len(piece)
-        # By length of the prefix; the whole piece, with its word-end mark, stands at n + 1.
-        last, start = [-1] * (n + 2), [0] * (n + 2)
-        last[n] = 0  # closed: the last symbol is never without the mark
-        tested = self._tested
-        for at, (token, back) in self._endings.iter(piece + _END):
-            if last[at + 1] >= 0:
-                continue
-            before = at - back
-            if before:
-                fits = tested.get((last[before], token))
-                if fits is None:
-                    fits = self._fits(last[before], token)
-                if not fits:
-                    continue
-            last[at + 1], start[at + 1] = token, before
-        ids, at = [], n + 1
-        while at:
-            ids.append(last[at])
-            at = start[at]
-        return struct.pack(f"<{len(ids)}I", *ids[::-1])
-
-    def _pieces(self, part: str) -> list[str]:
-        """Pieces, in the byte alphabet, of a part without white space or special tokens."""
-        if part.isascii() and part.isprintable():
-            return _ASCII_PIECES.findall(part.lower())
-        return [piece for piece, _ in self._split(self._normalize(part))]
-
-    def _chunk(self, chunk: str) -> bytes:
-        """Packed ids of a stretch of text without white space."""
-        packed = []
-        for part in self._special_split.split(chunk) if self._hint in chunk else (chunk,):
-            if part in self._special:
-                packed.append(struct.pack("<I", self._special[part]))
-            elif part:
-                packed += map(self._piece, self._pieces(part))
-        return self._remember(self._known, chunk, b"".join(packed))
+            tokens.setdefault(bytes(letters[x] for x in core) + _END * (core != name), vocab[name])
+        self._ids = np.array([*tokens.values()], "<u4")  # by place in the order of merges
+        self._merging = tiktoken.Encoding("word level", pat_str="[^ ]+ ", special_tokens={},
+                                          mergeable_ranks={token: i for i, token in enumerate(tokens)})
+
+    def _pieces(self, text: str) -> list[str]:
+        """Pieces of a text without special tokens."""
+        if _LATIN.fullmatch(text):
+            return _PIECES.findall(text.lower())
+        text = self._normalize(text)
+        return [text[start:end] for _, (start, end) in self._split(text)]
+
+    def _part(self, text: str) -> bytes:
+        """Packed ids of a text without special tokens."""
+        return self._ids[self._merging.encode_to_numpy(" ".join([*self._pieces(text), ""]))].tobytes()
 
     def encode(self, text: str | None) -> bytes:
         """Ids of ``text`` (null: empty) as little-endian unsigned 32-bit integers."""
-        known, chunk = self._known.get, self._chunk
-        return b"".join([known(c) or chunk(c) for c in _CHUNK.findall(text or "")])
+        if not text or self._hint not in text:
+            return self._part(text or "")
+        return b"".join(struct.pack("<I", self._special[part]) if part in self._special else self._part(part)
+                        for part in self._special_split.split(text))
 
     def decode(self, packed: bytes | None) -> str:
         """The tokens' strings, joined by spaces as a tokenizer without a decoder gives them."""

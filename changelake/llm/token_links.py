@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from changelake.llm.batches import bound_batches
+from changelake.llm.bpe import byte_alphabet as _byte_alphabet
 from changelake.llm.packing import pack, unpack
 from changelake.workspace import new_run_dir
 
@@ -45,13 +46,6 @@ BUCKETS, FAN_IN, FRAME = 64, 128, 1 << 16
 _PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-def _byte_alphabet() -> dict[str, int]:
-    """Letters that stand for bytes: printable Latin-1 as itself, all others from U+0100 on, in order."""
-    plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-    others = [b for b in range(256) if b not in plain]
-    return {chr(b): b for b in plain} | {chr(256 + i): b for i, b in enumerate(others)}
-
-
 class ByteTokens:
     """A byte-level BPE tokenizer file (JSON) whose ids follow the order of its merges.
 

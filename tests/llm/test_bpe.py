@@ -1,5 +1,6 @@
 """Encoding and decoding against the tokenizers library."""
 
+import json
 import random
 
 import numpy as np
@@ -47,6 +48,34 @@ def test_empty_and_very_long_text(both, text):
     check(both, text)
 
 
+def test_latin_characters_one_by_one(both):
+    for code in [*range(1, 0x250), *range(0x2000, 0x2070), 0x20AC]:
+        check(both, f"a{chr(code)}b {chr(code)}{chr(code)}1'S {chr(code)}")
+
+
+def test_only_listed_merges_join(definition):
+    spec = json.loads(definition)
+    symbols = [t for t, i in spec["model"]["vocab"].items() if i < 512]
+    # "ab" comes first, so "a" and "bc" never meet and "abc" is not made, though the file names it.
+    merges = [("a", "b"), ("b", "c"), ("a", "bc"), ("c", "d</w>"), ("abc", "cd</w>"), ("ab", "ab")]
+    spec["model"] |= {"merges": merges, "vocab": {t: i for i, t in enumerate([*symbols, *map("".join, merges)])}}
+    small = json.dumps(spec)
+    for text in ("abc abcd xabcx", "abcabc bc bcd", "ababab abababab ab", "abccd cd d"):
+        check((bpe.Codec(small), Tokenizer.from_str(small)), text)
+
+
+def test_nothing_is_remembered_from_text_to_text(definition):
+    own, pick = bpe.Codec(definition), random.Random(9)
+
+    def held():
+        return {name: len(value) for name, value in vars(own).items() if hasattr(value, "__len__")}
+
+    before = held()
+    for _ in range(200):
+        own.encode(" ".join("".join(pick.choices("abcdeéß,1", k=8)) for _ in range(50)))
+    assert held() == before
+
+
 def test_frame_keeps_rows_and_replaces_named_columns(spark, definition):
     df = spark.createDataFrame([(1, "Hello world", "x"), (1, "Hello world", "x"), (None, None, None), (2, "", "y")],
                                "doc_id int, text string, token_ids string")
