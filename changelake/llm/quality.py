@@ -19,15 +19,14 @@ other's pairs, so they hold for unseen text.
 
 from __future__ import annotations
 
-import re
-from collections import Counter
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
-from functools import cached_property
+from functools import cache, cached_property
 from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -51,33 +50,62 @@ LEAST_COHERENCE = 0.05
 PRIOR_CHARS, PRIOR_WORDS = 40, 20
 # Log probabilities are added up in whole numbers of this part, so that reruns agree.
 UNIT = 1 / 1024
+# Texts are read together up to this number of characters, which bounds the memory that takes.
+CHARS = 1 << 19
 # Scores of different texts are broadcast up to this number (24 MB), else joined by a shuffle.
 MAX_BROADCAST = 1_000_000
 
-_TOKEN = re.compile(r"\w+|[^\w\s]+")
 # Numbers of the shapes; frequent words follow them.
 START, LOWER, CAPITALISED, UPPER, DIGITS, MARKS, SHAPES = range(7)
 # A pair's number is that of its first word times this, plus that of its second.
 _PAIR = 1 << 20
+# Kinds of characters; words consist of letters, digits and underscores, or of marks.
+_BLANK, _WORD, _MARK = range(3)
 
 
-def _shape(word: str) -> int:
-    first = word[0]
-    if first.isalpha():
-        return LOWER if not first.isupper() else UPPER if len(word) > 1 and word.isupper() else CAPITALISED
-    return DIGITS if first.isalnum() else MARKS
+@cache
+def _characters() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Of every character: its kind, the shape of words that start with it, and whether it may not stand in upper case."""
+    chars = np.arange(0x110000, dtype=np.uint32).view("U1")
+    letter, word, upper = np.strings.isalpha(chars), np.strings.isalnum(chars) | (chars == "_"), np.strings.isupper(chars)
+    kinds = np.select([word, np.strings.isspace(chars)], [_WORD, _BLANK], _MARK).astype(np.uint8)
+    shapes = np.select([letter & upper, letter, word & (chars != "_")], [CAPITALISED, LOWER, DIGITS], MARKS).astype(np.uint8)
+    return kinds, shapes, ~upper & (np.strings.islower(chars) | np.strings.istitle(chars))
 
 
-class _Numbers(dict):
-    """Numbers of frequent words; other words get that of their shape and are put aside."""
-
-    def __init__(self, words: Iterable[str]) -> None:
-        super().__init__((w, i) for i, w in enumerate(words, SHAPES))
-        self.others: list[str] = []
-
-    def __missing__(self, word: str) -> int:
-        self.others.append(word)
-        return _shape(word)
+@dataclass(frozen=True)
+class _Words:
+    """All words of some texts, in order."""
+
+    codes: np.ndarray  # characters of all texts, with blanks around each
+    starts: np.ndarray
+    ends: np.ndarray
+    words: pa.Array  # in UTF-32
+    sizes: np.ndarray  # how many words each text has
+
+
+def _split(texts: list[str]) -> _Words:
+    codes = np.frombuffer(" ".join(["", *texts, " " * ORDER]).encode("utf-32-le", "replace"), np.uint32)
+    kinds = _characters()[0][codes]
+    edges = np.flatnonzero(kinds[1:] != kinds[:-1]) + 1
+    # Blanks between words are parts as well, until they are left out.
+    parts = pa.Array.from_buffers(pa.large_binary(), max(len(edges) - 1, 0), [None, pa.py_buffer(edges * 4), pa.py_buffer(codes)])
+    found = kinds[edges[:-1]] != _BLANK
+    starts = edges[:-1][found]
+    bounds = np.cumsum([0, *(len(t) + 1 for t in texts)])
+    return _Words(codes, starts, edges[1:][found], parts.filter(pa.array(found)), np.diff(np.searchsorted(starts, bounds)))
+
+
+def _groups(texts: list[str]) -> Iterator[slice]:
+    """Parts of a list of texts that are read together."""
+    start = size = 0
+    for i, text in enumerate(texts):
+        if size and size + len(text) > CHARS:
+            yield slice(start, i)
+            start, size = i, 0
+        size += len(text)
+    if texts:
+        yield slice(start, len(texts))
 
 
 @dataclass(frozen=True)
@@ -88,8 +116,8 @@ class Symbols:
     chars: str
 
     @cached_property
-    def _numbers(self) -> _Numbers:
-        return _Numbers(self.words)
+    def _frequent(self) -> pa.Array:
+        return pa.array([w.encode("utf-32-le") for w in self.words], pa.large_binary())
 
     @cached_property
     def _classes(self) -> np.ndarray:
@@ -102,19 +130,34 @@ class Symbols:
 
     def read(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Numbers of a text's words after START, and the character runs of those that aren't frequent."""
-        numbers = self._numbers
-        numbers.others = []
-        found = np.fromiter(map(numbers.__getitem__, _TOKEN.findall(text)), np.int64)
-        return np.concatenate([[START], found]), self.runs(numbers.others)
-
-    def runs(self, words: list[str]) -> np.ndarray:
-        """The number of the run of ORDER characters that ends at each character of the words and behind them."""
-        if not words:
-            return np.empty(0, np.int64)
-        gap = " " * (ORDER - 1)
-        codes = np.frombuffer((gap + gap.join(words) + gap).encode("utf-32-le", "replace"), np.uint32)
-        symbols = self._classes[np.minimum(codes, (1 << 16) - 1)]
-        runs = np.zeros(len(symbols) - ORDER + 1, np.int64)
+        return self.read_all([text])[:2]
+
+    def read_all(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What is read in one text after another, and how many character runs each text has."""
+        found = _split(texts)
+        numbers = pc.fill_null(pc.index_in(found.words, self._frequent), -1).to_numpy().astype(np.int64) + SHAPES
+        others = np.flatnonzero(numbers < SHAPES)
+        starts, ends = found.starts[others], found.ends[others]
+        _, shapes, small = _characters()
+        numbers[others] = shapes[found.codes[starts]]
+        capital = (numbers[others] == CAPITALISED) & (ends - starts > 1)
+        smalls = np.concatenate([[0], np.cumsum(small[found.codes])])
+        numbers[others[capital & (smalls[ends] == smalls[starts])]] = UPPER
+        before = np.cumsum(found.sizes) - found.sizes
+        sizes = ends - starts + ORDER - 1
+        text = np.repeat(np.arange(len(texts)), found.sizes)[others]
+        return (np.insert(numbers, before, START), self._runs(found.codes, starts, sizes),
+                np.bincount(text, sizes, len(texts)).astype(np.int64))
+
+    def _runs(self, codes: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """The number of the run of ORDER characters that ends at each character of the words and of the gap behind them."""
+        gap, ends = ORDER - 1, np.cumsum(sizes)
+        places = np.arange(sizes.sum()) + np.repeat(starts - ends + sizes, sizes)
+        symbols = np.zeros(gap + len(places), np.int64)
+        symbols[gap:] = self._classes[np.minimum(codes[places], (1 << 16) - 1)]
+        for i in range(gap):  # where the next word may stand already
+            symbols[gap + ends - 1 - i] = 0
+        runs = np.zeros(len(places), np.int64)
         for i in range(ORDER):
             runs = runs * SYMBOLS + symbols[i:i + len(runs)]
         return runs
@@ -166,14 +209,15 @@ def _frequent(docs: DataFrame) -> Symbols:
     """Words and characters that are frequent in all texts."""
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            words, chars = Counter(), Counter()
-            for text in batch.column("text").to_pylist():
-                words.update(_TOKEN.findall(text))
-                chars.update(text)
-            for kind, found in enumerate((words, chars)):
-                yield pa.RecordBatch.from_pydict({
-                    "kind": pa.array([kind] * len(found), pa.int32()), "item": pa.array(found.keys(), pa.string()),
-                    "n": pa.array(found.values(), pa.int64())})
+            texts = batch.column("text").to_pylist()
+            for group in _groups(texts):
+                found = _split(texts[group])
+                chars, n = np.unique(found.codes, return_counts=True)
+                words = found.words.value_counts()
+                for kind, items, n in ((0, words.field(0).to_pylist(), words.field(1)), (1, [c.tobytes() for c in chars], pa.array(n))):
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array([kind] * len(items), pa.int32()), pa.array([i.decode("utf-32-le") for i in items], pa.string()), n],
+                        ["kind", "item", "n"])
 
     path = new_run_dir(docs.sparkSession, "words")
     docs.select("text").mapInArrow(count, "kind int, item string, n long").groupBy("kind", "item").agg(
@@ -186,6 +230,12 @@ def _frequent(docs: DataFrame) -> Symbols:
     return Symbols(sorted(words["item"].to_pylist()), "".join(chars["item"].to_pylist()))
 
 
+def _pairs(words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of words of some texts, and which text each is from."""
+    second = np.flatnonzero(words != START)
+    return words[second - 1] * _PAIR + words[second], np.cumsum(words == START)[second] - 1
+
+
 def _count(docs: DataFrame, symbols: Symbols) -> DataFrame:
     """Occurrences ``n0`` and ``n1`` in either half of word pairs (kind 0) and character runs (kind 1)."""
     shared = docs.sparkSession.sparkContext.broadcast(symbols)
@@ -193,10 +243,13 @@ def _count(docs: DataFrame, symbols: Symbols) -> DataFrame:
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = ([[], []], [[], []])
-            for key, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist()):
-                words, runs = shared.value.read(text)
-                found[0][key & 1].append(words[:-1] * _PAIR + words[1:])
-                found[1][key & 1].append(runs)
+            own, texts = batch.column("key").to_numpy() & 1, batch.column("text").to_pylist()
+            for group in _groups(texts):
+                words, runs, sizes = shared.value.read_all(texts[group])
+                pairs, text = _pairs(words)
+                for half in (0, 1):
+                    found[0][half].append(pairs[own[group][text] == half])
+                    found[1][half].append(runs[np.repeat(own[group] == half, sizes)])
             for kind, halves in enumerate(found):
                 for half, grams in enumerate(halves):
                     gram, n = np.unique(np.concatenate([np.empty(0, np.int64), *grams]), return_counts=True)
@@ -289,16 +342,21 @@ def _joined(batches: Iterable[pa.RecordBatch], rows: int = 500_000) -> Iterator[
         yield [c.to_numpy() for c in pa.Table.from_batches(waiting).columns]
 
 
-def _own_figures(model: QualityModel, text: str) -> tuple[list[int], np.ndarray]:
-    """A text's figures as far as they need no rare pairs, and its rare pairs."""
-    words, runs = model.symbols.read(text)
-    first, second = words[:-1], words[1:]
-    pairs = first * _PAIR + second
+def _own_figures(model: QualityModel, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's figures as far as they need no rare pairs; the rare pairs, and which text each is from."""
+    words, runs, sizes = model.symbols.read_all(texts)
+    pairs, text = _pairs(words)
+    first, second = pairs // _PAIR, pairs % _PAIR
     known, at = _find(pairs, model.pairs)
-    spelling = float(model.spelling[runs].sum(dtype=np.float64))
-    order = [round(float(model.left[half][first].sum()) / UNIT) + int(model.gains[half][at[known]].sum()) for half in (0, 1)]
-    surprise = [round((spelling - float(model.single[half][second].sum())) / UNIT) - order[half] for half in (0, 1)]
-    return [*surprise, *order, len(text), len(second), 1], pairs[~known]
+
+    def total(of: np.ndarray, values: np.ndarray) -> np.ndarray:
+        return np.bincount(of, values, len(texts))
+
+    spelling = total(np.repeat(np.arange(len(texts)), sizes), model.spelling[runs])
+    order = [np.rint(total(text, model.left[half][first]) / UNIT) + total(text[known], model.gains[half][at[known]]) for half in (0, 1)]
+    surprise = [np.rint((spelling - total(text, model.single[half][second])) / UNIT) - order[half] for half in (0, 1)]
+    figures = [*surprise, *order, [len(t) for t in texts], np.bincount(text, minlength=len(texts)), np.ones(len(texts))]
+    return np.array(figures).T.astype(np.int64), pairs[~known], text[~known]
 
 
 def _score(docs: DataFrame, model: QualityModel) -> DataFrame:
@@ -313,14 +371,12 @@ def _score(docs: DataFrame, model: QualityModel) -> DataFrame:
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keys, own, rare = batch.column("key").to_numpy(), [], []
-            for text in batch.column("text").to_pylist():
-                figures, pairs = _own_figures(shared.value, text)
-                own.append(figures)
-                rare.append(pairs)
-            if own:
-                yield _messages([(int(keys[0] % shards), _OWN, int(keys[0]), np.array(own, np.int64).tobytes(), keys.tobytes())])
-                doc, pairs, rows = np.repeat(np.arange(len(rare)), [len(r) for r in rare]), np.concatenate(rare), []
+            keys, texts = batch.column("key").to_numpy(), batch.column("text").to_pylist()
+            if texts:
+                found = [(group.start, *_own_figures(shared.value, texts[group])) for group in _groups(texts)]
+                own, pairs = (np.concatenate([f[i] for f in found]) for i in (1, 2))
+                doc, rows = np.concatenate([start + text for start, _, _, text in found]), []
+                yield _messages([(int(keys[0] % shards), _OWN, int(keys[0]), own.tobytes(), keys.tobytes())])
                 for shard, places in _by_shard(pairs, shards):
                     asking, number = np.unique(doc[places], return_inverse=True)
                     dense = pairs[places] // _PAIR * size + pairs[places] % _PAIR

@@ -3,6 +3,8 @@
 import math
 import os
 import random
+import re
+import sys
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -77,6 +79,47 @@ def test_scores_equal_a_plain_model(spark, monkeypatch):
         assert (got[row.key].chars, got[row.key].words) == (len(row.text), len(pairs))
 
 
+def test_texts_read_together_equal_a_plain_reading(monkeypatch):
+    monkeypatch.setattr(quality, "CHARS", 60)  # so that there are several groups
+    symbols = quality.Symbols(["the", "...", "é"], "eth. ")
+    texts = ["the Cat SAT... on_the MAT", "\t", "é É ÉA Éa ǅA Aǅ 1a ² _x", "", "😀the 😀\u3000the\x1cthe", "x" * 90, "A", " the  end "]
+
+    def shape(word):
+        if word[0].isalpha():
+            return (quality.UPPER if len(word) > 1 and word.isupper() else quality.CAPITALISED) if word[0].isupper() else quality.LOWER
+        return quality.DIGITS if word[0].isalnum() else quality.MARKS
+
+    numbers, runs, sizes = [], [], []
+    for text in texts:
+        words = re.findall(r"\w+|[^\w\s]+", text)
+        others = [w for w in words if w not in symbols.words]
+        numbers += [quality.START, *(shape(w) if w in others else quality.SHAPES + symbols.words.index(w) for w in words)]
+        classes = [0, 0, *(c for w in others for c in [*(symbols.chars.find(x) + 2 if x in symbols.chars else 1 for x in w), 0, 0])]
+        runs += zip(classes, classes[1:], classes[2:])
+        sizes.append(len(classes) - 2)
+    groups = list(quality._groups(texts))
+    assert len(groups) > 2
+    got = [np.concatenate(x).tolist() for x in zip(*(symbols.read_all(texts[g]) for g in groups))]
+    assert (got[0], [run(r) for r in got[1]], got[2]) == (numbers, runs, sizes)
+
+
+def test_rare_words_take_no_python_call_each():
+    symbols, calls = quality.Symbols(["the"], "the"), []
+
+    def count(n):
+        text = " ".join(f"rare{i}" for i in range(n))
+        symbols.read(text)
+        calls.clear()
+        sys.setprofile(lambda frame, event, arg: calls.append(event))
+        try:
+            symbols.read(text)
+        finally:
+            sys.setprofile(None)
+        return len(calls)
+
+    assert count(5000) <= count(50) + 20
+
+
 def test_odd_rows(spark):
     rows = [(1, "some plain words here", "en", "x"), (1, "some plain words here", "en", "x"), (2, None, "en", "x"),
             (3, " ", "en", "x"), (4, "some plain words", None, "x"), (5, "some plain words", "xx", "x"),
